@@ -1,0 +1,116 @@
+"""Recursive indicators at every bar of one series, as a pandas batch kernel.
+
+Used by :func:`marketfold.plans.history.recursive_history` through
+``applyInPandas``: Spark shuffles the bars by symbol and each task runs this
+kernel over one symbol's bars in date order.  A symbol has at most one bar per
+calendar day, so a group's size is bounded by the calendar span, not by how
+often the symbol was fetched.
+
+The recurrences are the ones :func:`marketfold.functions.indicators.recursive_fold`
+evaluates for the last bar of a lookback; here they run once over the whole
+history and emit a value at every bar (linear time instead of one fold per bar).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from marketfold.functions.indicators import (ADX_FIRST, ADX_PERIOD, MACD_FAST, MACD_FIRST,
+                                             MACD_SIGNAL, MACD_SLOW, RSI_FIRST, RSI_PERIOD)
+
+
+def recursive_indicators(high: np.ndarray, low: np.ndarray, close: np.ndarray) -> dict:
+    """RSI, MACD, MACD_signal, MACD_hist and ADX at each index (NaN while warming up)."""
+    n = len(close)
+    rsi = np.full(n, np.nan)
+    macd_out = np.full(n, np.nan)
+    sig_out = np.full(n, np.nan)
+    adx_out = np.full(n, np.nan)
+    h = high.astype(float).tolist()
+    lo = low.astype(float).tolist()
+    c = close.astype(float).tolist()
+
+    p = RSI_PERIOD
+    m = ADX_PERIOD
+    slow_seed = MACD_SLOW - 1
+    fast_start = MACD_SLOW - MACD_FAST
+    a_fast, a_slow, a_sig = 2.0 / (MACD_FAST + 1), 2.0 / (MACD_SLOW + 1), 2.0 / (MACD_SIGNAL + 1)
+    g = l_ = e12 = e26 = sig = s_tr = s_p = s_m = adx = 0.0
+    for i in range(n):
+        ci, hi, li = c[i], h[i], lo[i]
+        # RSI
+        if i > 0:
+            d = ci - c[i - 1]
+            gain, loss = (d if d > 0 else 0.0), (-d if d < 0 else 0.0)
+            if i < p:
+                g += gain
+                l_ += loss
+            elif i == p:
+                g = (g + gain) / p
+                l_ = (l_ + loss) / p
+            else:
+                g = (g * (p - 1) + gain) / p
+                l_ = (l_ * (p - 1) + loss) / p
+            if i >= RSI_FIRST:
+                rsi[i] = 0.0 if g + l_ == 0 else 100.0 * g / (g + l_)
+        # MACD
+        if i < slow_seed:
+            e26 += ci
+            if i >= fast_start:
+                e12 += ci
+        elif i == slow_seed:
+            e26 = (e26 + ci) / MACD_SLOW
+            e12 = (e12 + ci) / MACD_FAST
+        else:
+            e26 += (ci - e26) * a_slow
+            e12 += (ci - e12) * a_fast
+        if i >= slow_seed:
+            mac = e12 - e26
+            if i < MACD_FIRST:
+                sig += mac
+            elif i == MACD_FIRST:
+                sig = (sig + mac) / MACD_SIGNAL
+            else:
+                sig += (mac - sig) * a_sig
+            if i >= MACD_FIRST:
+                macd_out[i] = mac
+                sig_out[i] = sig
+        # ADX
+        if i > 0:
+            up, down = hi - h[i - 1], lo[i - 1] - li
+            pdm = up if (up > down and up > 0) else 0.0
+            mdm = down if (down > up and down > 0) else 0.0
+            pc = c[i - 1]
+            tr = max(hi, pc) - min(li, pc)
+            if i < m:
+                s_tr += tr
+                s_p += pdm
+                s_m += mdm
+            else:
+                s_tr = s_tr - s_tr / m + tr
+                s_p = s_p - s_p / m + pdm
+                s_m = s_m - s_m / m + mdm
+                ok = s_tr != 0 and (s_p + s_m) != 0
+                dx = 100.0 * abs(s_p - s_m) / (s_p + s_m) if ok else None
+                if i < ADX_FIRST:
+                    adx += dx if ok else 0.0
+                elif i == ADX_FIRST:
+                    adx = (adx + (dx if ok else 0.0)) / m
+                elif ok:
+                    adx = (adx * (m - 1) + dx) / m
+                if i >= ADX_FIRST:
+                    adx_out[i] = adx
+    return {"RSI": rsi, "MACD": macd_out, "MACD_signal": sig_out,
+            "MACD_hist": macd_out - sig_out, "ADX": adx_out}
+
+
+def history_frame(pdf: pd.DataFrame, keys: list) -> pd.DataFrame:
+    """applyInPandas body: one series' bars in, keys, date and the five columns out."""
+    pdf = pdf.sort_values("date", kind="stable")
+    out = recursive_indicators(pdf["high"].to_numpy(), pdf["low"].to_numpy(),
+                               pdf["close"].to_numpy())
+    res = pdf[keys + ["date"]].reset_index(drop=True)
+    for k, v in out.items():
+        res[k] = pd.Series(v).where(~np.isnan(v), None)
+    return res
