@@ -135,35 +135,70 @@ def _d(x) -> Column:
     return F.lit(float(x))
 
 
+def fold_inputs(keys, order: str = "date") -> list:
+    """Per-bar inputs of the fold, from the previous bar: gain, loss, tr, pdm, mdm.
+
+    Computed with ``lag`` in generated code so the fold only runs the
+    recurrences.  A lookback's first element never reads them.
+    """
+    w = series_window(keys, order)
+    c, h, lo = F.col("close"), F.col("high"), F.col("low")
+    pc, ph, pl = F.lag("close", 1).over(w), F.lag("high", 1).over(w), F.lag("low", 1).over(w)
+    delta = c - pc
+    up, down = h - ph, pl - lo
+    return [
+        F.greatest(delta, _d(0.0)).alias("gain"),
+        F.greatest(-delta, _d(0.0)).alias("loss"),
+        (F.greatest(h, pc) - F.least(lo, pc)).alias("tr"),
+        F.when((up > down) & (up > 0), up).otherwise(_d(0.0)).alias("pdm"),
+        F.when((down > up) & (down > 0), down).otherwise(_d(0.0)).alias("mdm"),
+    ]
+
+
+FOLD_FIELDS = ("close", "gain", "loss", "tr", "pdm", "mdm")
+
+
 def _initial_state() -> Column:
     zero = _d(0.0)
-    null = F.lit(None).cast("double")
-    return F.struct(
-        F.lit(-1).alias("i"),
-        null.alias("pc"), null.alias("ph"), null.alias("pl"),
-        zero.alias("g"), zero.alias("l"),
-        zero.alias("e12"), zero.alias("e26"), zero.alias("sig"),
-        zero.alias("str"), zero.alias("sp"), zero.alias("sm"), zero.alias("adx"),
-        null.alias("macd"), null.alias("dx"))
+    return F.struct(F.lit(-1).alias("i"), *[zero.alias(n) for n in
+                                            ("g", "l", "e12", "e26", "sig", "str", "sp", "sm", "adx")])
+
+
+def _signal_after(k: Column, acc: Column) -> Column:
+    """Signal line once bar ``k`` is folded in; ``acc`` holds the EMAs at ``k``."""
+    m = acc["e12"] - acc["e26"]
+    first = MACD_SLOW - 1
+    return (F.when(k < first, _d(0.0)).when(k < MACD_FIRST, acc["sig"] + m)
+            .when(k == MACD_FIRST, (acc["sig"] + m) / MACD_SIGNAL)
+            .otherwise(acc["sig"] + (m - acc["sig"]) * (2.0 / (MACD_SIGNAL + 1))))
+
+
+def _adx_after(k: Column, acc: Column) -> Column:
+    """ADX once bar ``k`` is folded in; ``acc`` holds the Wilder sums at ``k``."""
+    m = ADX_PERIOD
+    p, q = acc["sp"], acc["sm"]
+    degenerate = (acc["str"] == 0) | ((p + q) == 0)
+    dx = F.when(degenerate, _d(0.0)).otherwise(100 * F.abs(p - q) / (p + q))
+    return (F.when(k < m, _d(0.0)).when(k < ADX_FIRST, acc["adx"] + dx)
+            .when(k == ADX_FIRST, (acc["adx"] + dx) / m)
+            .otherwise(F.when(degenerate, acc["adx"]).otherwise((acc["adx"] * (m - 1) + dx) / m)))
 
 
 def _step(acc: Column, bar: Column) -> Column:
-    """Advance every recursive indicator by one bar (index ``acc.i + 1``)."""
+    """Advance the recurrences to index ``i = acc.i + 1``.
+
+    Every expression reads only the state and the element, never another new
+    value, so no sub-expression is evaluated twice: the signal line and ADX,
+    which depend on values of the same bar, are advanced for bar ``i - 1``
+    here and for the last bar in :func:`_finish`.
+    """
     i = acc["i"] + 1
-    c, h, lo = bar["close"], bar["high"], bar["low"]
-    pc, ph, pl = acc["pc"], acc["ph"], acc["pl"]
+    c = bar["close"]
     n = RSI_PERIOD
-
-    # RSI: Wilder averages of gains and losses, seeded with the mean of 1..14.
-    delta = c - pc
-    gain = F.greatest(delta, _d(0.0))
-    loss = F.greatest(-delta, _d(0.0))
-    g = (F.when(i == 0, _d(0.0)).when(i < n, acc["g"] + gain)
-         .when(i == n, (acc["g"] + gain) / n).otherwise((acc["g"] * (n - 1) + gain) / n))
-    lo_avg = (F.when(i == 0, _d(0.0)).when(i < n, acc["l"] + loss)
-              .when(i == n, (acc["l"] + loss) / n).otherwise((acc["l"] * (n - 1) + loss) / n))
-
-    # MACD: EMA26 seeded on closes 0..25, EMA12 on closes 14..25, signal on MACD 25..33.
+    g = (F.when(i == 0, _d(0.0)).when(i < n, acc["g"] + bar["gain"])
+         .when(i == n, (acc["g"] + bar["gain"]) / n).otherwise((acc["g"] * (n - 1) + bar["gain"]) / n))
+    lo = (F.when(i == 0, _d(0.0)).when(i < n, acc["l"] + bar["loss"])
+          .when(i == n, (acc["l"] + bar["loss"]) / n).otherwise((acc["l"] * (n - 1) + bar["loss"]) / n))
     slow_seed = MACD_SLOW - 1
     fast_start = MACD_SLOW - MACD_FAST
     e26 = (F.when(i < slow_seed, acc["e26"] + c).when(i == slow_seed, (acc["e26"] + c) / MACD_SLOW)
@@ -171,36 +206,18 @@ def _step(acc: Column, bar: Column) -> Column:
     e12 = (F.when(i < fast_start, _d(0.0)).when(i < slow_seed, acc["e12"] + c)
            .when(i == slow_seed, (acc["e12"] + c) / MACD_FAST)
            .otherwise(acc["e12"] + (c - acc["e12"]) * (2.0 / (MACD_FAST + 1))))
-    macd = F.when(i >= slow_seed, e12 - e26)
-    sig = (F.when(i < slow_seed, _d(0.0)).when(i < MACD_FIRST, acc["sig"] + macd)
-           .when(i == MACD_FIRST, (acc["sig"] + macd) / MACD_SIGNAL)
-           .otherwise(acc["sig"] + (macd - acc["sig"]) * (2.0 / (MACD_SIGNAL + 1))))
-
-    # ADX: directional movement and true range, Wilder sums seeded over 1..13.
-    up = h - ph
-    down = pl - lo
-    pdm = F.when((up > down) & (up > 0), up).otherwise(_d(0.0))
-    mdm = F.when((down > up) & (down > 0), down).otherwise(_d(0.0))
-    tr = F.greatest(h, pc) - F.least(lo, pc)
     m = ADX_PERIOD
 
     def wilder_sum(prev: Column, x: Column) -> Column:
         return F.when(i == 0, _d(0.0)).when(i < m, prev + x).otherwise(prev - prev / m + x)
 
-    s_tr, s_p, s_m = wilder_sum(acc["str"], tr), wilder_sum(acc["sp"], pdm), wilder_sum(acc["sm"], mdm)
-    degenerate = (s_tr == 0) | ((s_p + s_m) == 0)
-    dx = F.when((i >= m) & ~degenerate, 100 * F.abs(s_p - s_m) / (s_p + s_m))
-    adx = (F.when(i < m, _d(0.0))
-           .when(i < ADX_FIRST, acc["adx"] + F.coalesce(dx, _d(0.0)))
-           .when(i == ADX_FIRST, (acc["adx"] + F.coalesce(dx, _d(0.0))) / m)
-           .otherwise(F.when(dx.isNull(), acc["adx"]).otherwise((acc["adx"] * (m - 1) + dx) / m)))
-
     return F.struct(
-        i.alias("i"), c.alias("pc"), h.alias("ph"), lo.alias("pl"),
-        g.alias("g"), lo_avg.alias("l"),
-        e12.alias("e12"), e26.alias("e26"), sig.alias("sig"),
-        s_tr.alias("str"), s_p.alias("sp"), s_m.alias("sm"), adx.alias("adx"),
-        macd.alias("macd"), dx.alias("dx"))
+        i.alias("i"), g.alias("g"), lo.alias("l"), e12.alias("e12"), e26.alias("e26"),
+        _signal_after(i - 1, acc).alias("sig"),
+        wilder_sum(acc["str"], bar["tr"]).alias("str"),
+        wilder_sum(acc["sp"], bar["pdm"]).alias("sp"),
+        wilder_sum(acc["sm"], bar["mdm"]).alias("sm"),
+        _adx_after(i - 1, acc).alias("adx"))
 
 
 def _finish(acc: Column) -> Column:
@@ -208,20 +225,23 @@ def _finish(acc: Column) -> Column:
     g, lo = acc["g"], acc["l"]
     rsi = F.when(i >= RSI_FIRST, F.when(g + lo == 0, _d(0.0)).otherwise(100 * g / (g + lo)))
     ready = i >= MACD_FIRST
+    macd = acc["e12"] - acc["e26"]
+    sig = _signal_after(i, acc)
     return F.struct(
         rsi.alias("RSI"),
-        F.when(ready, acc["macd"]).alias("MACD"),
-        F.when(ready, acc["sig"]).alias("MACD_signal"),
-        F.when(ready, acc["macd"] - acc["sig"]).alias("MACD_hist"),
-        F.when(i >= ADX_FIRST, acc["adx"]).alias("ADX"))
+        F.when(ready, macd).alias("MACD"),
+        F.when(ready, sig).alias("MACD_signal"),
+        F.when(ready, macd - sig).alias("MACD_hist"),
+        F.when(i >= ADX_FIRST, _adx_after(i, acc)).alias("ADX"))
 
 
 def recursive_fold(bars: str | Column) -> Column:
     """RSI, MACD, MACD_signal, MACD_hist and ADX at the last element of ``bars``.
 
-    ``bars`` is an array of structs with ``high``, ``low`` and ``close`` in
-    date order; index 0 is its first element, so the recursions restart per
-    array.  The result is a struct with those five fields.
+    ``bars`` is an array of structs with the :data:`FOLD_FIELDS` (from
+    :func:`fold_inputs`) in date order; index 0 is its first element, so the
+    recursions restart per array.  The result is a struct with those five
+    fields.
     """
     col = F.col(bars) if isinstance(bars, str) else bars
     return F.aggregate(col, _initial_state(), _step, _finish)

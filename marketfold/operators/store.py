@@ -76,7 +76,9 @@ class ParquetTable:
         return batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def _write_partitions(self, df: DataFrame, mode: str) -> None:
-        writer = df.write.mode(mode).partitionBy(self.partition)
+        # Cluster rows by partition value first: each partition folder then gets
+        # its files from one task instead of a small file from every task.
+        writer = df.repartition(self.partition).write.mode(mode).partitionBy(self.partition)
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
@@ -140,7 +142,8 @@ class ParquetTable:
     # -- operations -------------------------------------------------------
     def create(self, df: DataFrame) -> "ParquetTable":
         """Write a new table from ``df`` (the folder must not exist yet)."""
-        self._conform(df).write.mode("errorifexists").partitionBy(self.partition).parquet(self.path)
+        (self._conform(df).repartition(self.partition).write.mode("errorifexists")
+         .partitionBy(self.partition).parquet(self.path))
         return self
 
     def append(self, batch: DataFrame) -> None:

@@ -4,35 +4,75 @@ Each builder takes clean bars (``symbol, date, open, high, low, close,
 volume``) and requests (``symbol, date``) and returns one feature row per kept
 request, every value computed on that request's lookback alone.
 
-Plan shape (one shuffle by symbol, one sort):
+Plan shape (one shuffle of the bars, by symbol):
 
 1. bars and requests are unioned and annotated in one window pass
    (:func:`marketfold.operators.lookback.mark_requests`), which flags the
    bars that anchor a request and drops symbols nobody asked for;
-2. over the same partitioning and order, bounded-window indicators are
-   computed for every bar, and each bar's lookback (200 days for stocks,
-   150 bars for coins) is collected as an array;
-3. only anchor rows survive the filter, and the recursive fold (RSI, MACD,
-   ADX) runs on their arrays, so its cost is one lookback per request.
+2. over the same partitioning and order, bounded-window indicators, the
+   per-bar inputs of the recursive indicators and each anchor's lookback
+   length (bars in the last 200 days for stocks, up to 150 bars for coins)
+   are computed in generated code;
+3. the recursive indicators (RSI, MACD, ADX) restart on every lookback.  Each
+   symbol's bars are collected once (a group bounded by the calendar, with no
+   new shuffle since the data is already partitioned by symbol) together with
+   its anchors, and a vectorised Arrow kernel
+   (:func:`marketfold.functions.recursive.series_batches`) folds every
+   lookback of the batch at once;
+4. the folded values join the anchor rows on (symbol, bar index).
 
 Bounded indicators at the anchor equal their lookback-only values: a kept
 stock lookback has at least 100 bars and a coin lookback is either 150 bars
 or the symbol's whole history, while no bounded window spans more than 57
 bars.
+
+``engine="jvm"`` swaps step 3 for a per-anchor ``aggregate`` fold over a
+window-collected lookback array: no Python at all, but several times slower.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketfold.functions.indicators import (RECURSIVE_COLUMNS, recursive_fold, with_bar_index,
-                                             with_bounded_indicators)
+from marketfold.functions import recursive
+from marketfold.functions.indicators import (FOLD_FIELDS, RECURSIVE_COLUMNS, fold_inputs,
+                                             recursive_fold, with_bar_index, with_bounded_indicators)
 from marketfold.operators.lookback import ORD, mark_requests, union_requests
 from marketfold.profiles import (COIN_LOOKBACK_BARS, PENNY_FEATURE_COLUMNS, STOCK_FEATURE_COLUMNS,
                                  STOCK_LOOKBACK_DAYS, STOCK_MIN_BARS)
 from marketfold.sources.equity import PRICE_FIELDS
 
+# Ship the Arrow kernel with the task instead of requiring this package on workers.
+cloudpickle.register_pickle_by_value(recursive)
+
+RECURSIVE_SCHEMA = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("bar_index", T.IntegerType())]
+    + [T.StructField(c, T.DoubleType(), True) for c in RECURSIVE_COLUMNS])
+
+DEFAULT_ENGINE = "arrow"
+
+
+def recursive_at(rows: DataFrame, lookback_len: Column, record_all: bool = False) -> DataFrame:
+    """Recursive indicators of the lookbacks ending at rows where ``lookback_len`` is set.
+
+    ``rows`` are bars with ``symbol``, ``bar_index`` (0, 1, ... per symbol)
+    and the fold inputs; a lookback of length L ending at bar i covers bars
+    i - L + 1 .. i.  Returns symbol, bar_index and the five indicators, at
+    the lookback's last bar (or at each of its bars with ``record_all``).
+    """
+    grouped = rows.groupBy("symbol").agg(
+        F.array_sort(F.collect_list(F.struct("bar_index", *FOLD_FIELDS))).alias("_bars"),
+        F.collect_list(F.when(lookback_len.isNotNull(), F.struct(
+            F.col("bar_index").alias("end"), lookback_len.cast("int").alias("len")))).alias("_anchors"))
+
+    def run(batches):
+        return recursive.series_batches(batches, record_all=record_all)
+
+    return grouped.mapInArrow(run, RECURSIVE_SCHEMA)
+
 
 def _anchored_bars(bars: DataFrame, requests: DataFrame, anchor) -> DataFrame:
     m = mark_requests(union_requests(bars, requests))
@@ -40,14 +80,21 @@ def _anchored_bars(bars: DataFrame, requests: DataFrame, anchor) -> DataFrame:
         "symbol", "date", *PRICE_FIELDS, ORD, anchor.alias("_anchor"))
 
 
-def _finish(df: DataFrame, columns) -> DataFrame:
-    rec = df.withColumn("_rec", recursive_fold("_lb"))
-    out = rec.select("*", *[F.col("_rec")[c].alias(c) for c in RECURSIVE_COLUMNS])
-    return out.select("date", "symbol", *columns)
+def _assemble(b: DataFrame, keep: Column, lookback_len: Column, columns, engine: str | None,
+              lookback_frame: Window) -> DataFrame:
+    bounded = [c for c in columns if c not in RECURSIVE_COLUMNS]
+    if (engine or DEFAULT_ENGINE) == "jvm":
+        b = b.select("*", F.collect_list(F.struct(*FOLD_FIELDS)).over(lookback_frame).alias("_lb"))
+        rec = b.where(keep).withColumn("_rec", recursive_fold("_lb"))
+        out = rec.select("*", *[F.col("_rec")[c].alias(c) for c in RECURSIVE_COLUMNS])
+        return out.select("date", "symbol", *columns)
+    anchors = b.where(keep).select("symbol", "bar_index", "date", *bounded)
+    rec = recursive_at(b, F.when(keep, lookback_len))
+    return anchors.join(rec, ["symbol", "bar_index"]).select("date", "symbol", *columns)
 
 
-def stock_features(bars: DataFrame, requests: DataFrame,
-                   min_bars: int = STOCK_MIN_BARS) -> DataFrame:
+def stock_features(bars: DataFrame, requests: DataFrame, min_bars: int = STOCK_MIN_BARS,
+                   engine: str | None = None) -> DataFrame:
     """Stock feature rows (date, symbol and the 29 columns) for requests with a full lookback.
 
     A request is kept when a bar is dated on D and the bars dated ``D - 200``
@@ -59,14 +106,13 @@ def stock_features(bars: DataFrame, requests: DataFrame,
     b = with_bar_index(b, ["symbol"], order=ORD)
     b = with_bounded_indicators(b, ["symbol"], order=ORD)
     days = Window.partitionBy("symbol").orderBy(ORD).rangeBetween(-2 * STOCK_LOOKBACK_DAYS, 0)
-    b = b.select("*", F.count(F.lit(1)).over(days).alias("_n"),
-                 F.collect_list(F.struct("high", "low", "close")).over(days).alias("_lb"))
-    b = b.where(F.col("_anchor") & (F.col("_n") >= min_bars))
-    return _finish(b, STOCK_FEATURE_COLUMNS)
+    b = b.select("*", *fold_inputs(["symbol"], ORD), F.count(F.lit(1)).over(days).alias("_n"))
+    keep = F.col("_anchor") & (F.col("_n") >= min_bars)
+    return _assemble(b, keep, F.col("_n"), STOCK_FEATURE_COLUMNS, engine, days)
 
 
 def coin_features(bars: DataFrame, requests: DataFrame, close_to_sma: bool = False,
-                  lookback: int = COIN_LOOKBACK_BARS) -> DataFrame:
+                  lookback: int = COIN_LOOKBACK_BARS, engine: str | None = None) -> DataFrame:
     """Coin feature rows for requests, one per distinct anchor bar.
 
     The anchor is the latest bar on or before D; its date is the row's date.
@@ -77,7 +123,8 @@ def coin_features(bars: DataFrame, requests: DataFrame, close_to_sma: bool = Fal
     b = _anchored_bars(bars, requests, anchor)
     b = with_bar_index(b, ["symbol"], order=ORD)
     b = with_bounded_indicators(b, ["symbol"], close_to_sma=close_to_sma, order=ORD)
+    b = b.select("*", *fold_inputs(["symbol"], ORD))
     frame = Window.partitionBy("symbol").orderBy(ORD).rowsBetween(-(lookback - 1), 0)
-    b = b.select("*", F.collect_list(F.struct("high", "low", "close")).over(frame).alias("_lb"))
-    b = b.where(F.col("_anchor"))
-    return _finish(b, PENNY_FEATURE_COLUMNS if close_to_sma else STOCK_FEATURE_COLUMNS)
+    length = F.least(F.col("bar_index") + 1, F.lit(lookback))
+    columns = PENNY_FEATURE_COLUMNS if close_to_sma else STOCK_FEATURE_COLUMNS
+    return _assemble(b, F.col("_anchor"), length, columns, engine, frame)

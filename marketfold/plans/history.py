@@ -1,30 +1,26 @@
 """Indicators at every bar of every symbol's full history (research and backtests).
 
 Bounded-window indicators are window functions over ``partitionBy(symbol)
-.orderBy(date)``.  The recursive ones (RSI, MACD, ADX) are a sequential scan of
-each symbol's bars, run by ``applyInPandas`` on the output of that same
-window stage: the grouping key is the window's partition key, so Spark adds
-no shuffle between them.  Index 0 is each symbol's first bar, and a later bar
-never changes an earlier row.
+.orderBy(date)``.  The recursive ones (RSI, MACD, ADX) run once over each
+symbol's whole history in the vectorised Arrow kernel
+(:func:`marketfold.plans.features.recursive_at` with ``record_all``); the
+symbol's bars are collected on the partitioning the window stage already has,
+so no shuffle is added, and a group is bounded by the calendar (one bar per
+symbol and day).  Index 0 is each symbol's first bar, and a later bar never
+changes an earlier row.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketfold.functions import series
-from marketfold.functions.indicators import RECURSIVE_COLUMNS, with_bar_index, with_bounded_indicators
-from marketfold.functions.series import history_frame
+from marketfold.functions.indicators import (RECURSIVE_COLUMNS, fold_inputs, with_bar_index,
+                                             with_bounded_indicators)
+from marketfold.plans.features import recursive_at
 from marketfold.profiles import STOCK_FEATURE_COLUMNS
 from marketfold.sources.equity import PRICE_FIELDS
 
-# Ship the batch kernel with the task instead of requiring this package on
-# every Python worker.
-cloudpickle.register_pickle_by_value(series)
-
 
 def bounded_history(bars: DataFrame, close_to_sma: bool = False) -> DataFrame:
     """Bars with ``bar_index`` and every bounded-window indicator, per symbol."""
@@ -32,28 +28,25 @@ def bounded_history(bars: DataFrame, close_to_sma: bool = False) -> DataFrame:
     return with_bounded_indicators(with_bar_index(b, ["symbol"]), ["symbol"], close_to_sma)
 
 
-def _with_recursive(df: DataFrame) -> DataFrame:
-    schema = T.StructType(list(df.schema.fields) + [
-        T.StructField(c, T.DoubleType(), True) for c in RECURSIVE_COLUMNS])
-    cols = df.columns
-
-    def run(pdf):
-        rec = history_frame(pdf, ["symbol"])
-        out = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-        for c in RECURSIVE_COLUMNS:
-            out[c] = rec[c].to_numpy()
-        return out[cols + list(RECURSIVE_COLUMNS)]
-
-    return df.groupBy("symbol").applyInPandas(run, schema)
+def _recursive_rows(b: DataFrame) -> DataFrame:
+    """symbol, bar_index and the recursive indicators at every bar of ``b``."""
+    rows = b.select("*", *fold_inputs(["symbol"]), F.count(F.lit(1)).over(
+        Window.partitionBy("symbol")).alias("_len"))
+    last = F.when(F.col("bar_index") == F.col("_len") - 1, F.col("_len"))
+    return recursive_at(rows, last, record_all=True)
 
 
 def recursive_history(bars: DataFrame) -> DataFrame:
     """symbol, date, RSI, MACD, MACD_signal, MACD_hist, ADX at every bar."""
-    b = bars.select("symbol", "date", "high", "low", "close")
-    return _with_recursive(b).select("symbol", "date", *RECURSIVE_COLUMNS)
+    b = with_bar_index(bars.select("symbol", "date", *PRICE_FIELDS), ["symbol"])
+    rec = _recursive_rows(b)
+    return b.select("symbol", "bar_index", "date").join(rec, ["symbol", "bar_index"]).select(
+        "symbol", "date", *RECURSIVE_COLUMNS)
 
 
 def indicator_history(bars: DataFrame) -> DataFrame:
     """All 29 stock feature columns at every bar of every symbol."""
-    full = _with_recursive(bounded_history(bars))
+    b = bounded_history(bars)
+    rec = _recursive_rows(b)
+    full = b.join(rec, ["symbol", "bar_index"])
     return full.select("date", "symbol", *[F.col(c) for c in STOCK_FEATURE_COLUMNS])
