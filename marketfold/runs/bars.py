@@ -64,3 +64,57 @@ def label_lookups(spark: SparkSession, base: str, lookups=EXAMPLE_LOOKUPS) -> Da
             F.lit(name).alias("lookup"), "symbol", "date", "label", "type")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# What the source jobs return, stated in SQL over the landed tables (used as
+# test references; dates are UTC).
+EQUITY_BARS_SQL = """
+SELECT '1' AS type, symbol, date, open, high, low, close, volume
+FROM (
+  SELECT upper(trim(symbol)) AS symbol, CAST(time AT TIME ZONE 'UTC' AS DATE) AS date,
+         open, high, low, close, volume,
+         row_number() OVER (PARTITION BY upper(trim(symbol)), CAST(time AT TIME ZONE 'UTC' AS DATE)
+                            ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM equity_quotes
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+    AND close IS NOT NULL AND volume IS NOT NULL
+) WHERE rn = 1
+"""
+
+LATEST_PER_SYMBOL_SQL = f"""
+SELECT symbol, date, open, high, low, close, volume
+FROM ({EQUITY_BARS_SQL})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) = 1
+"""
+
+CATALOG_PAIRS_SQL = """
+SELECT symbol, status, quoteAsset, isSpotTradingAllowed,
+       pf IS NOT NULL AS has_price_filter, TRY_CAST(pf.tickSize AS DOUBLE) AS tick_size,
+       ls IS NOT NULL AS has_lot_size, TRY_CAST(ls.minQty AS DOUBLE) AS min_qty,
+       TRY_CAST(ls.stepSize AS DOUBLE) AS step_size, TRY_CAST(ls.maxQty AS DOUBLE) AS max_qty
+FROM (
+  SELECT *, list_filter(filters, lambda f: f.filterType = 'PRICE_FILTER')[1] AS pf,
+            list_filter(filters, lambda f: f.filterType = 'LOT_SIZE')[1] AS ls
+  FROM instrument_catalog
+)
+"""
+
+LABEL_SCAN_SQL = """
+SELECT symbol, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date, label, type FROM trade_labels
+"""
+
+LABEL_LOOKUP_SQL = f"""
+SELECT 'symbol_date' AS lookup, * FROM ({LABEL_SCAN_SQL}) WHERE symbol = 'ZXH' AND date = DATE '2024-03-18'
+UNION ALL SELECT 'symbol' AS lookup, * FROM ({LABEL_SCAN_SQL}) WHERE symbol = 'ZXH'
+UNION ALL SELECT 'type' AS lookup, * FROM ({LABEL_SCAN_SQL}) WHERE type = '2'
+"""
+
+LANDING_REJECTS_SQL = """
+SELECT 'equity_quotes' AS source, fetch_id, symbol, fetched_at, time AS bar_time,
+       'missing_value' AS reason
+FROM equity_quotes
+WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL
+UNION ALL
+SELECT 'kline_payloads', fetch_id, pair, fetched_at, NULL, 'bad_payload'
+FROM kline_payloads WHERE NOT json_valid(payload)
+"""

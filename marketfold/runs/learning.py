@@ -208,3 +208,26 @@ def staged_model_score(spark: SparkSession, base: str) -> DataFrame:
         part = score_rows(rows, model, market, fill)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# What some preparation jobs return, stated in SQL over the landed tables
+# (test references).
+_TRAINING = ("(SELECT l.symbol, l.label, f.* EXCLUDE (symbol) FROM "
+             "(SELECT * REPLACE (CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date) FROM trade_labels) l "
+             "JOIN (SELECT * REPLACE (CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date) FROM stock_feature) f "
+             "USING (symbol, date) WHERE l.type = '1')")
+
+IQR_BOUNDS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, q[1] AS q1, q[2] AS q3, q[1] - 1.5 * (q[2] - q[1]) AS lower, "
+    f"q[2] + 1.5 * (q[2] - q[1]) AS upper FROM (SELECT quantile_cont({c}, [0.25, 0.75]) "
+    f"FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c})) AS q FROM {_TRAINING})"
+    for c in TREND_INPUTS)
+
+COMPLETE_CASES_SQL = (f"SELECT symbol, date, label, {', '.join(TREND_INPUTS)} FROM {_TRAINING} WHERE "
+                      + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in TREND_INPUTS))
+
+MODEL_VERSION_SELECT_SQL = """
+SELECT model_name, stage, version, type, artifact_uri FROM model_registry
+WHERE stage IN ('Production', 'Staging')
+QUALIFY row_number() OVER (PARTITION BY model_name, stage ORDER BY version DESC) = 1
+"""

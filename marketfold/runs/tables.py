@@ -96,3 +96,72 @@ def target_type_replace(spark: SparkSession, base: str) -> DataFrame:
     new = penny_universe(spark, base).checkpoint()
     wh.table("watch_targets").replace_partition("3", new)
     return wh.read("watch_targets")
+
+
+# What the filter and join jobs return, stated in SQL over the landed tables
+# (test references).  The run date is the snapshot's last equity session.
+RUN_DATE_SQL = "(SELECT max(CAST(time AT TIME ZONE 'UTC' AS DATE)) FROM equity_quotes)"
+
+
+def _parsed(table: str) -> str:
+    return (f"(SELECT * REPLACE (CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date) "
+            f"FROM {table})")
+
+
+MISSING_LABELS_SQL = f"""
+SELECT l.symbol, l.date, l.type, l.label FROM {_parsed('trade_labels')} l
+WHERE (l.type = '1' AND NOT EXISTS (SELECT 1 FROM {_parsed('stock_feature')} f
+                                     WHERE f.symbol = l.symbol AND f.date = l.date))
+   OR (l.type = '2' AND NOT EXISTS (SELECT 1 FROM {_parsed('top_coin_feature')} f
+                                     WHERE f.symbol = l.symbol AND f.date = l.date))
+   OR (l.type = '3' AND NOT EXISTS (SELECT 1 FROM {_parsed('penny_coin_feature')} f
+                                     WHERE f.symbol = l.symbol AND f.date = l.date))
+"""
+
+TRAINING_SET_SQL = f"""
+SELECT l.symbol, l.date, l.label, f.* EXCLUDE (symbol, date)
+FROM {_parsed('trade_labels')} l JOIN {_parsed('stock_feature')} f USING (symbol, date)
+WHERE l.type = '1'
+"""
+
+SCORING_SET_SQL = f"""
+SELECT t.type, f.symbol, f.date, f.* EXCLUDE (symbol, date)
+FROM {_parsed('stock_feature')} f
+JOIN (SELECT DISTINCT symbol, type FROM watch_targets WHERE type = '1' AND status = 1) t USING (symbol)
+WHERE f.date = {RUN_DATE_SQL}
+"""
+
+DAILY_REQUESTS_SQL = f"""
+SELECT DISTINCT symbol, type, {RUN_DATE_SQL} AS date FROM watch_targets WHERE type IN ('1', '2', '3')
+"""
+
+THRESHOLD_SIGNALS_SQL = f"""
+SELECT symbol, date, version, type, prediction FROM {_parsed('prediction_results')}
+WHERE date = {RUN_DATE_SQL} AND type = '1' AND NOT isnan(prediction) AND prediction >= 0.94
+"""
+
+SIGNAL_DIGEST_SQL = f"""
+SELECT date, heading, symbols, CAST(len(symbols) AS INTEGER) AS n_signals
+FROM (
+  SELECT date, strftime(date, '%d/%m/%Y') AS heading,
+         coalesce(list_sort(list_distinct(
+           list(symbol) FILTER (WHERE NOT isnan(prediction) AND prediction >= 0.94))), [])
+           AS symbols
+  FROM {_parsed('prediction_results')} WHERE type = '1' GROUP BY date
+)
+"""
+
+PENNY_UNIVERSE_SQL = """
+SELECT DISTINCT left(symbol, length(symbol) - 4) AS symbol, '3' AS type, 1 AS status
+FROM (
+  SELECT *, list_filter(filters, lambda f: f.filterType = 'PRICE_FILTER')[1] AS pf,
+            list_filter(filters, lambda f: f.filterType = 'LOT_SIZE')[1] AS ls
+  FROM instrument_catalog
+)
+WHERE status = 'TRADING' AND quoteAsset = 'USDT' AND coalesce(isSpotTradingAllowed, false)
+  AND pf IS NOT NULL AND ls IS NOT NULL
+  AND coalesce(TRY_CAST(pf.tickSize AS DOUBLE), 0) <= 0.0001
+  AND NOT (coalesce(TRY_CAST(ls.minQty AS DOUBLE), 0) = 1
+           AND coalesce(TRY_CAST(ls.stepSize AS DOUBLE), 0) = 1
+           AND coalesce(TRY_CAST(ls.maxQty AS DOUBLE), 0) = 10000000)
+"""
