@@ -125,7 +125,7 @@ def _nullable(values: np.ndarray) -> pa.Array:
     return pa.array(values, type=pa.float64(), mask=np.isnan(values))
 
 
-def series_batches(batches, record_all: bool = False):
+def series_batches(batches, record_all: bool = False, carry: tuple = ()):
     """``mapInArrow`` body: recursive indicators for many lookbacks of many symbols.
 
     Each input row is one symbol: ``symbol``, ``_bars`` (list of structs with
@@ -133,9 +133,10 @@ def series_batches(batches, record_all: bool = False):
     (list of structs ``end``, ``len``: a lookback of ``len`` bars ending at bar
     ``end``).  Every lookback restarts the recurrences at its first bar.
 
-    Output rows are ``symbol``, ``bar_index`` and the five indicators: one row
-    per lookback at its last bar, or with ``record_all`` one row per bar of
-    each lookback.  All lookbacks of a batch are gathered into one
+    Output rows are ``symbol``, ``bar_index``, the ``carry`` fields of that
+    bar (passed through from ``_bars``) and the five indicators: one row per
+    lookback at its last bar, or with ``record_all`` one row per bar of each
+    lookback.  All lookbacks of a batch are gathered into one
     left-aligned matrix, so the work is a few hundred vectorised steps per
     batch, whatever the number of symbols.
     """
@@ -156,14 +157,18 @@ def series_batches(batches, record_all: bool = False):
         symbols = batch.column("symbol")
         for lo in range(0, end.size, CHUNK):
             sl = slice(lo, lo + CHUNK)
-            yield _chunk(symbols, values, b_off, owner_all[sl], end[sl], length[sl], record_all)
+            yield _chunk(symbols, values, flat, carry, b_off, owner_all[sl], end[sl], length[sl],
+                         record_all)
 
 
+# Prefix of passed-through fields inside ``_bars`` (keeps them apart from the inputs).
+CARRY_PREFIX = "_c_"
+
 # Lookbacks gathered per step; bounds the matrices to CHUNK x (longest lookback).
 CHUNK = 2048
 
 
-def _chunk(symbols, values, b_off, owner, end, length, record_all):
+def _chunk(symbols, values, flat, carry, b_off, owner, end, length, record_all):
     start = b_off[owner] + end - length + 1
     width = int(length.max())
     cols = np.arange(width)[None, :]
@@ -175,9 +180,13 @@ def _chunk(symbols, values, b_off, owner, end, length, record_all):
     if record_all:
         rows_owner = np.repeat(owner, length)
         bar_index = (end - length + 1)[:, None] + cols
+        positions = idx[live]
         out = [symbols.take(pa.array(rows_owner)), pa.array(bar_index[live].astype(np.int32))]
+        out += [flat.field(CARRY_PREFIX + c).take(pa.array(positions)) for c in carry]
         out += [_nullable(res[f][live]) for f in OUTPUT_FIELDS]
     else:
+        positions = b_off[owner] + end
         out = [symbols.take(pa.array(owner)), pa.array(end.astype(np.int32))]
+        out += [flat.field(CARRY_PREFIX + c).take(pa.array(positions)) for c in carry]
         out += [_nullable(res[f]) for f in OUTPUT_FIELDS]
-    return pa.RecordBatch.from_arrays(out, names=["symbol", "bar_index", *OUTPUT_FIELDS])
+    return pa.RecordBatch.from_arrays(out, names=["symbol", "bar_index", *carry, *OUTPUT_FIELDS])

@@ -19,7 +19,8 @@ Plan shape (one shuffle of the bars, by symbol):
    its anchors, and a vectorised Arrow kernel
    (:func:`marketfold.functions.recursive.series_batches`) folds every
    lookback of the batch at once;
-4. the folded values join the anchor rows on (symbol, bar index).
+4. the kernel passes each anchor's date and bounded values through, so no
+   join back to the bars is needed.
 
 Bounded indicators at the anchor equal their lookback-only values: a kept
 stock lookback has at least 100 bars and a coin lookback is either 150 bars
@@ -55,23 +56,31 @@ RECURSIVE_SCHEMA = T.StructType(
 DEFAULT_ENGINE = "arrow"
 
 
-def recursive_at(rows: DataFrame, lookback_len: Column, record_all: bool = False) -> DataFrame:
+def recursive_at(rows: DataFrame, lookback_len: Column, record_all: bool = False,
+                 carry: tuple = ()) -> DataFrame:
     """Recursive indicators of the lookbacks ending at rows where ``lookback_len`` is set.
 
     ``rows`` are bars with ``symbol``, ``bar_index`` (0, 1, ... per symbol)
     and the fold inputs; a lookback of length L ending at bar i covers bars
-    i - L + 1 .. i.  Returns symbol, bar_index and the five indicators, at
-    the lookback's last bar (or at each of its bars with ``record_all``).
+    i - L + 1 .. i.  Returns symbol, bar_index, the ``carry`` columns of that
+    bar and the five indicators, at the lookback's last bar (or at each of
+    its bars with ``record_all``).  Carrying columns through the kernel avoids
+    joining its output back to the bars.
     """
+    carry = tuple(carry)
     grouped = rows.groupBy("symbol").agg(
-        F.array_sort(F.collect_list(F.struct("bar_index", *FOLD_FIELDS))).alias("_bars"),
+        F.array_sort(F.collect_list(F.struct(
+            "bar_index", *FOLD_FIELDS, *[F.col(c).alias(recursive.CARRY_PREFIX + c) for c in carry]))
+        ).alias("_bars"),
         F.collect_list(F.when(lookback_len.isNotNull(), F.struct(
             F.col("bar_index").alias("end"), lookback_len.cast("int").alias("len")))).alias("_anchors"))
+    schema = T.StructType(RECURSIVE_SCHEMA.fields[:2] + [rows.schema[c] for c in carry]
+                          + RECURSIVE_SCHEMA.fields[2:])
 
     def run(batches):
-        return recursive.series_batches(batches, record_all=record_all)
+        return recursive.series_batches(batches, record_all=record_all, carry=carry)
 
-    return grouped.mapInArrow(run, RECURSIVE_SCHEMA)
+    return grouped.mapInArrow(run, schema)
 
 
 def _anchored_bars(bars: DataFrame, requests: DataFrame, anchor) -> DataFrame:
@@ -88,9 +97,8 @@ def _assemble(b: DataFrame, keep: Column, lookback_len: Column, columns, engine:
         rec = b.where(keep).withColumn("_rec", recursive_fold("_lb"))
         out = rec.select("*", *[F.col("_rec")[c].alias(c) for c in RECURSIVE_COLUMNS])
         return out.select("date", "symbol", *columns)
-    anchors = b.where(keep).select("symbol", "bar_index", "date", *bounded)
-    rec = recursive_at(b, F.when(keep, lookback_len))
-    return anchors.join(rec, ["symbol", "bar_index"]).select("date", "symbol", *columns)
+    rec = recursive_at(b, F.when(keep, lookback_len), carry=("date", *bounded))
+    return rec.select("date", "symbol", *columns)
 
 
 def stock_features(bars: DataFrame, requests: DataFrame, min_bars: int = STOCK_MIN_BARS,

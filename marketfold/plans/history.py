@@ -28,25 +28,23 @@ def bounded_history(bars: DataFrame, close_to_sma: bool = False) -> DataFrame:
     return with_bounded_indicators(with_bar_index(b, ["symbol"]), ["symbol"], close_to_sma)
 
 
-def _recursive_rows(b: DataFrame) -> DataFrame:
-    """symbol, bar_index and the recursive indicators at every bar of ``b``."""
+def _recursive_rows(b: DataFrame, carry) -> DataFrame:
+    """The recursive indicators at every bar of ``b``, with the ``carry`` columns."""
     rows = b.select("*", *fold_inputs(["symbol"]), F.count(F.lit(1)).over(
         Window.partitionBy("symbol")).alias("_len"))
     last = F.when(F.col("bar_index") == F.col("_len") - 1, F.col("_len"))
-    return recursive_at(rows, last, record_all=True)
+    return recursive_at(rows, last, record_all=True, carry=tuple(carry))
 
 
 def recursive_history(bars: DataFrame) -> DataFrame:
     """symbol, date, RSI, MACD, MACD_signal, MACD_hist, ADX at every bar."""
     b = with_bar_index(bars.select("symbol", "date", *PRICE_FIELDS), ["symbol"])
-    rec = _recursive_rows(b)
-    return b.select("symbol", "bar_index", "date").join(rec, ["symbol", "bar_index"]).select(
-        "symbol", "date", *RECURSIVE_COLUMNS)
+    return _recursive_rows(b, ["date"]).select("symbol", "date", *RECURSIVE_COLUMNS)
 
 
 def indicator_history(bars: DataFrame) -> DataFrame:
     """All 29 stock feature columns at every bar of every symbol."""
     b = bounded_history(bars)
-    rec = _recursive_rows(b)
-    full = b.join(rec, ["symbol", "bar_index"])
+    carry = ["date", *[c for c in STOCK_FEATURE_COLUMNS if c not in RECURSIVE_COLUMNS]]
+    full = _recursive_rows(b, carry)
     return full.select("date", "symbol", *[F.col(c) for c in STOCK_FEATURE_COLUMNS])
