@@ -13,6 +13,7 @@ from marketfold.plans.feature_jobs import daily_features
 from marketfold.plans.scoring import market_scores, signal_digest
 from marketfold.plans.warehouse import Warehouse
 from marketfold.profiles import MARKET_TYPES, STOCK, profile
+from marketfold.session import fixed
 
 log = logging.getLogger(__name__)
 
@@ -21,13 +22,13 @@ def daily_scoring(wh: Warehouse, market: str, run_date: _dt.date, stage: str = "
                   store: bool = True) -> DataFrame:
     """Score the run date's stored features of the market's active targets.
 
-    The scores are fixed with ``checkpoint()`` and upserted into the
+    The scores are checkpointed and upserted into the
     prediction table; no rows means no write.
     """
     prof = profile(market)
     rows = scoring_set(wh.read(prof.feature_table), wh.read("watch_targets"), run_date, market,
                        list(prof.feature_columns))
-    batch = market_scores(rows, wh.read("model_registry"), market, stage).checkpoint()
+    batch = fixed(market_scores(rows, wh.read("model_registry"), market, stage))
     if store and not batch.limit(1).isEmpty():
         wh.table("prediction_results").upsert(batch)
     return batch

@@ -1,6 +1,6 @@
 """Feature jobs: backfill features for labels, and refresh one run date for the watch list.
 
-Both compute a batch of feature rows, cut its lineage with ``checkpoint()``
+Both compute a batch of feature rows, cut its lineage with a checkpoint
 (in the shared checkpoint folder) so the batch is fixed before the table it
 was derived from changes, then merge it into the market's feature table:
 
@@ -24,6 +24,7 @@ from marketfold.operators.joins import missing_labels_of
 from marketfold.plans.features import coin_features, stock_features
 from marketfold.plans.warehouse import Warehouse
 from marketfold.profiles import PENNY_COIN, STOCK, STOCK_LOOKBACK_DAYS, TOP_COIN, profile
+from marketfold.session import fixed
 from marketfold.sources.equity import equity_bars_between
 from marketfold.sources.klines import kline_bars
 
@@ -56,11 +57,11 @@ def feature_backfill(spark: SparkSession, landed: str, wh: Warehouse, market: st
     table = wh.table(prof.feature_table)
     labels = wh.read("trade_labels")
     missing = missing_labels_of(labels, table.read(), market).select("symbol", "date")
-    missing = missing.where(F.col("date").isNotNull()).checkpoint()
+    missing = fixed(missing.where(F.col("date").isNotNull()))
     start, end = _date_range(missing)
     if start is None:
         return spark.createDataFrame([], table.schema)
-    batch = build_features(spark, landed, market, missing, start, end).checkpoint()
+    batch = fixed(build_features(spark, landed, market, missing, start, end))
     table.upsert(batch)
     return batch
 
@@ -71,8 +72,8 @@ def daily_features(spark: SparkSession, landed: str, wh: Warehouse, market: str,
     prof = profile(market)
     targets = wh.read("watch_targets")
     req = require_rows(daily_requests(targets, run_date, [market]), f"targets of market {market}")
-    batch = build_features(spark, landed, market, req.select("symbol", "date"),
-                           run_date, run_date).checkpoint()
+    batch = fixed(build_features(spark, landed, market, req.select("symbol", "date"),
+                                 run_date, run_date))
     table = wh.table(prof.feature_table)
     if prof.daily_write == "replace_date":
         table.replace_partition(run_date, batch)

@@ -30,7 +30,7 @@ from marketfold.operators.filters import complete_cases
 from marketfold.operators.joins import training_set
 from marketfold.operators.store import ParquetTable
 from marketfold.profiles import CV_FOLDS, LOGISTIC_C_GRID, STOCK_TREE_MODEL, profile
-from marketfold.session import workspace
+from marketfold.session import fixed, workspace
 
 SUMMARY_SCHEMA = ("model_name string, n_clean bigint, n_train bigint, n_test bigint, "
                   "best_params string, accuracy double, precision double, recall double, "
@@ -83,9 +83,9 @@ def train_logistic(spark: SparkSession, labels: DataFrame, features: DataFrame,
     """Train, evaluate and (optionally) register the market's logistic model."""
     prof = profile(market)
     inputs = list(prof.model_inputs)
-    clean = cleaned_training_set(labels, features, market).checkpoint()
+    clean = fixed(cleaned_training_set(labels, features, market))
     n_clean = clean.count()
-    split = prep.stratified_split(clean).checkpoint()
+    split = fixed(prep.stratified_split(clean))
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where("is_test").drop("is_test")
     significance = training.feature_significance(train, inputs) if prof.outlier_filter else None
@@ -93,7 +93,7 @@ def train_logistic(spark: SparkSession, labels: DataFrame, features: DataFrame,
     if prof.outlier_filter and significance is None:
         vif = training.vif_from_gram(training.gram_matrix(train, inputs))
     scaler = prep.fit_standardizer(train, inputs)
-    train_z = prep.stratified_folds(prep.standardize(train, scaler), folds).checkpoint()
+    train_z = fixed(prep.stratified_folds(prep.standardize(train, scaler), folds))
     grid = training.logistic_grid(train_z, inputs, c_grid, folds)
     best = next(g for g in grid if g["is_best"])["candidate"]
     model = training.fit_logistic(train_z, inputs, best["C"])
@@ -130,15 +130,15 @@ def train_tree(spark: SparkSession, labels: DataFrame, features: DataFrame, mark
     """Train and evaluate the class-balanced decision tree on raw inputs."""
     prof = profile(market)
     inputs = list(prof.model_inputs)
-    clean = cleaned_training_set(labels, features, market).checkpoint()
+    clean = fixed(cleaned_training_set(labels, features, market))
     n_clean = clean.count()
-    split = prep.stratified_split(clean).checkpoint()
+    split = fixed(prep.stratified_split(clean))
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where("is_test").drop("is_test")
     significance = training.feature_significance(train, inputs)
     vif = None if significance is not None else training.vif_from_gram(
         training.gram_matrix(train, inputs))
-    train_f = prep.stratified_folds(train, folds).checkpoint()
+    train_f = fixed(prep.stratified_folds(train, folds))
     grid = training.tree_grid(train_f, inputs, candidates, folds)
     best = next(g for g in grid if g["is_best"])["candidate"]
     model = training.fit_tree(train_f, inputs, best["max_depth"], best["min_samples_leaf"],

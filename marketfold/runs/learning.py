@@ -13,7 +13,7 @@ from marketfold.plans.scoring import score_rows
 from marketfold.profiles import (OSCILLATOR_INPUTS, PENNY_COIN, STOCK, STOCK_FEATURE_COLUMNS,
                                  STOCK_SENTINEL, TOP_COIN, TREND_INPUTS, profile)
 from marketfold.runs import seeded_warehouse
-from marketfold.session import workspace
+from marketfold.session import fixed, workspace
 from marketfold.sources.tables import read_features, read_labels, read_registry
 
 INPUT_COLS = ["symbol", "date", "label", *TREND_INPUTS]
@@ -92,7 +92,7 @@ def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _standardized_clean(spark: SparkSession, base: str) -> DataFrame:
-    clean = _clean(spark, base).checkpoint()
+    clean = fixed(_clean(spark, base))
     return prep.standardize(clean, prep.fit_standardizer(clean, TREND_INPUTS))
 
 
@@ -102,7 +102,7 @@ def logistic_fit(spark: SparkSession, base: str, c: float = 1.0) -> DataFrame:
 
 
 def cv_grid_search(spark: SparkSession, base: str) -> DataFrame:
-    folds = prep.stratified_folds(_standardized_clean(spark, base)).checkpoint()
+    folds = fixed(prep.stratified_folds(_standardized_clean(spark, base)))
     grid = training.logistic_grid(folds, TREND_INPUTS)
     return spark.createDataFrame(
         [(g["candidate"]["C"], g["mean_accuracy"], g["std_accuracy"], g["is_best"]) for g in grid],
@@ -124,7 +124,7 @@ def vif(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _tree(spark: SparkSession, base: str):
-    clean = _clean(spark, base).checkpoint()
+    clean = fixed(_clean(spark, base))
     return clean, training.fit_tree(clean, TREND_INPUTS, max_depth=5, min_leaf=1, impurity="gini")
 
 

@@ -16,6 +16,7 @@ from marketfold.plans.feature_jobs import daily_features
 from marketfold.plans.scoring import signal_digest as _signal_digest
 from marketfold.profiles import MARKET_TYPES, STOCK, TREND_INPUTS, profile
 from marketfold.runs import resolve_run_date, seeded_warehouse
+from marketfold.session import fixed
 from marketfold.sources.catalog import catalog_pairs
 from marketfold.sources.tables import read_features, read_labels, read_predictions, read_targets
 
@@ -93,7 +94,7 @@ def feature_date_replace(spark: SparkSession, base: str, run_date=None) -> DataF
 
 def target_type_replace(spark: SparkSession, base: str) -> DataFrame:
     wh = seeded_warehouse(spark, base, "target_type_replace", ["watch_targets"])
-    new = penny_universe(spark, base).checkpoint()
+    new = fixed(penny_universe(spark, base))
     wh.table("watch_targets").replace_partition("3", new)
     return wh.read("watch_targets")
 

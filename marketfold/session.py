@@ -60,3 +60,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def fixed(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared folder and cut its lineage.
+
+    Used where a batch must not change while the tables it came from are
+    rewritten, and where one prepared set feeds many jobs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
