@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,21 +53,29 @@ def daily_run_all_markets(spark: SparkSession, landed: str, wh: Warehouse, run_d
                           stage: str = "Production", markets=MARKET_TYPES) -> DataFrame:
     """Feature refresh and scoring for every market; the scored rows of all markets.
 
-    Each market runs on its own; a market that fails (for instance, one with no
-    targets) is reported after the others have run.
+    Markets touch different feature tables, so their refreshes and scoring run
+    as concurrent Spark jobs; the scores of all markets then go into the
+    prediction table in one upsert.  A market that fails (for instance, one
+    with no targets) is reported while the others complete.
     """
+    def run(market: str) -> DataFrame:
+        daily_features(spark, landed, wh, market, run_date)
+        return daily_scoring(wh, market, run_date, stage, store=False)
+
+    with ThreadPoolExecutor(max_workers=len(markets)) as pool:
+        futures = {m: pool.submit(run, m) for m in markets}
     outputs, errors = [], {}
-    for m in markets:
+    for m, fut in futures.items():
         try:
-            daily_features(spark, landed, wh, m, run_date)
-            outputs.append(daily_scoring(wh, m, run_date, stage))
+            outputs.append(fut.result())
         except ValueError as exc:
             errors[m] = exc
-    if errors and not outputs:
+            log.error("market %s failed on %s: %s", m, run_date, exc)
+    if not outputs:
         raise ValueError(f"every market failed: {errors}")
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
-    for m, exc in errors.items():
-        log.error("market %s failed on %s: %s", m, run_date, exc)
+    if not out.limit(1).isEmpty():
+        wh.table("prediction_results").upsert(out)
     return out

@@ -9,6 +9,8 @@ text) into the internal form (dates as DATE) with one Spark write per table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +48,17 @@ class Warehouse:
         return self.table(name).read()
 
     def seed(self, landed: str, names) -> "Warehouse":
-        """Create the named stores from an exported snapshot under ``landed``."""
-        for name in names:
+        """Create the named stores from an exported snapshot under ``landed``.
+
+        The tables are independent, so their writes run as concurrent jobs.
+        """
+        names = list(names)
+
+        def one(name: str) -> None:
             self.table(name).create(landed_internal(self.spark, landed, name))
+
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            list(pool.map(one, names))
         return self
 
 
