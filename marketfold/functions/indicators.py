@@ -10,9 +10,11 @@ Two families:
   which is what the bar index guard does.
 
 * **Recursive smoothers** (Wilder's RSI, the MACD EMAs, ADX) depend on every
-  bar since the series start.  For a bounded lookback they are one fused
-  left fold with ``aggregate`` over the lookback's array of bars
-  (:func:`recursive_fold`), evaluated only on the requested rows.
+  bar since the series start.  :func:`fold_inputs` prepares their per-bar
+  inputs here; the recurrences run in the Arrow kernel of
+  :mod:`marketfold.functions.recursive`, or, with no Python at all, as one
+  fused left fold with ``aggregate`` over a lookback's array of bars
+  (:func:`recursive_fold`).
 
 Conventions (the TA-Lib ones): EMA(n) is seeded with the mean of its first n
 values, then ``e += (x - e) * 2 / (n + 1)``; Wilder smoothing seeds with a mean

@@ -1,11 +1,12 @@
 """Recursive indicators (RSI, MACD, ADX) over many series at once, on Arrow batches.
 
 Spark hands each task Arrow record batches (``mapInArrow``) whose rows are
-whole series: one request's lookback, or one symbol's full history, as lists
-of per-bar inputs (close, gain, loss, true range, +DM, -DM) in date order.  The
-series of a batch are laid out left-aligned in a matrix, so bar index ``t`` is
-column ``t`` for every row; the recurrences then step over columns with
-vectorised NumPy updates, and every branch depends on ``t`` only.
+symbols: the symbol's bars as a list of per-bar inputs (close, gain, loss,
+true range, +DM, -DM) in date order, and the lookbacks wanted from them (a
+request's lookback, or the whole history).  All lookbacks of a batch are
+gathered into one left-aligned matrix, so bar index ``t`` of every lookback is
+column ``t``; the recurrences then step over columns with vectorised NumPy
+updates, and every branch depends on ``t`` only.
 
 Definitions (TA-Lib conventions): RSI is Wilder-smoothed gain and loss seeded
 with their mean over bars 1..14 (0 when both are 0); EMA(n) is seeded with
