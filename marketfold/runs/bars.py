@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketfold import schemas
 from marketfold.operators.filters import label_lookup
-from marketfold.operators.store import ParquetTable
 from marketfold.session import workspace
 from marketfold.sources import catalog, equity, klines, landing
 from marketfold.sources.tables import read_labels, read_landed
@@ -18,14 +17,22 @@ EXAMPLE_LOOKUPS = (("symbol_date", "ZXH", "2024-03-18", None),
                    ("type", None, None, "2"))
 
 
+def write_bar_table(bars: DataFrame, path: str, schema) -> DataFrame:
+    """Write bars clustered by symbol and sorted by date, the order every feature job reads.
+
+    One symbol has at most one bar a day, so clustering by symbol cannot
+    overload a task; row-group statistics on symbol and date let readers skip.
+    """
+    bars.repartition("symbol").sortWithinPartitions("symbol", "date").write.parquet(path)
+    return bars.sparkSession.read.schema(schema).parquet(path)
+
+
 def equity_bars(spark: SparkSession, base: str) -> DataFrame:
     """Clean daily equity bars, written as a table; incomplete rows go to the rejects table."""
     quotes = read_landed(spark, base, "equity_quotes")
     root = workspace(spark, "equity_bars")
     equity.equity_rejects(quotes).write.parquet(f"{root}/rejects")
-    table = ParquetTable(spark, f"{root}/bars", schemas.BARS, ["symbol", "date"], "date")
-    table.create(equity.equity_bars_from_quotes(quotes))
-    return table.read()
+    return write_bar_table(equity.equity_bars_from_quotes(quotes), f"{root}/bars", schemas.BARS)
 
 
 def kline_bars(spark: SparkSession, base: str) -> DataFrame:
@@ -33,9 +40,8 @@ def kline_bars(spark: SparkSession, base: str) -> DataFrame:
     payloads = read_landed(spark, base, "kline_payloads")
     root = workspace(spark, "kline_bars")
     klines.payload_rejects(payloads).write.parquet(f"{root}/rejects")
-    table = ParquetTable(spark, f"{root}/bars", schemas.COIN_BARS, ["symbol", "date"], "date")
-    table.create(klines.kline_bars_from_payloads(payloads))
-    return table.read()
+    return write_bar_table(klines.kline_bars_from_payloads(payloads), f"{root}/bars",
+                           schemas.COIN_BARS)
 
 
 def catalog_pairs(spark: SparkSession, base: str) -> DataFrame:
