@@ -25,23 +25,30 @@ from marketfold.plans.features import coin_features, stock_features
 from marketfold.plans.warehouse import Warehouse
 from marketfold.profiles import PENNY_COIN, STOCK, STOCK_LOOKBACK_DAYS, TOP_COIN, profile
 from marketfold.session import fixed
-from marketfold.sources.equity import equity_bars_between
+from marketfold.sources.equity import PRICE_FIELDS, equity_bars_between
 from marketfold.sources.klines import kline_bars
 
 
 def build_features(spark: SparkSession, landed: str, market: str, requests: DataFrame,
-                   start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
-    """Feature rows of a market for ``requests`` (symbol, date), from the landed quotes.
+                   start: _dt.date | None = None, end: _dt.date | None = None,
+                   bars: DataFrame | None = None) -> DataFrame:
+    """Feature rows of a market for ``requests`` (symbol, date).
 
-    For stocks, ``start`` and ``end`` (the request date range) bound the bars
-    read to ``start - 200 days .. end``.
+    Bars come from ``bars`` when given (for example the bar tables the stream
+    ingest keeps current), else they are cleaned from the landed fetches.  For
+    stocks, ``start`` and ``end`` (the request date range) bound the bars read
+    to ``start - 200 days .. end``.
     """
+    lo = start - _dt.timedelta(days=STOCK_LOOKBACK_DAYS) if start else None
     if market == STOCK:
-        lo = start - _dt.timedelta(days=STOCK_LOOKBACK_DAYS) if start else None
-        bars = equity_bars_between(spark, landed, lo, end)
-        return stock_features(bars.drop("type"), requests)
+        if bars is None:
+            bars = equity_bars_between(spark, landed, lo, end)
+        elif lo is not None:
+            bars = bars.where(F.col("date").between(F.lit(lo), F.lit(end)))
+        return stock_features(bars.select("symbol", "date", *PRICE_FIELDS), requests)
     if market in (TOP_COIN, PENNY_COIN):
-        return coin_features(kline_bars(spark, landed), requests,
+        src = kline_bars(spark, landed) if bars is None else bars
+        return coin_features(src.select("symbol", "date", *PRICE_FIELDS), requests,
                              close_to_sma=profile(market).uses_close_to_sma)
     raise ValueError(f"unknown market type {market!r}")
 
@@ -51,7 +58,8 @@ def _date_range(df: DataFrame) -> tuple:
     return r[0], r[1]
 
 
-def feature_backfill(spark: SparkSession, landed: str, wh: Warehouse, market: str) -> DataFrame:
+def feature_backfill(spark: SparkSession, landed: str, wh: Warehouse, market: str,
+                     bars: DataFrame | None = None) -> DataFrame:
     """Build and upsert features for the market's labels that have none; return the new rows."""
     prof = profile(market)
     table = wh.table(prof.feature_table)
@@ -61,19 +69,19 @@ def feature_backfill(spark: SparkSession, landed: str, wh: Warehouse, market: st
     start, end = _date_range(missing)
     if start is None:
         return spark.createDataFrame([], table.schema)
-    batch = fixed(build_features(spark, landed, market, missing, start, end))
+    batch = fixed(build_features(spark, landed, market, missing, start, end, bars))
     table.upsert(batch)
     return batch
 
 
 def daily_features(spark: SparkSession, landed: str, wh: Warehouse, market: str,
-                   run_date: _dt.date) -> DataFrame:
+                   run_date: _dt.date, bars: DataFrame | None = None) -> DataFrame:
     """Build one run date's features for every target of the market and store them."""
     prof = profile(market)
     targets = wh.read("watch_targets")
     req = require_rows(daily_requests(targets, run_date, [market]), f"targets of market {market}")
     batch = fixed(build_features(spark, landed, market, req.select("symbol", "date"),
-                                 run_date, run_date))
+                                 run_date, run_date, bars))
     table = wh.table(prof.feature_table)
     if prof.daily_write == "replace_date":
         table.replace_partition(run_date, batch)
