@@ -73,7 +73,7 @@ def label_lookups(spark: SparkSession, base: str, lookups=EXAMPLE_LOOKUPS) -> Da
 
 
 # What the source jobs return, stated in SQL over the landed tables (used as
-# test references; dates are UTC).
+# tests compare the jobs with them; dates are UTC).
 EQUITY_BARS_SQL = """
 SELECT '1' AS type, symbol, date, open, high, low, close, volume
 FROM (

@@ -101,7 +101,7 @@ def history_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 # What the bounded indicator jobs return, stated in SQL over the landed quotes
-# (test references).  Frames count bars; a value is NULL until its frame is full.
+# (tests compare the jobs with them).  Frames count bars; a value is NULL until its frame is full.
 BOUNDED_HISTORY_SQL = f"""
 WITH b AS (
   SELECT *, row_number() OVER w - 1 AS i,

@@ -211,7 +211,7 @@ def staged_model_score(spark: SparkSession, base: str) -> DataFrame:
 
 
 # What some preparation jobs return, stated in SQL over the landed tables
-# (test references).
+# (tests compare the jobs with them).
 _TRAINING = ("(SELECT l.symbol, l.label, f.* EXCLUDE (symbol) FROM "
              "(SELECT * REPLACE (CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date) FROM trade_labels) l "
              "JOIN (SELECT * REPLACE (CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date) FROM stock_feature) f "

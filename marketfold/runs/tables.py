@@ -100,7 +100,7 @@ def target_type_replace(spark: SparkSession, base: str) -> DataFrame:
 
 
 # What the filter and join jobs return, stated in SQL over the landed tables
-# (test references).  The run date is the snapshot's last equity session.
+# (tests compare the jobs with them).  The run date is the snapshot's last equity session.
 RUN_DATE_SQL = "(SELECT max(CAST(time AT TIME ZONE 'UTC' AS DATE)) FROM equity_quotes)"
 
 

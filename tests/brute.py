@@ -1,4 +1,4 @@
-"""Plain-Python reference computations written straight from the indicator definitions.
+"""Plain-Python computations written straight from the indicator definitions.
 
 Slow on purpose: loops over one series at a time, no shared code with the
 library, used only to check it.

@@ -1,4 +1,4 @@
-"""Indicators: closed-form series, a brute-force reference, and the two fold engines."""
+"""Indicators: closed-form series, a brute-force loop, and the two fold engines."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Property tests of the vectorised recurrence kernel against the plain-Python reference."""
+"""Property tests of the vectorised recurrence kernel against plain Python loops."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ series = st.lists(st.tuples(st.floats(1, 100), st.floats(0, 3), st.floats(0, 3))
 
 @settings(max_examples=60, deadline=None)
 @given(series, st.lists(st.integers(1, 80), min_size=1, max_size=6))
-def test_lookbacks_restart_like_the_reference(rows, lengths):
+def test_lookbacks_restart_like_plain_loops(rows, lengths):
     c = [r[0] for r in rows]
     h = [r[0] + r[1] for r in rows]
     lo = [r[0] - r[2] for r in rows]
