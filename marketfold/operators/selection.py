@@ -9,8 +9,10 @@ task.  Instead:
    brackets each target rank between two values, at fractions ``p - margin``
    and ``p + margin``;
 2. one pass counts, per target, the rows strictly below the bracket and the
-   rows inside it, and checks the target rank falls inside (a target whose
-   bracket misses, which only happens on tiny groups, widens to everything);
+   rows inside it, and checks the target rank falls inside.  The sketch's rank
+   error (n / accuracy) is ten times smaller than the margin, so a bracket can
+   only miss when the group has fewer than about 1 / margin rows; such a
+   target widens to its whole (small) group;
 3. only the rows inside a bracket (about ``2 * margin`` of the group) are
    ranked with a window, and the row at ``k - below`` is the answer.
 
