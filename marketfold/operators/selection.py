@@ -62,10 +62,21 @@ def select_ranks(values: DataFrame, group_cols: list, value_col: str, targets: D
         F.when(ok, F.col("_lo")).alias("_lo"), F.when(ok, F.col("_hi")).alias("_hi"),
         F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"))
 
+    direct = None
+    if not tie_cols:
+        # A bracket collapsed onto one value (heavy ties) already is the answer:
+        # no need to rank a possibly large block of equal values.
+        single = F.col("_lo").isNotNull() & (F.col("_lo") == F.col("_hi"))
+        direct = checked.where(single).select(
+            *group_cols, "target", "k", F.col("_lo").cast(values.schema[value_col].dataType)
+            .alias(value_col))
+        checked = checked.where(~single)
+
     lo_ok = F.col("_lo").isNull() | (v >= F.col("_lo"))
     hi_ok = F.col("_hi").isNull() | (v <= F.col("_hi"))
     cand = values.join(F.broadcast(checked), group_cols).where(lo_ok & hi_ok)
     w = Window.partitionBy(*group_cols, "target").orderBy(value_col, *tie_cols)
     ranked = cand.withColumn("_r", F.row_number().over(w) - 1 + F.col("_below"))
-    return ranked.where(F.col("_r") == F.col("k")).select(
+    out = ranked.where(F.col("_r") == F.col("k")).select(
         *group_cols, "target", "k", value_col, *tie_cols)
+    return out if direct is None else out.unionByName(direct)

@@ -201,3 +201,11 @@ def test_tree_laws(spark):
     assert sum(v for _, v in imp) == pytest.approx(1.0) and all(v >= 0 for _, v in imp)
     perm = {r["feature"]: r for r in training.permutation_importance(model, df, ["x1", "x2"]).collect()}
     assert all(abs(r["mean_drop"]) <= 1 for r in perm.values())
+
+
+def test_exact_quantiles_with_heavy_ties(spark):
+    vals = [0.0] * 3000 + [float(i) for i in range(1, 1001)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
+    q1, q3 = np.quantile(np.array(vals), [0.25, 0.75])
+    got = prep.iqr_bounds(df, ["x"]).first()
+    assert (got["q1"], got["q3"]) == pytest.approx((q1, q3), abs=1e-12)
