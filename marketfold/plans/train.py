@@ -21,7 +21,7 @@ The cleaned set is checkpointed once and reused by every fit.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,12 +117,16 @@ def train_logistic(spark: SparkSession, labels: DataFrame, features: DataFrame,
 
 
 def _save_logistic(scaler: list, model, inputs, path: str) -> None:
-    """Keep scaler and model as one Spark ML pipeline (SQL standardiser, then the model)."""
+    """Keep scaler and model as one Spark ML pipeline that scores raw feature rows.
+
+    Stages: a SQL standardiser, the input assembler, the fitted model.
+    """
     expr = ", ".join(f"(`{s['feature']}` - {s['mean']!r}) / {s['scale']!r} AS `{s['feature']}`"
                      for s in scaler)
     others = "symbol, date"
     std = SQLTransformer(statement=f"SELECT {others}, {expr} FROM __THIS__")
-    PipelineModel(stages=[std, model]).write().overwrite().save(path)
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol=training.FEATURES)
+    PipelineModel(stages=[std, assembler, model]).write().overwrite().save(path)
 
 
 def train_tree(spark: SparkSession, labels: DataFrame, features: DataFrame, market: str,

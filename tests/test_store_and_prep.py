@@ -209,3 +209,29 @@ def test_exact_quantiles_with_heavy_ties(spark):
     q1, q3 = np.quantile(np.array(vals), [0.25, 0.75])
     got = prep.iqr_bounds(df, ["x"]).first()
     assert (got["q1"], got["q3"]) == pytest.approx((q1, q3), abs=1e-12)
+
+
+def test_registry_row_scores_like_the_fitted_pipeline(spark):
+    from pyspark.ml import PipelineModel
+
+    from marketfold.models import registry
+    from marketfold.plans.train import _save_logistic
+    df = _labelled(spark, n=500)
+    inputs = ["x1", "x2"]
+    scaler = prep.fit_standardizer(df, inputs)
+    model = training.fit_logistic(prep.standardize(df, scaler), inputs, 1.0)
+    coefs = model.coefficients.toArray().tolist()
+    row = registry.registry_row("M", 1, "Staging", "1", model.intercept,
+                                [{"feature": f, "mean": s["mean"], "scale": s["scale"], "coef": c}
+                                 for f, s, c in zip(inputs, scaler, coefs)], {"C": 1.0}, "none")
+    by_row = {(r["symbol"], r["date"]): r["p"] for r in
+              df.select("symbol", "date", registry.logistic_probability(row).alias("p")).collect()}
+    path = f"{workspace(spark, 'test-model')}/m"
+    _save_logistic(scaler, model, inputs, path)
+    loaded = PipelineModel.load(path)
+    out = loaded.transform(df.select("symbol", "date", *inputs))
+    from pyspark.ml.functions import vector_to_array
+    reloaded = {(r["symbol"], r["date"]): r["p"] for r in
+                out.select("symbol", "date", vector_to_array("probability")[1].alias("p")).collect()}
+    assert by_row.keys() == reloaded.keys()
+    assert all(by_row[k] == pytest.approx(reloaded[k], abs=1e-12) for k in by_row)
