@@ -150,7 +150,8 @@ def train_tree(spark: SparkSession, labels: DataFrame, features: DataFrame, mark
     scored = training.predict(model, test, inputs)
     ev = _evaluate(scored)
     artifact = f"{artifact_root or workspace(spark, 'models')}/{STOCK_TREE_MODEL}"
-    model.write().overwrite().save(artifact)
+    assembler = VectorAssembler(inputCols=inputs, outputCol=training.FEATURES)
+    PipelineModel(stages=[assembler, model]).write().overwrite().save(artifact)
     return {"model_name": STOCK_TREE_MODEL, "n_clean": n_clean, "n_train": train.count(),
             "n_test": test.count(), "best_params": training.best_params_json(best), "grid": grid,
             "significance": significance, "vif": vif, "model": model, "test_rows": test,
