@@ -3,11 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketfold.llm.decontamination import find_contaminated
+from marketfold.llm.host_rules import apply_host_rules
 from marketfold.llm.ngram_join import JaccardJoin, near_duplicates
 from marketfold.llm.tables import read_table
+from marketfold.llm.toxicity import score_toxicity
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, by component."""
     return near_duplicates(read_table(spark, folder, "documents"), JaccardJoin(words=3, percent=90))
+
+
+def document_host_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether rules and its source's record keep it."""
+    return apply_host_rules(read_table(spark, folder, "documents"), host="source")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the rest are held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    scores = score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item's question and answer."""
+    return find_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

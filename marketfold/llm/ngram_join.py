@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from marketfold.llm import text_arrays as ta
 from marketfold.llm.components import connected_components
-from marketfold.llm.tables import Scratch
+from marketfold.llm.tables import Scratch, small_side
 
 CLASS_RATIO = 1.5
 DENSE_FROM = 24
@@ -283,7 +283,7 @@ def near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     members = members.join(sizes, "family").select(
         F.col("rep").alias("doc_id"), "family", F.pmod(F.xxhash64("rep"), "blocks").cast("int").alias("block"), "blocks")
     members = scratch.write(members, "members")
-    work = _with_grams(docs.select(F.col("doc_id").cast("bigint"), "text").join(members, "doc_id")
+    work = _with_grams(docs.select(F.col("doc_id").cast("bigint"), "text").join(small_side(members, 32), "doc_id")
                        .select("text", "doc_id", "family", "block", "blocks"), join)
     links = work.groupBy("family", "low", "high").applyInArrow(_count_links(join), "u bigint, v bigint")
     found = connected_components(links, scratch)

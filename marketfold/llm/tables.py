@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketfold.session import workspace
 
@@ -12,6 +13,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def small_side(table: DataFrame, row_bytes: int, limit: int = 64 << 20) -> DataFrame:
+    """``table``, to be broadcast in a join if its rows take at most ``limit`` bytes.
+
+    Larger tables are joined as Spark sees fit, with the same result.
+    """
+    return F.broadcast(table) if table.count() * row_bytes <= limit else table
+
+
 class Scratch:
     """Intermediate tables of one run, written under the shared checkpoint folder.
 

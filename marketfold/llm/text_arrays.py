@@ -28,9 +28,11 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _codes = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, dtype=np.uint64)
-_words_exact = np.where(SPACE, np.uint64(0), _codes)
-_words_folded = _words_exact.copy()
-_words_folded[ord("A"):ord("Z") + 1] = _words_exact[ord("a"):ord("z") + 1]
+# Between runs of letters and digits: the other ASCII characters.
+NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+_folded = _codes.copy()
+_folded[ord("A"):ord("Z") + 1] = _codes[ord("a"):ord("z") + 1]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -75,9 +77,12 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Byte positions at which words begin; a word never spans two texts."""
-    inside = ~SPACE[data]
+def word_starts(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> np.ndarray:
+    """Byte positions at which words begin; a word never spans two texts.
+
+    ``gaps`` marks the bytes that lie between words.
+    """
+    inside = ~gaps[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
@@ -90,17 +95,55 @@ def _hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(values * powers[:len(values)], starts) * inverses[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True,
+                gaps: np.ndarray = SPACE, alike: dict[str, str] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and for each text the index of its first word.
 
     The second array has one entry more than there are texts.  ``fold_case``
-    treats A-Z as a-z.
+    treats A-Z as a-z; ``alike`` reads further ASCII characters as others.
     """
-    starts = word_starts(data, offsets)
+    starts = word_starts(data, offsets, gaps)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
-    return _hashes((_words_folded if fold_case else _words_exact)[data], starts), bounds
+    return _hashes(_byte_codes(fold_case, gaps, alike)[data], starts), bounds
+
+
+def _byte_codes(fold_case, gaps, alike=None) -> np.ndarray:
+    codes = (_folded if fold_case else _codes).copy()
+    for seen, meant in (alike or {}).items():
+        codes[ord(seen)] = codes[ord(meant)]
+    codes[gaps] = 0
+    return codes
+
+
+def stem_hashes(data: np.ndarray, offsets: np.ndarray, lengths: range) -> tuple[dict[int, np.ndarray], np.ndarray]:
+    """For each length, the hash of every word's first bytes; 0 where the word is shorter.
+
+    Words are runs of letters and digits, A-Z read as a-z.  Also returns the
+    index of each text's first word.
+    """
+    starts = word_starts(data, offsets, NOT_ALNUM)
+    bounds = np.searchsorted(starts, offsets)
+    if not len(starts):
+        return {k: np.zeros(0, np.uint64) for k in lengths}, bounds
+    powers, inverses = _power_tables(len(data))
+    values = _byte_codes(True, NOT_ALNUM)[data] * powers[:len(data)]
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values)))
+    full = np.concatenate((np.zeros(1, np.int64), np.cumsum(values != 0)))
+    stems = {}
+    for k in lengths:
+        ends = np.minimum(starts + k, len(data))
+        limit = np.repeat(offsets[1:], np.diff(bounds))
+        held = (full[ends] - full[starts] == k) & (ends <= limit)
+        stems[k] = np.where(held, mix((sums[ends] - sums[starts]) * inverses[starts] + np.uint64(k)), np.uint64(0))
+    return stems, bounds
+
+
+def per_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of ``marks`` between each two neighbouring bounds."""
+    sums = np.concatenate((np.zeros(1, np.int64 if marks.dtype == bool else marks.dtype), np.cumsum(marks)))
+    return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
 def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
