@@ -151,7 +151,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame, how: Decontamination =
     """
     spark = docs.sparkSession
     run_items = INDEX_ITEMS * PASS_INDEXES
-    texts = items.where(F.length(F.trim("text")) > 0).select("item_id", "text")
+    texts = items.where(F.length(F.trim("text")) > 0).select("item_id", F.lower("text").alias("text"))
     runs = max(1, -(-texts.count() // run_items))
     found = None
     for k in range(runs):
@@ -186,5 +186,5 @@ def _query(docs: DataFrame, indexes, how: Decontamination) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(kinds), kinds.values())], list(kinds))
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint"), F.lower("text")).mapInArrow(
         run, "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double")

@@ -32,7 +32,7 @@ def test_blocks_skip_nothing_above_the_threshold():
 
 
 def test_planted_items(spark):
-    items = texts(3, 40, (12, 60)) + ["What is the capital of the moon? It has none at all.", "long " + texts(4, 1, (400, 400))[0], "", None]
+    items = texts(3, 40, (12, 60)) + ["What is the capital of the moon? It has none at all.", "édité " + texts(4, 1, (400, 400))[0], "", None]
     clean = texts(5, 60, (0, 2000))
     rows = [(i, t, "x") for i, t in enumerate(clean)] + [(None, clean[0], None), (900, None, None)]
     planted = {(100 + i, i) for i in range(42)}
