@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.llm.decontamination import find_contaminated
 from marketfold.llm.host_rules import apply_host_rules
+from marketfold.llm.license_scan import scan_licenses
+from marketfold.llm.line_windows import remove_repeated_passages
+from marketfold.llm.mixing import mix_sources
 from marketfold.llm.ngram_join import JaccardJoin, near_duplicates
+from marketfold.llm.sharding import place_documents
 from marketfold.llm.tables import read_table
 from marketfold.llm.toxicity import score_toxicity
+from marketfold.llm.wavelet import TokenShards, read_documents, write_shards
+from marketfold.llm.weak_quality import score_quality
+from marketfold.session import workspace
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +41,37 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item's question and answer."""
     return find_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_shards(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode all documents into token shards and list what the shards hold."""
+    path = workspace(spark, "token-shards")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_shards(read_table(spark, folder, "documents"), path, TokenShards(tokenizer))
+    return read_documents(spark, path)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the agreement of heuristics."""
+    return score_quality(read_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 64) -> DataFrame:
+    """The shard of every document."""
+    return place_documents(read_table(spark, folder, "documents").select("doc_id"), [f"shard-{k:03d}" for k in range(shards)])
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of three lines or more that an earlier one holds."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in the documents."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document a mixture of the sources takes."""
+    return mix_sources(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies", "source")

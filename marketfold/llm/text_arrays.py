@@ -103,10 +103,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True,
     treats A-Z as a-z; ``alike`` reads further ASCII characters as others.
     """
     starts = word_starts(data, offsets, gaps)
-    bounds = np.searchsorted(starts, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint64), bounds
-    return _hashes(_byte_codes(fold_case, gaps, alike)[data], starts), bounds
+    return hashes_from(data, starts, fold_case, gaps, alike), np.searchsorted(starts, offsets)
+
+
+def hashes_from(data: np.ndarray, starts: np.ndarray, fold_case: bool = True, gaps: np.ndarray = SPACE,
+                alike: dict[str, str] | None = None) -> np.ndarray:
+    """Hash of the bytes from each start to the next, without those in ``gaps``."""
+    return _hashes(_byte_codes(fold_case, gaps, alike)[data], starts) if len(starts) else np.zeros(0, np.uint64)
 
 
 def _byte_codes(fold_case, gaps, alike=None) -> np.ndarray:

@@ -118,15 +118,37 @@ class TokenShards:
     tokenizer: str
     end_id: int = 2
     shard_tokens: int = 1 << 20
-    known_words: int = 400_000
+    known_words: int = 3_000_000
 
 
-class _Encoder(dict):
-    """Ids of each word, as little-endian 32-bit integers.
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin, and where a sign follows a letter or digit inside one.
 
-    The tokenizer must treat white space as a boundary that leaves no token of
-    its own; a text's ids are then those of its words in turn.
+    Tokenizers that keep letters and signs apart treat both alike as boundaries.
+    The apostrophe is left out, since endings such as 's belong together.
     """
+    starts = np.zeros(len(data), bool)
+    starts[ta.word_starts(data, offsets)] = True
+    letter = ~ta.NOT_ALNUM[data] & (data < 0x80)
+    # two-byte letters from U+00C0 to U+00FF; among them are two signs
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    starts[1:] |= _SIGNS[data[1:]] & letter[:-1]
+    return np.flatnonzero(starts)
+
+
+_SIGNS = ta.NOT_ALNUM & ~ta.SPACE & (np.arange(256) > 0x20) & (np.arange(256) != ord("'"))
+
+
+class WordIds:
+    """Token ids by word: each distinct piece of a word goes to the tokenizer once in a worker's life.
+
+    The tokenizer must ignore case, keep letters and signs apart, and leave no
+    token for white space; a text's ids are then those of its pieces in turn.
+    Pieces are looked up by 64-bit hash in sorted arrays.  Beyond ``limit`` pieces,
+    all are forgotten and learned again.
+    """
+
+    _made: dict[str, WordIds] = {}
 
     def __init__(self, path: str, limit: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -134,17 +156,62 @@ class _Encoder(dict):
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.bits = max(self.tokenizer.get_vocab_size() - 1, 1).bit_length()
+        self.mark = self._ids("\x01")
+        self.forget()
 
-    def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()  # of bytes: at ASCII white space alone
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if len(self) + len(new) > self.limit:
-                self.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+    @classmethod
+    def get(cls, path: str, limit: int) -> WordIds:
+        if path not in cls._made:
+            cls._made[path] = cls(path, limit)
+        return cls._made[path]
+
+    def forget(self) -> None:
+        self.hashes, self.starts, self.ids = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.place = np.zeros(0, np.int64)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _tokenize(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word, from one call for all if a mark between them can be told apart."""
+        text = " \x01 ".join(words)
+        if words and len(self.mark) == 1 and text.count("\x01") == len(words) - 1:
+            ids = self._ids(text)
+            cuts = np.flatnonzero(ids == self.mark[0])
+            if len(cuts) == len(words) - 1:
+                return [ids[a + 1:b] for a, b in zip([-1, *cuts.tolist()], [*cuts.tolist(), len(ids)])]
+        return [self._ids(w) for w in words]
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        found = self._tokenize([w.decode() for w in words])
+        sizes = [len(x) for x in found]
+        at = np.searchsorted(self.hashes, hashes)
+        self.place = np.insert(self.place, at, len(self.starts) - 1 + np.arange(len(hashes)))
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
+        self.ids = np.concatenate((self.ids, *found))
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block one after another, and where each text begins and ends in them."""
+        text = data.tobytes()
+        fold = b"<|" not in text  # names of special tokens stay whole and are told apart by case
+        starts = (piece_starts if fold else ta.word_starts)(data, offsets)
+        words, bounds = ta.hashes_from(data, starts, fold_case=fold), np.searchsorted(starts, offsets)
+        if not len(words):
+            return np.zeros(0, np.uint32), bounds
+        if len(self.hashes) > self.limit:
+            self.forget()
+        distinct, first, inverse = np.unique(words, return_index=True, return_inverse=True)
+        new = np.ones(len(distinct), bool)
+        if len(self.hashes):
+            new = self.hashes[np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)] != distinct
+        if new.any():
+            ends = starts + np.add.reduceat(~ta.SPACE[data], starts, dtype=np.int64)
+            self._learn(distinct[new], [text[a:b].lower() if fold else text[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        place = self.place[np.searchsorted(self.hashes, distinct)]
+        begin, size = self.starts[place][inverse], np.diff(self.starts)[place][inverse]
+        sums = np.concatenate((np.zeros(1, np.int64), np.cumsum(size)))
+        return self.ids[np.repeat(begin - sums[:-1], size) + np.arange(sums[-1])], sums[bounds]
 
 
 def encode_documents(docs: DataFrame, how: TokenShards) -> DataFrame:
@@ -154,7 +221,7 @@ def encode_documents(docs: DataFrame, how: TokenShards) -> DataFrame:
     longer than a shard is a shard of its own.
     """
     def run(batches):
-        encoder, part, seq = _Encoder(how.tokenizer, how.known_words), TaskContext.get().partitionId(), 0
+        encoder, part, seq = WordIds.get(how.tokenizer, how.known_words), TaskContext.get().partitionId(), 0
         ids, texts, held = [], [], 0
         end = np.array([how.end_id], np.uint32)
 
@@ -167,8 +234,9 @@ def encode_documents(docs: DataFrame, how: TokenShards) -> DataFrame:
         for batch in batches:
             names, row = batch.column(0).to_pylist(), 0
             for _, _, data, offsets in ta.text_blocks(batch.column(1)):
-                for a, b in zip(offsets[:-1], offsets[1:]):
-                    tokens = np.concatenate((encoder.encode(data[a:b].tobytes()), end))
+                found, cuts = encoder.encode(data, offsets)
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    tokens = np.concatenate((found[a:b], end))
                     if texts and held + len(tokens) > how.shard_tokens:
                         yield shard()
                         ids, texts, held, seq = [], [], 0, seq + 1

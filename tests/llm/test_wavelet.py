@@ -24,8 +24,9 @@ def test_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", " \n", "Don't STOP\tnow\x0bÉté é x\x85y\x1cz", "<|endoftext|> a<|startoftext|>b", "İstanbul ΑΣ ΑΣ. 東京1234 🙂",
-             "long " * 3000, "a " * 5, "word"]
-    rows = [(i * 3 % 11, t, "x") for i, t in enumerate(texts)] + [(None, "null id", None), (50, "twice", None), (50, "twice", None)]
+             "long " * 3000, "a " * 5, "word",
+             "it's.'s x×, é, ÷! (né)–… «q».'re 1,5.a =\u0338 x<\u0338 e\u0301, \x01 a\x01.b A.B,C'S"]
+    rows = [(i * 3 % 13, t, "x") for i, t in enumerate(texts)] + [(None, "null id", None), (50, "twice", None), (50, "twice", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string")
     write_shards(docs, str(tmp_path / "shards"), TokenShards(path, shard_tokens=2000, known_words=6))
     found = sorted(map(tuple, read_documents(spark, str(tmp_path / "shards")).collect()), key=lambda r: r[1])
