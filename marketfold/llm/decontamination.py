@@ -98,6 +98,16 @@ class ItemIndex:
         self.terms = np.concatenate(self.terms) if parts else np.zeros(0, np.int64)
         self.scores = np.concatenate(self.scores) if parts else np.zeros(0)
         self.starts = np.array(self.starts)
+        # per block, its words and what each adds to each item; the first row is for other words
+        self.blocks, self.row_of = [], np.zeros(len(self.vocabulary) + 1, np.int64)
+        for low in range(0, len(parts), BLOCK_ITEMS):
+            high = min(low + BLOCK_ITEMS, len(parts))
+            span = slice(self.starts[low], self.starts[high])
+            words = np.unique(self.terms[span])
+            shares = np.zeros((len(words) + 1, high - low))
+            item = np.repeat(np.arange(high - low), np.diff(self.starts[low:high + 1]))
+            shares[np.searchsorted(words, self.terms[span]) + 1, item] = self.scores[span]
+            self.blocks.append((words, shares))
         self.known = np.zeros(1 << 16, bool)
         self.known[self.vocabulary & np.uint64(0xFFFF)] = True
 
@@ -108,25 +118,39 @@ class ItemIndex:
         right = self.vocabulary[np.minimum(terms, len(self.vocabulary) - 1)] == words[at]
         return at[right], terms[right]
 
-    def retrieve(self, at: np.ndarray, terms: np.ndarray, n: int) -> dict[int, float]:
-        """Items that a passage of a text of ``n`` words scores at least the threshold for, with the best score."""
-        size, best = self.how.passage_words, {}
-        begins = np.arange(0, max(n - size // 2, 1), size // 2)
-        for some in np.array_split(begins, -(-len(begins) // 256)):
-            low, high = np.searchsorted(at, some), np.searchsorted(at, some + size)
-            inside = slice(low[0], high[-1])
-            sums = np.zeros((high[-1] - low[0] + 1, self.block_max.shape[1]), np.float32)
-            np.cumsum(self.block_max[terms[inside]], axis=0, out=sums[1:])
-            bound = sums[high - low[0]] - sums[low - low[0]]
-            for passage, block in zip(*np.nonzero(bound >= self.how.least_score - 1e-3)):
-                first, last = block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(self.part_item))
-                span = slice(self.starts[first], self.starts[last])
-                held = np.zeros(len(self.vocabulary), bool)
-                held[terms[low[passage]:high[passage]]] = True
-                score = np.add.reduceat(self.scores[span] * held[self.terms[span]], self.starts[first:last] - self.starts[first])
-                for k in np.flatnonzero(score >= self.how.least_score):
-                    item = int(self.part_item[first + k])
-                    best[item] = max(best.get(item, 0.0), float(score[k]))
+    def retrieve(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], float]:
+        """Best score of each text and item for which a passage reaches the threshold.
+
+        Text ``k`` has the words from ``bounds[k]`` on.  Passages begin every
+        half passage, and count each distinct word once.
+        """
+        half, terms_in_all, best = self.how.passage_words // 2, len(self.vocabulary) + 1, {}
+        at, terms = self.lookup(words)
+        if not len(at):
+            return best
+        passages = -(-np.maximum(np.diff(bounds) - half, 1) // half)
+        base = np.concatenate(([0], np.cumsum(passages)))
+        text = np.searchsorted(bounds, at, side="right") - 1
+        own = (at - bounds[text]) // half
+        keys = np.concatenate([((base[text] + p) * terms_in_all + terms)[(p >= 0) & (p < passages[text])] for p in (own, own - 1)])
+        keys.sort()
+        passage, term = np.divmod(keys[np.diff(keys, prepend=-1) > 0], terms_in_all)
+        first = np.flatnonzero(np.diff(passage, prepend=-1))
+        last = np.append(first[1:], len(passage))
+        bound = np.add.reduceat(self.block_max[term], first, axis=0)
+        size = last - first
+        for block, (known, shares) in enumerate(self.blocks):
+            rows = np.flatnonzero(bound[:, block] >= self.how.least_score - 1e-3)
+            if not len(rows):
+                continue
+            self.row_of[known] = np.arange(1, len(known) + 1)
+            inside = np.repeat(first[rows], size[rows]) + ta.count_up(size[rows])
+            score = np.add.reduceat(shares[self.row_of[term[inside]]], np.cumsum(size[rows]) - size[rows], axis=0)
+            self.row_of[known] = 0
+            for row, part in zip(*np.nonzero(score >= self.how.least_score)):
+                k = int(np.searchsorted(base, passage[first[rows[row]]], side="right")) - 1
+                found = k, int(self.part_item[block * BLOCK_ITEMS + part])
+                best[found] = max(best.get(found, 0.0), float(score[row, part]))
         return best
 
     def verify(self, item: int, words: np.ndarray) -> tuple[float, float | None]:
@@ -167,21 +191,15 @@ def _query(docs: DataFrame, indexes, how: Decontamination) -> DataFrame:
     def run(batches):
         for batch in batches:
             ids, rows = batch.column(0), []
-            for first, last, data, offsets in ta.text_blocks(batch.column(1)):
+            for first, _, data, offsets in ta.text_blocks(batch.column(1)):
                 words, bounds = ta.word_hashes(data, offsets, gaps=ta.NOT_ALNUM)
                 for index in indexes.value:
                     if not index.ids:
                         continue
-                    at, terms = index.lookup(words)
-                    cuts = np.searchsorted(at, bounds)
-                    for k in range(last - first):
-                        a, b = cuts[k], cuts[k + 1]
-                        if a == b:
-                            continue
-                        for item, score in index.retrieve(at[a:b] - bounds[k], terms[a:b], bounds[k + 1] - bounds[k]).items():
-                            question, answer = index.verify(item, words[bounds[k]:bounds[k + 1]])
-                            if question >= how.least_overlap and (answer is None or answer >= how.least_overlap):
-                                rows.append((ids[first + k].as_py(), index.ids[item], score, question, answer))
+                    for (k, item), score in index.retrieve(words, bounds).items():
+                        question, answer = index.verify(item, words[bounds[k]:bounds[k + 1]])
+                        if question >= how.least_overlap and (answer is None or answer >= how.least_overlap):
+                            rows.append((ids[first + k].as_py(), index.ids[item], score, question, answer))
             kinds = {"doc_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(kinds), kinds.values())], list(kinds))

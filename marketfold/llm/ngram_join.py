@@ -167,8 +167,8 @@ def count_overlaps(left: list[np.ndarray], right: list[np.ndarray] | None, fragm
         end = max(begin + 1, int(np.searchsorted(starts, starts[begin] + fragment_ngrams, side="right")) - 1)
         held, first = counts[begin:end], starts[begin:end]
         rare = first[(held > 1) & (held < DENSE_FROM)], held[(held > 1) & (held < DENSE_FROM)]
-        flat = np.repeat(rare[0], rare[1]) + _within(rare[1])
-        left_in = np.repeat(rare[1], rare[1]) - _within(rare[1])
+        flat = np.repeat(rare[0], rare[1]) + ta.count_up(rare[1])
+        left_in = np.repeat(rare[1], rare[1]) - ta.count_up(rare[1])
         for step in range(1, DENSE_FROM - 1):
             at = flat[left_in > step]
             if not len(at):
@@ -178,18 +178,13 @@ def count_overlaps(left: list[np.ndarray], right: list[np.ndarray] | None, fragm
         for some in np.array_split(common, max(1, -(-len(common) // 2048))):
             if len(some):
                 member = np.zeros((n, len(some)), np.float32)
-                at = np.repeat(first[some], held[some]) + _within(held[some])
+                at = np.repeat(first[some], held[some]) + ta.count_up(held[some])
                 member[owners[at], np.repeat(np.arange(len(some)), held[some])] = 1
                 overlap += np.triu(member @ member.T, 1).astype(np.int32)
         begin = end
     return overlap if right is None else overlap[:len(left), len(left):]
 
 
-def _within(counts: np.ndarray) -> np.ndarray:
-    """0, 1, ... for each count in turn."""
-    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
 def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[list[int], list[int]]:
     """Few links with the same connected components as all pairs in ``linked``."""
     root = {int(x): int(x) for x in (*left, *right)}

@@ -180,9 +180,9 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def binary_column(arrays: list[np.ndarray]) -> pa.Array:
-    """One binary value per array."""
-    return pa.array([a.tobytes() for a in arrays], pa.binary())
+def count_up(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each count in turn."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def list_column(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:

@@ -16,19 +16,19 @@ def texts(seed, n, length):
 def test_blocks_skip_nothing_above_the_threshold():
     items, how = list(enumerate(texts(1, 90, (3, 150)))), Decontamination(least_score=0.3)
     index = ItemIndex(items, how)
-    for text in texts(2, 20, (1, 900)) + [" ".join(t for _, t in items[:5])]:
-        words = _words(text)
-        at, terms = index.lookup(words)
-        found = index.retrieve(at, terms, len(words))
-        best = {}
+    queries = [_words(t) for t in ["", *texts(2, 20, (1, 900)), "", " ".join(t for _, t in items[:5])]]
+    found = index.retrieve(np.concatenate(queries), np.concatenate(([0], np.cumsum([len(q) for q in queries]))))
+    best = {}
+    for n, words in enumerate(queries):
         for begin in range(0, max(len(words) - 64, 1), 64):
             held = set(words[begin:begin + 128].tolist())
             for k, item in enumerate(index.part_item):
                 span = slice(index.starts[k], index.starts[k + 1])
                 score = sum(s for t, s in zip(index.terms[span], index.scores[span]) if int(index.vocabulary[t]) in held)
-                best[int(item)] = max(best.get(int(item), 0), score)
-        assert found.keys() == {i for i, s in best.items() if s >= 0.3}
-        assert np.allclose([found[i] for i in sorted(found)], [best[i] for i in sorted(found)])
+                best[n, int(item)] = max(best.get((n, int(item)), 0), score)
+    best = {k: s for k, s in best.items() if s >= 0.3}
+    assert found.keys() == best.keys() and len(best) > 5
+    assert np.allclose([found[k] for k in best], list(best.values()))
 
 
 def test_planted_items(spark):
