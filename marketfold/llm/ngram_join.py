@@ -13,9 +13,16 @@ from the rest, and the overlaps counted per fragment are summed per pair.
    not bring them together, as a shared single n-gram would.
 2. Families.  Documents connected by equal fragments form a family; families
    are found from one edge per document and fragment, never from all pairs.
-3. Overlaps.  A family is cut into blocks of bounded size, and each pair of
-   blocks is one unit of work.  It counts overlaps fragment by fragment and
-   returns no pairs, only enough links to connect what is linked.
+3. Sketches.  Documents that share a long passage can form a large family
+   without being alike.  A bit per bucket of n-grams, set if the bucket holds an
+   odd number, shows how much two sets differ at least; the pairs that it leaves
+   split a family into small ones.
+4. Overlaps.  N-grams are counted fragment by fragment, and each pair of members
+   has its overlaps summed.
+
+In steps 3 and 4 a family is cut into blocks of bounded size, and each pair of
+blocks is one unit of work.  It returns no pairs, only enough links to connect
+what is linked.
 
 Documents with equal sets are one member throughout.
 """
@@ -50,6 +57,17 @@ class JaccardJoin:
         """Whether ``overlap`` common n-grams suffice for sets of ``total`` n-grams together."""
         return 100 * overlap >= self.percent * (total - overlap)
 
+    def differences(self, total):
+        """The most n-grams in which linked sets of ``total`` n-grams together can differ."""
+        return total * (100 - self.percent) // (100 + self.percent)
+
+    def schemes(self, size: int) -> list[tuple[int, int]]:
+        """Size classes in which a set can have partners, and the largest set of each."""
+        bounds = self.classes(size)
+        own = int(np.searchsorted(bounds, size, side="right")) - 1
+        guest = 100 * size >= self.percent * bounds[own + 1]
+        return [(k, bounds[k + 1] - 1) for k in range(own, own + 1 + guest)]
+
     def classes(self, largest: int) -> list[int]:
         """Lower bounds of the size classes up to that of ``largest``, and one more class."""
         ratio = max(CLASS_RATIO, 100 / self.percent)
@@ -94,16 +112,34 @@ def fragment_marks(grams: np.ndarray, differences: int, scheme: int) -> np.ndarr
     return ta.mix(sums ^ ta.mix(used * np.uint64(1024) + np.uint64(scheme + 1)))
 
 
+def odd_sketch(grams: np.ndarray, largest: int) -> bytes:
+    """One bit per bucket, set if it holds an odd number of n-grams; for sets of up to ``largest``.
+
+    Two sets differ in at least as many n-grams as their sketches do in bits.
+    """
+    bits = max(64, 1 << (2 * largest - 1).bit_length())
+    return np.packbits(np.bincount((ta.mix(~grams) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
 def describe(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): size and identity of its n-gram set."""
+    """Per row of ``docs`` (doc_id, text): size, identity and sketches of its n-gram set.
+
+    The sketches are one for its own size class and one for the next class, if
+    the set can have partners there.
+    """
     def run(batches):
         for batch in batches:
-            found = [(len(s), *_identity(s)) for s in _sets(batch.column(1), join.words)]
-            sizes, a, b = (pa.array(x, pa.int64()) for x in (zip(*found) if found else ((), (), ())))
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, a, b], ["doc_id", "n_shingles", "set_a", "set_b"])
+            found = []
+            for grams in _sets(batch.column(1), join.words):
+                sketches = [odd_sketch(grams, largest) for _, largest in join.schemes(len(grams))] if len(grams) else []
+                found.append((len(grams), *_identity(grams), sketches))
+            columns = list(zip(*found)) if found else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(x, pa.int64()) for x in columns[:3]), pa.array(columns[3], pa.list_(pa.binary()))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "sketches"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint")
+        run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketches array<binary>")
 
 
 def _marks(docs: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -116,15 +152,9 @@ def _marks(docs: DataFrame, join: JaccardJoin) -> DataFrame:
                 if not len(grams) or (a := _identity(grams)[0]) in done:
                     continue
                 done.add(a)
-                bounds = join.classes(len(grams))
-                own = int(np.searchsorted(bounds, len(grams), side="right")) - 1
-                for guest in (0, 1):
-                    if guest and 100 * len(grams) < join.percent * bounds[own + 1]:
-                        continue
-                    total = 2 * (bounds[own + guest + 1] - 1)
-                    differences = total * (100 - join.percent) // (100 + join.percent)
-                    if differences:
-                        marks.append(fragment_marks(grams, differences, own + guest))
+                for guest, (scheme, largest) in enumerate(join.schemes(len(grams))):
+                    if differences := join.differences(2 * largest):
+                        marks.append(fragment_marks(grams, differences, scheme))
                         nodes.append(np.full(len(marks[-1]), node_of(a, guest), np.int64))
                         counted += len(marks[-1])
                 if counted > 1 << 18:
@@ -205,6 +235,32 @@ def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> t
     return u, v
 
 
+def _possible_links(join: JaccardJoin):
+    """Links that the sketches of a pair of blocks do not rule out."""
+    def run(table: pa.Table) -> pa.Table:
+        side, ids, sizes = (table[c].to_numpy() for c in ("side", "doc_id", "n_shingles"))
+        sketches = np.stack([np.frombuffer(x.as_py(), np.uint64) for x in table["sketch"]])
+        a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        within = table["low"][0] == table["high"][0]
+        if within:
+            b = a
+        possible = np.zeros((len(a), len(b)), bool)
+        for row, i in enumerate(a):
+            differ = np.bitwise_count(sketches[b] ^ sketches[i]).sum(1, dtype=np.int64)
+            possible[row] = differ <= join.differences(sizes[b] + sizes[i])
+        u, v = spanning_links(np.triu(possible, 1) if within else possible, ids[a], ids[b])
+        return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+    return run
+
+
+def _in_blocks(members: DataFrame, join: JaccardJoin, ngrams: int) -> DataFrame:
+    """Add ``block`` and ``blocks`` to the members (doc_id, n_shingles, family) of families of two or more."""
+    blocks = F.greatest(F.ceil(F.count("*") / join.block_members), F.ceil(F.sum("n_shingles") / ngrams))
+    sizes = members.groupBy("family").agg(blocks.cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+
+
 def _count_links(join: JaccardJoin):
     def run(table: pa.Table) -> pa.Table:
         side = table["side"].to_numpy()
@@ -269,14 +325,19 @@ def near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     alike = by_mark.select(F.col("node").alias("u"), first.alias("v")).where("u <> v").distinct()
     families = scratch.write(connected_components(alike, scratch), "families")
 
-    nodes = groups.select("rep", "n_shingles", F.explode(F.array(
-        F.col("set_a").bitwiseAND(F.lit(-2)), F.col("set_a").bitwiseAND(F.lit(-2)).bitwiseOR(F.lit(1)))).alias("vertex"))
-    members = nodes.join(families, "vertex").select("rep", "n_shingles", F.col("component").alias("family"))
-    sizes = members.groupBy("family").agg(
-        F.greatest(F.ceil(F.count("*") / join.block_members), F.ceil(F.sum("n_shingles") / join.block_ngrams)).cast("int").alias("blocks"),
-        F.count("*").alias("n")).where("n > 1").drop("n")
-    members = members.join(sizes, "family").select(
-        F.col("rep").alias("doc_id"), "family", F.pmod(F.xxhash64("rep"), "blocks").cast("int").alias("block"), "blocks")
+    own = F.col("set_a").bitwiseAND(F.lit(-2))
+    nodes = groups.select(F.col("rep").alias("doc_id"), "n_shingles", F.posexplode(F.array(own, own.bitwiseOR(F.lit(1)))).alias("guest", "vertex"))
+    members = nodes.join(families, "vertex").select("doc_id", "n_shingles", "guest", F.col("component").alias("family"))
+    sketched = (_in_blocks(members, join, 32 * join.block_ngrams).join(sets.select("doc_id", "sketches"), "doc_id")
+                .withColumn("sketch", F.get("sketches", "guest")).where("sketch is not null")
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                        (F.col("block") > F.col("other")).cast("int").alias("side"), "doc_id", "n_shingles", "sketch"))
+    possible = sketched.groupBy("family", "low", "high").applyInArrow(_possible_links(join), "u bigint, v bigint")
+    alike = connected_components(possible, scratch)
+    members = (groups.select(F.col("rep").alias("vertex"), "n_shingles").join(alike, "vertex")
+               .select(F.col("vertex").alias("doc_id"), "n_shingles", F.col("component").alias("family")))
+    members = _in_blocks(members, join, join.block_ngrams).select("doc_id", "family", "block", "blocks")
     members = scratch.write(members, "members")
     work = _with_grams(docs.select(F.col("doc_id").cast("bigint"), "text").join(small_side(members, 32), "doc_id")
                        .select("text", "doc_id", "family", "block", "blocks"), join)
