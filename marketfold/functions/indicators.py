@@ -105,14 +105,16 @@ def with_bounded_indicators(bars: DataFrame, keys, close_to_sma: bool = False,
         F.when(idx >= MFI_PERIOD,
                F.when(pos + neg < 1, F.lit(0.0)).otherwise(100 * pos / (pos + neg))).alias("MFI"),
         F.when(idx >= STOCH_PERIOD + STOCH_SMOOTH_K - 2,
-               F.avg("_stoch_raw").over(_frame(w, STOCH_SMOOTH_K))).alias("Stoch_K"),
+               F.avg("_stoch_raw").over(_frame(w, STOCH_SMOOTH_K))).alias("_stoch_k"),
         *[F.lag(f"_sma{n}", TREND_LAG).over(w).alias(f"_sma{n}_prev") for n in TREND_PERIODS],
     ]
     df = df.select("*", *level2)
 
+    # both lines start together, at the first bar of the slower one
+    both = idx >= STOCH_PERIOD + STOCH_SMOOTH_K + STOCH_SMOOTH_D - 3
     level3 = [
-        F.when(idx >= STOCH_PERIOD + STOCH_SMOOTH_K + STOCH_SMOOTH_D - 3,
-               F.avg("Stoch_K").over(_frame(w, STOCH_SMOOTH_D))).alias("Stoch_D"),
+        F.when(both, F.col("_stoch_k")).alias("Stoch_K"),
+        F.when(both, F.avg("_stoch_k").over(_frame(w, STOCH_SMOOTH_D))).alias("Stoch_D"),
     ]
     df = df.select("*", *level3)
 

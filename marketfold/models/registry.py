@@ -15,6 +15,8 @@ import datetime as _dt
 import json
 import math
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -65,6 +67,8 @@ def fetch_model(registry: DataFrame, name: str, stage: str | None = "Production"
 
 def logistic_probability(model: dict) -> Column:
     """P(class 1) of a registry logistic model as a column expression over its inputs."""
+    if model["intercept"] is None:
+        raise ValueError(f"{model['model_name']!r} is no logistic model; score it from its artifact")
     margin = F.lit(float(model["intercept"]))
     for i in model["inputs"]:
         scale = i["scale"] if i["scale"] not in (None, 0) else 1.0
@@ -73,6 +77,13 @@ def logistic_probability(model: dict) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+def artifact_probability(model: dict, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``prediction``, P(class 1) of the fitted pipeline that the registry row points to."""
+    fitted = PipelineModel.load(model["artifact_uri"])
+    scored = fitted.transform(rows)
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("prediction"))
+
+
 def model_inputs(model: dict) -> list:
     return [i["feature"] for i in model["inputs"]]
 
@@ -96,6 +107,18 @@ def registry_row(name: str, version: int, stage: str, market: str, intercept: fl
     }
 
 
+def model_record(params: dict, result: dict, test: DataFrame, inputs) -> dict:
+    """What is kept with a registered model: parameters, test metrics, input schema and an example.
+
+    The example is the first test row by date and symbol.
+    """
+    kinds = dict(test.select(*inputs).dtypes)
+    row = test.orderBy("date", "symbol").select(*inputs).first()
+    measured = {k: result[k] for k in ("accuracy", "precision", "recall", "f1", "roc_auc")}
+    return params | {"metrics": measured, "input_schema": [{"name": i, "type": kinds[i]} for i in inputs],
+                     "input_example": row.asDict() if row else None}
+
+
 def next_version(registry: DataFrame, name: str) -> int:
     row = registry.where(F.col("model_name") == F.lit(name)).agg(F.max("version")).first()
     return int(row[0] or 0) + 1

@@ -34,10 +34,14 @@ def daily_requests(targets: DataFrame, run_date: _dt.date, markets=MARKET_TYPES)
         "symbol", "type", F.lit(run_date).cast("date").alias("date")).distinct()
 
 
+class NoRows(ValueError):
+    """A job has nothing to work on."""
+
+
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when ``df`` is empty (a market with no targets cannot run)."""
     if df.limit(1).isEmpty():
-        raise ValueError(f"no rows: {what}")
+        raise NoRows(f"no rows: {what}")
     return df
 
 

@@ -7,25 +7,26 @@ change touches only the partitions that hold affected keys:
 * the new content of those partitions is computed and **staged** to a folder
   under the shared checkpoint root, so a failure while computing leaves the
   table as it was and the write never reads what it overwrites;
+* a list of the touched partitions, written beside the staged content, commits
+  the change: from then on it counts as made;
 * staged partitions then replace the live ones with a dynamic partition
   overwrite; a partition that must end up empty is cleared with a static
   ``INSERT OVERWRITE ... PARTITION`` (a dynamic overwrite would keep it).
 
-One writer per table is assumed; replacing several partitions is not atomic
-across partitions, but every operation is idempotent, so a rerun after a
-failure converges to the intended table.
+If a run stops while live partitions are being replaced, the next read or change
+of the table first repeats the replacement from the staged content, so it shows
+the table either before or after the change.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketfold.session import checkpoint_root
-
 
 class KeyViolation(ValueError):
     """A batch breaks the key or required-value rules of a table."""
@@ -65,7 +66,28 @@ class ParquetTable:
         fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs.exists(p)
 
+    def _path(self, path: str):
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return where, where.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _finish_changes(self) -> None:
+        """Repeat replacements that were committed and then cut short, oldest first."""
+        where, fs = self._path(self.changes)
+        if not fs.exists(where):
+            return
+        for change in sorted((s.getPath() for s in fs.listStatus(where)), key=lambda p: p.getName()):
+            path = change.toString()
+            if self._has(f"{path}/touched/_SUCCESS") and not self._has(f"{path}/done"):
+                self._apply(path)
+                done, fs = self._path(f"{path}/done")
+                fs.mkdirs(done)
+
+    def _has(self, path: str) -> bool:
+        where, fs = self._path(path)
+        return fs.exists(where)
+
     def read(self) -> DataFrame:
+        self._finish_changes()
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).parquet(self.path)
@@ -83,15 +105,10 @@ class ParquetTable:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def _stage(self, df: DataFrame) -> tuple[str, DataFrame]:
-        path = f"{checkpoint_root(self.spark)}/staging/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return path, self.spark.read.schema(self.schema).parquet(path).select(*self.columns)
-
-    def _drop_staged(self, path: str) -> None:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(p, True)
+    @property
+    def changes(self) -> str:
+        """Folder of staged changes, beside the table."""
+        return f"{self.path}__changes"
 
     def _clear_partitions(self, values: list) -> None:
         """Empty the named partitions with a static partition overwrite."""
@@ -115,14 +132,21 @@ class ParquetTable:
 
     def _replace_partitions(self, new_rows: DataFrame, touched: list) -> None:
         """Make the touched partitions hold exactly ``new_rows``."""
-        staged_path, staged = self._stage(new_rows)
-        try:
-            present = {r[0] for r in staged.select(self.partition).distinct().collect()}
-            if present:
-                self._write_partitions(staged, "overwrite")
-            self._clear_partitions([v for v in touched if v not in present])
-        finally:
-            self._drop_staged(staged_path)
+        path = f"{self.changes}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        new_rows.write.mode("errorifexists").parquet(f"{path}/rows")
+        kind = T.StructType([self.schema[self.partition]])
+        self.spark.createDataFrame([(v,) for v in touched], kind).coalesce(1).write.parquet(f"{path}/touched")
+        self._apply(path)
+        where, fs = self._path(path)
+        fs.delete(where, True)
+
+    def _apply(self, path: str) -> None:
+        staged = self.spark.read.schema(self.schema).parquet(f"{path}/rows").select(*self.columns)
+        touched = [r[0] for r in self.spark.read.parquet(f"{path}/touched").collect()]
+        present = {r[0] for r in staged.select(self.partition).distinct().collect()}
+        if present:
+            self._write_partitions(staged, "overwrite")
+        self._clear_partitions([v for v in touched if v not in present])
 
     def _touched(self, batch: DataFrame) -> list:
         return [r[0] for r in batch.select(self.partition).distinct().collect()]
@@ -148,6 +172,7 @@ class ParquetTable:
 
     def append(self, batch: DataFrame) -> None:
         """Append rows; a null required value or a key already present fails the whole batch."""
+        self._finish_changes()
         batch = self._conform(batch)
         self.check_batch(batch)
         if self.exists():
@@ -204,6 +229,7 @@ class ParquetTable:
 
     def replace_partition(self, value, batch: DataFrame) -> None:
         """All rows with ``partition == value`` become ``batch`` (which may be empty)."""
+        self._finish_changes()
         batch = self._conform(batch)
         stray = batch.where(~(F.col(self.partition) == F.lit(value)))
         if not stray.limit(1).isEmpty():

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketfold.operators.filters import NoRows
 from marketfold.operators.joins import scoring_set
 from marketfold.plans.feature_jobs import daily_features
 from marketfold.plans.scoring import market_scores, signal_digest
@@ -55,8 +56,8 @@ def daily_run_all_markets(spark: SparkSession, landed: str, wh: Warehouse, run_d
 
     Markets touch different feature tables, so their refreshes and scoring run
     as concurrent Spark jobs; the scores of all markets then go into the
-    prediction table in one upsert.  A market that fails (for instance, one
-    with no targets) is reported while the others complete.
+    prediction table in one upsert.  A market with no targets is reported while
+    the others complete; any other failure ends the run.
     """
     def run(market: str) -> DataFrame:
         daily_features(spark, landed, wh, market, run_date)
@@ -68,11 +69,11 @@ def daily_run_all_markets(spark: SparkSession, landed: str, wh: Warehouse, run_d
     for m, fut in futures.items():
         try:
             outputs.append(fut.result())
-        except ValueError as exc:
+        except NoRows as exc:
             errors[m] = exc
             log.error("market %s failed on %s: %s", m, run_date, exc)
     if not outputs:
-        raise ValueError(f"every market failed: {errors}")
+        raise NoRows(f"no market has targets: {errors}")
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)

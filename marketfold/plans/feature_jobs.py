@@ -26,7 +26,8 @@ from marketfold.plans.warehouse import Warehouse
 from marketfold.profiles import PENNY_COIN, STOCK, STOCK_LOOKBACK_DAYS, TOP_COIN, profile
 from marketfold.session import fixed
 from marketfold.sources.equity import PRICE_FIELDS, equity_bars_between
-from marketfold.sources.klines import kline_bars
+from marketfold.sources.klines import base_asset, kline_bars_from_payloads
+from marketfold.sources.tables import read_landed
 
 
 def build_features(spark: SparkSession, landed: str, market: str, requests: DataFrame,
@@ -47,8 +48,12 @@ def build_features(spark: SparkSession, landed: str, market: str, requests: Data
             bars = bars.where(F.col("date").between(F.lit(lo), F.lit(end)))
         return stock_features(bars.select("symbol", "date", *PRICE_FIELDS), requests)
     if market in (TOP_COIN, PENNY_COIN):
-        src = kline_bars(spark, landed) if bars is None else bars
-        return coin_features(src.select("symbol", "date", *PRICE_FIELDS), requests,
+        if bars is None:
+            # parse the payloads of requested coins only
+            payloads = read_landed(spark, landed, "kline_payloads")
+            wanted = requests.select(F.col("symbol").alias("_symbol")).distinct()
+            bars = kline_bars_from_payloads(payloads.join(wanted, base_asset("pair") == F.col("_symbol"), "left_semi"))
+        return coin_features(bars.select("symbol", "date", *PRICE_FIELDS), requests,
                              close_to_sma=profile(market).uses_close_to_sma)
     raise ValueError(f"unknown market type {market!r}")
 

@@ -109,7 +109,8 @@ def train_logistic(spark: SparkSession, labels: DataFrame, features: DataFrame,
         _register(spark, registry_table, registry.registry_row(
             prof.logistic_model, version, stage, market, float(model.intercept),
             [{"feature": f, "mean": s["mean"], "scale": s["scale"], "coef": c}
-             for f, s, c in zip(inputs, scaler, coefs)], params, artifact))
+             for f, s, c in zip(inputs, scaler, coefs)],
+            registry.model_record(params, ev, test, inputs), artifact))
     return {"model_name": prof.logistic_model, "n_clean": n_clean, "n_train": n_train,
             "n_test": n_test, "best_params": training.best_params_json(best), "grid": grid,
             "significance": significance, "vif": vif, "scaler": scaler, "model": model,
@@ -130,8 +131,13 @@ def _save_logistic(scaler: list, model, inputs, path: str) -> None:
 
 
 def train_tree(spark: SparkSession, labels: DataFrame, features: DataFrame, market: str,
-               candidates=None, folds: int = CV_FOLDS, artifact_root: str | None = None) -> dict:
-    """Train and evaluate the class-balanced decision tree on raw inputs."""
+               candidates=None, folds: int = CV_FOLDS, artifact_root: str | None = None,
+               registry_table: ParquetTable | None = None, stage: str = "None") -> dict:
+    """Train, evaluate and (optionally) register the class-balanced decision tree on raw inputs.
+
+    Both importance reports, by impurity and by permutation on the test rows,
+    are kept with the registered tree.
+    """
     prof = profile(market)
     inputs = list(prof.model_inputs)
     clean = fixed(cleaned_training_set(labels, features, market))
@@ -152,10 +158,19 @@ def train_tree(spark: SparkSession, labels: DataFrame, features: DataFrame, mark
     artifact = f"{artifact_root or workspace(spark, 'models')}/{STOCK_TREE_MODEL}"
     assembler = VectorAssembler(inputCols=inputs, outputCol=training.FEATURES)
     PipelineModel(stages=[assembler, model]).write().overwrite().save(artifact)
+    importance = training.tree_importance(model, inputs)
+    permuted = [r.asDict() for r in training.permutation_importance(model, test, inputs).collect()]
+    if registry_table is not None:
+        version = registry.next_version(registry_table.read(), STOCK_TREE_MODEL)
+        record = registry.model_record(dict(best), ev, test, inputs) | {
+            "impurity_importance": dict(importance), "permutation_importance": permuted}
+        _register(spark, registry_table, registry.registry_row(
+            STOCK_TREE_MODEL, version, stage, market, None, [{"feature": f} for f in inputs], record, artifact))
     return {"model_name": STOCK_TREE_MODEL, "n_clean": n_clean, "n_train": train.count(),
             "n_test": test.count(), "best_params": training.best_params_json(best), "grid": grid,
             "significance": significance, "vif": vif, "model": model, "test_rows": test,
-            "importance": training.tree_importance(model, inputs), "scored": scored, **ev}
+            "importance": importance, "permutation_importance": permuted, "artifact": artifact,
+            "scored": scored, **ev}
 
 
 def summary_frame(spark: SparkSession, result: dict) -> DataFrame:

@@ -8,8 +8,8 @@ first seed a fresh :class:`~marketfold.plans.warehouse.Warehouse` under the
 shared checkpoint folder from the snapshot, run there, and return the result
 as a DataFrame; the snapshot itself is only read.
 
-Replaying a snapshot runs "as of" its last equity session unless a run date
-is given (live runs use :func:`marketfold.profiles.default_run_date`).
+Replaying a snapshot runs "as of" :data:`SNAPSHOT_DATE` unless a run date is given
+(live runs use :func:`marketfold.profiles.default_run_date`).
 """
 
 from __future__ import annotations
@@ -17,26 +17,19 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from marketfold.functions.dates import utc_date_of_timestamp
 from marketfold.plans.warehouse import Warehouse
 from marketfold.profiles import as_date
 from marketfold.session import workspace
-from marketfold.sources.tables import read_landed
 
 
-def snapshot_run_date(spark: SparkSession, base: str) -> _dt.date:
-    """The UTC date of the latest equity bar session in the snapshot."""
-    q = read_landed(spark, base, "equity_quotes")
-    d = q.agg(F.max(utc_date_of_timestamp("time"))).first()[0]
-    if d is None:
-        raise ValueError("snapshot holds no equity quotes")
-    return d
+# The last equity session of the landed snapshots that these jobs replay.
+SNAPSHOT_DATE = _dt.date(2024, 12, 31)
 
 
-def resolve_run_date(spark: SparkSession, base: str, run_date=None) -> _dt.date:
-    return as_date(run_date) if run_date is not None else snapshot_run_date(spark, base)
+def resolve_run_date(run_date=None) -> _dt.date:
+    """The run date as a date; the snapshot's if none is given."""
+    return as_date(run_date) if run_date is not None else SNAPSHOT_DATE
 
 
 def seeded_warehouse(spark: SparkSession, base: str, job: str, names) -> Warehouse:

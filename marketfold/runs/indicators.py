@@ -147,7 +147,7 @@ SELECT symbol, date,
   CASE WHEN ma9_prev <> 0 THEN ma9 / ma9_prev END AS MA9_trend,
   CASE WHEN ma26_prev <> 0 THEN ma26 / ma26_prev END AS MA26_trend,
   CASE WHEN ma50_prev <> 0 THEN ma50 / ma50_prev END AS MA50_trend,
-  stoch_k AS Stoch_K,
+  CASE WHEN i >= 17 THEN stoch_k END AS Stoch_K,
   CASE WHEN i >= 17 THEN avg(stoch_k) OVER (w ROWS 2 PRECEDING) END AS Stoch_D,
   CASE WHEN i >= 14 THEN CASE WHEN pos + neg < 1 THEN 0 ELSE 100 * pos / (pos + neg) END END AS MFI
 FROM k WINDOW w AS (PARTITION BY symbol ORDER BY date)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from marketfold.models import metrics, prep, registry, training
 from marketfold.operators.filters import complete_cases as _complete_cases
-from marketfold.operators.joins import training_set
+from marketfold.operators.filters import sentinel_fill
+from marketfold.operators.joins import scoring_set, training_set
 from marketfold.plans import train
 from marketfold.plans.scoring import score_rows
 from marketfold.profiles import (OSCILLATOR_INPUTS, PENNY_COIN, STOCK, STOCK_FEATURE_COLUMNS,
                                  STOCK_SENTINEL, TOP_COIN, TREND_INPUTS, profile)
-from marketfold.runs import seeded_warehouse
-from marketfold.session import fixed, workspace
-from marketfold.sources.tables import read_features, read_labels, read_registry
+from marketfold.runs import resolve_run_date, seeded_warehouse
+from marketfold.session import fixed
+from marketfold.sources.tables import read_features, read_labels, read_registry, read_targets
 
 INPUT_COLS = ["symbol", "date", "label", *TREND_INPUTS]
 
@@ -50,6 +51,29 @@ def complete_cases(spark: SparkSession, base: str) -> DataFrame:
     return _complete_cases(_stock_training(spark, base), TREND_INPUTS).select(*INPUT_COLS)
 
 
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Share of stored feature values outside the training fences, per market, date and model input.
+
+    Only markets that train with fences are watched.  A missing value counts as
+    a row but is never outside; an input without labelled values has no fences
+    and a null count.
+    """
+    parts = []
+    for market in (STOCK, PENNY_COIN):
+        prof = profile(market)
+        inputs = list(prof.model_inputs)
+        stored = read_features(spark, base, prof.feature_table)
+        bounds = prep.fences(prep.iqr_bounds(training_set(read_labels(spark, base), stored, market, inputs), inputs))
+        outside = [F.lit(None).cast("bigint") if bounds[i][0] is None
+                   else F.count_if(prep.outside_fences({i: bounds[i]})) for i in inputs]
+        by_date = stored.groupBy("date").agg(F.count("*").alias("n_rows"), F.array(*outside).alias("outside"))
+        parts.append(by_date.select(
+            F.lit(market).alias("type"), "date", F.explode(F.arrays_zip(
+                F.array(*map(F.lit, inputs)).alias("feature"), F.col("outside").alias("n_outside"))).alias("x"), "n_rows")
+            .select("type", "date", "x.feature", "n_rows", "x.n_outside", (F.col("x.n_outside") / F.col("n_rows")).alias("share_outside")))
+    return parts[0].unionByName(parts[1])
+
+
 def class_weights(spark: SparkSession, base: str) -> DataFrame:
     return prep.class_weights(_clean(spark, base))
 
@@ -167,11 +191,28 @@ def train_penny_coin_logistic(spark: SparkSession, base: str) -> DataFrame:
     return _train_summary(spark, base, PENNY_COIN, "train_penny_coin_logistic")
 
 
+def _registered_tree(spark: SparkSession, base: str, job: str) -> tuple[dict, dict]:
+    """Train and register the stock tree; the training result and the registry row."""
+    wh = seeded_warehouse(spark, base, job, ["model_registry"])
+    result = train.train_tree(spark, read_labels(spark, base), read_features(spark, base, "stock_feature"), STOCK,
+                              registry_table=wh.table("model_registry"), artifact_root=f"{wh.root}/artifacts")
+    stored = wh.read("model_registry")
+    version = registry.next_version(stored, result["model_name"]) - 1
+    return result, registry.fetch_model(stored, result["model_name"], version=version)
+
+
 def train_stock_tree(spark: SparkSession, base: str) -> DataFrame:
-    res = train.train_tree(spark, read_labels(spark, base),
-                           read_features(spark, base, "stock_feature"), STOCK,
-                           artifact_root=workspace(spark, "train_stock_tree"))
-    return train.summary_frame(spark, res)
+    return train.summary_frame(spark, _registered_tree(spark, base, "train_stock_tree")[0])
+
+
+def stock_tree_scoring(spark: SparkSession, base: str, run_date=None) -> DataFrame:
+    """One date's active stocks scored with the newly trained tree, read back from the registry."""
+    day = resolve_run_date(run_date)
+    _, model = _registered_tree(spark, base, "stock_tree_scoring")
+    inputs = registry.model_inputs(model)
+    rows = scoring_set(read_features(spark, base, "stock_feature"), read_targets(spark, base), day, STOCK, inputs)
+    scored = registry.artifact_probability(model, sentinel_fill(rows, inputs).select("date", "symbol", *inputs))
+    return scored.select("date", "symbol", F.lit(STOCK).alias("type"), "prediction")
 
 
 def model_version_select(spark: SparkSession, base: str) -> DataFrame:

@@ -29,7 +29,7 @@ def missing_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scoring_set(spark: SparkSession, base: str, run_date=None) -> DataFrame:
-    d = resolve_run_date(spark, base, run_date)
+    d = resolve_run_date(run_date)
     prof = profile(STOCK)
     return joins.scoring_set(read_features(spark, base, prof.feature_table),
                              read_targets(spark, base), d, STOCK, list(prof.feature_columns))
@@ -41,7 +41,7 @@ def sentinel_fill(spark: SparkSession, base: str, run_date=None) -> DataFrame:
 
 
 def daily_requests(spark: SparkSession, base: str, run_date=None) -> DataFrame:
-    d = resolve_run_date(spark, base, run_date)
+    d = resolve_run_date(run_date)
     return filters.daily_requests(read_targets(spark, base), d, MARKET_TYPES)
 
 
@@ -50,7 +50,7 @@ def penny_universe(spark: SparkSession, base: str) -> DataFrame:
 
 
 def threshold_signals(spark: SparkSession, base: str, run_date=None) -> DataFrame:
-    d = resolve_run_date(spark, base, run_date)
+    d = resolve_run_date(run_date)
     return filters.threshold_signals(read_predictions(spark, base), d, STOCK).select(
         "symbol", "date", "version", "type", "prediction")
 
@@ -61,7 +61,7 @@ def signal_digest(spark: SparkSession, base: str) -> DataFrame:
 
 def _scored_batch(spark: SparkSession, base: str, job: str, run_date=None):
     """A warehouse for ``job`` and the stock scoring batch of the run date (not stored)."""
-    d = resolve_run_date(spark, base, run_date)
+    d = resolve_run_date(run_date)
     wh = seeded_warehouse(spark, base, job, ["prediction_results", "stock_feature",
                                               "watch_targets", "model_registry"])
     return wh, daily_scoring(wh, STOCK, d, store=False)
@@ -86,7 +86,7 @@ def prediction_upsert(spark: SparkSession, base: str, run_date=None) -> DataFram
 
 
 def feature_date_replace(spark: SparkSession, base: str, run_date=None) -> DataFrame:
-    d = resolve_run_date(spark, base, run_date)
+    d = resolve_run_date(run_date)
     wh = seeded_warehouse(spark, base, "feature_date_replace", ["stock_feature", "watch_targets"])
     daily_features(spark, base, wh, STOCK, d)
     return wh.read("stock_feature")

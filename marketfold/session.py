@@ -23,18 +23,21 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Let adaptive coalescing keep small shuffles spread over the cores; large
-    # shuffles are still cut at the advisory partition size.
+    # Let adaptive coalescing keep small shuffles spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "marketfold",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the options the library expects."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the options the library expects.
+
+    The number of shuffle partitions stays as the cluster sets it, unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
@@ -44,11 +47,13 @@ def build_session(master: str = "local[*]", app: str = "marketfold",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; one is created only where none is set."""
+    """The shared checkpoint folder; local sessions that set none get a temporary one."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="marketfold-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -27,7 +27,7 @@ PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
 
 def normalise_symbol(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+    return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def complete_quote() -> Column:

@@ -5,8 +5,9 @@ Each landed row holds one request's JSON array of 12-element candle arrays
 not use).  Payloads overlap, a request made before a candle closed holds that
 candle provisional, and some payloads are truncated.
 
-Parsing is ``from_json`` into ``array<array<string>>`` (numbers keep their
-text, JSON nulls become NULL), then ``explode``; the reduction to one candle
+A payload is parsed into its elements first and each element on its own, so an
+odd candle costs no other one.  Numbers keep their text until it is known to be
+a plain number.  The reduction to one candle
 per (symbol, date) is a map-side combinable ``max`` of a struct led by the
 fetch time, as for equities.
 """
@@ -21,7 +22,8 @@ from marketfold.profiles import QUOTE_SUFFIX
 from marketfold.sources.equity import PRICE_FIELDS
 from marketfold.sources.tables import read_landed
 
-CANDLE_SCHEMA = "array<array<string>>"
+# A number as JSON writes it, also inside quotes.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def base_asset(pair: str | Column) -> Column:
@@ -31,23 +33,28 @@ def base_asset(pair: str | Column) -> Column:
 
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``candles`` parsed and ``bad_payload`` set for invalid JSON.
+    """Payload rows with ``candles`` (the text of each element) and ``bad_payload`` for invalid JSON.
 
-    The validity check only parses again where ``from_json`` already failed,
-    because ``AND`` short-circuits.
+    The parser stops after the first value; inside an object, text that follows
+    the payload is an error too.  The validity check only parses again where
+    ``from_json`` already failed, because ``AND`` short-circuits.
     """
-    candles = F.from_json("payload", CANDLE_SCHEMA)
+    whole = F.concat(F.lit('{"v":['), "payload", F.lit("]}"))
+    values = F.from_json(whole, "v array<array<string>>")["v"]
+    candles = F.when(F.size(values) == 1, values[0])
     return payloads.select(
         "fetch_id", "pair", "fetched_at", candles.alias("candles"),
-        (candles.isNull() & F.try_parse_json("payload").isNull()).alias("bad_payload"))
+        (candles.isNull() & (F.try_parse_json(whole).isNull() | (F.size(values) != 1))).alias("bad_payload"))
 
 
 def versioned_kline_bars(payloads: DataFrame) -> DataFrame:
     """One row per (symbol, date) with the candle of the latest fetch, version kept."""
     p = parsed_payloads(payloads).where(F.col("candles").isNotNull())
     c = p.select("fetch_id", "fetched_at", base_asset("pair").alias("symbol"),
-                 F.explode("candles").alias("e"))
-    nums = [F.get(F.col("e"), k).try_cast("double") for k in range(6)]
+                 F.explode("candles").alias("text")).select(
+                     "fetch_id", "fetched_at", "symbol", F.from_json("text", "array<string>").alias("e"))
+    texts = [F.get(F.col("e"), k) for k in range(6)]
+    nums = [F.when(t.rlike(NUMBER), t.try_cast("double")) for t in texts]
     usable = F.size("e") >= 6
     for n in nums:
         usable = usable & n.isNotNull()

@@ -129,7 +129,7 @@ def stochastic(high, low, close):
         raw[i] = 0.0 if hh == ll else 100 * (close[i] - ll) / (hh - ll)
     k = [None if i < 15 else sum(raw[i - 2:i + 1]) / 3 for i in range(size)]
     d = [None if i < 17 else sum(k[i - 2:i + 1]) / 3 for i in range(size)]
-    return k, d
+    return [None if i < 17 else x for i, x in enumerate(k)], d
 
 
 def all_features(o, h, lo, c, v, penny=False):

@@ -78,7 +78,7 @@ def test_backfill_then_nothing_missing(spark, small, market):
 
 
 def test_daily_stock_run_is_repeatable(spark, small):
-    d = resolve_run_date(spark, small)
+    d = resolve_run_date()
     wh = seeded_warehouse(spark, small, "test-daily", ["watch_targets", "stock_feature",
                                                       "model_registry", "prediction_results"])
     first = _frozen(daily.daily_signals(spark, small, wh, d))
