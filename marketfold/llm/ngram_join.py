@@ -51,6 +51,7 @@ class JaccardJoin:
     words: int = 5
     percent: int = 80
     block_members: int = 1024
+    block_sketches: int = 8192
     block_ngrams: int = 1_500_000
 
     def links(self, overlap, total):
@@ -216,22 +217,25 @@ def count_overlaps(left: list[np.ndarray], right: list[np.ndarray] | None, fragm
 
 
 def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[list[int], list[int]]:
-    """Few links with the same connected components as all pairs in ``linked``."""
-    root = {int(x): int(x) for x in (*left, *right)}
-
-    def find(x):
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
+    """Few links with the same connected components as all pairs in ``linked``.
 
+    Every row and every column is visited once, so there are fewer links than
+    rows and columns, however many pairs are linked.
+    """
+    new = (np.ones(len(left), bool), np.ones(len(right), bool))
     u, v = [], []
-    for i, j in zip(*np.nonzero(linked)):
-        a, b = find(int(left[i])), find(int(right[j]))
-        if a != b:
-            root[max(a, b)] = min(a, b)
-            u.append(int(left[i]))
-            v.append(int(right[j]))
+    for start in np.flatnonzero(linked.any(1)):
+        if not new[0][start]:
+            continue
+        new[0][start] = False
+        waiting = [(0, start)]
+        while waiting:
+            side, i = waiting.pop()
+            found = np.flatnonzero((linked[:, i] if side else linked[i]) & new[1 - side])
+            new[1 - side][found] = False
+            waiting += [(1 - side, j) for j in found]
+            u += (left[found] if side else np.full(len(found), left[i])).tolist()
+            v += (np.full(len(found), right[i]) if side else right[found]).tolist()
     return u, v
 
 
@@ -254,9 +258,9 @@ def _possible_links(join: JaccardJoin):
     return run
 
 
-def _in_blocks(members: DataFrame, join: JaccardJoin, ngrams: int) -> DataFrame:
+def _in_blocks(members: DataFrame, most: int, ngrams: int) -> DataFrame:
     """Add ``block`` and ``blocks`` to the members (doc_id, n_shingles, family) of families of two or more."""
-    blocks = F.greatest(F.ceil(F.count("*") / join.block_members), F.ceil(F.sum("n_shingles") / ngrams))
+    blocks = F.greatest(F.ceil(F.count("*") / most), F.ceil(F.sum("n_shingles") / ngrams))
     sizes = members.groupBy("family").agg(blocks.cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     return members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
 
@@ -328,7 +332,7 @@ def near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     own = F.col("set_a").bitwiseAND(F.lit(-2))
     nodes = groups.select(F.col("rep").alias("doc_id"), "n_shingles", F.posexplode(F.array(own, own.bitwiseOR(F.lit(1)))).alias("guest", "vertex"))
     members = nodes.join(families, "vertex").select("doc_id", "n_shingles", "guest", F.col("component").alias("family"))
-    sketched = (_in_blocks(members, join, 32 * join.block_ngrams).join(sets.select("doc_id", "sketches"), "doc_id")
+    sketched = (_in_blocks(members, join.block_sketches, 64 * join.block_ngrams).join(sets.select("doc_id", "sketches"), "doc_id")
                 .withColumn("sketch", F.get("sketches", "guest")).where("sketch is not null")
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
@@ -337,7 +341,7 @@ def near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     alike = connected_components(possible, scratch)
     members = (groups.select(F.col("rep").alias("vertex"), "n_shingles").join(alike, "vertex")
                .select(F.col("vertex").alias("doc_id"), "n_shingles", F.col("component").alias("family")))
-    members = _in_blocks(members, join, join.block_ngrams).select("doc_id", "family", "block", "blocks")
+    members = _in_blocks(members, join.block_members, join.block_ngrams).select("doc_id", "family", "block", "blocks")
     members = scratch.write(members, "members")
     work = _with_grams(docs.select(F.col("doc_id").cast("bigint"), "text").join(small_side(members, 32), "doc_id")
                        .select("text", "doc_id", "family", "block", "blocks"), join)

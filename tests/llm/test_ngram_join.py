@@ -58,7 +58,7 @@ def corpus(seed):
 def test_components_equal_those_of_all_pairs(spark, words, percent, blocks):
     rows = corpus(words)
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in rows], SCHEMA)
-    found = near_duplicates(docs, JaccardJoin(words, percent, block_members=blocks))
+    found = near_duplicates(docs, JaccardJoin(words, percent, block_members=blocks, block_sketches=2 * blocks))
     assert found.columns == ["doc_id", "n_shingles", "component_id"]
     assert sorted(map(tuple, found.collect())) == expected(rows, words, percent)
 
