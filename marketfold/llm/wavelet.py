@@ -40,6 +40,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, tokens: np.ndarray, bits: int) -> WaveletMatrix:
         zeros, planes, ones = [], [], []
+        tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
         for bit in range(bits - 1, -1, -1):
             plane = (tokens >> bit) & 1 == 1
             low = tokens[~plane]
@@ -101,12 +102,13 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All tokens, in order."""
-        found = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
+        found = np.zeros(self.size, kind)
         for level in range(len(self.zeros) - 1, -1, -1):
             plane = np.unpackbits(self.planes[level], count=self.size).view(bool)
             above = np.empty_like(found)
             above[~plane] = found[:self.zeros[level]]
-            above[plane] = found[self.zeros[level]:] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            above[plane] = found[self.zeros[level]:] | kind(1 << (len(self.zeros) - 1 - level))
             found = above
         return found
 
@@ -157,6 +159,10 @@ class WordIds:
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.bits = max(self.tokenizer.get_vocab_size() - 1, 1).bit_length()
         self.mark = self._ids("\x01")
+        # tokens that end a word, if the vocabulary marks them
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     @classmethod
@@ -173,7 +179,22 @@ class WordIds:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _tokenize(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word, from one call for all if a mark between them can be told apart."""
+        """Ids of each word, from one call for all where their ends can be told apart.
+
+        A word of letters alone is one unit for the tokenizer, and only its last
+        token ends a word.  Other words get a mark between them.
+        """
+        letters = [k for k, w in enumerate(words) if w.isalpha()]
+        if len(letters) > 1:
+            ids = self._ids(" ".join(words[k] for k in letters))
+            cuts = (np.flatnonzero(self.last[ids]) + 1).tolist()
+            if len(cuts) == len(letters) and cuts[-1] == len(ids):
+                found = dict(zip(letters, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
+                rest = iter(self._tokenize_marked([w for k, w in enumerate(words) if k not in found]))
+                return [found[k] if k in found else next(rest) for k in range(len(words))]
+        return self._tokenize_marked(words)
+
+    def _tokenize_marked(self, words: list[str]) -> list[np.ndarray]:
         text = " \x01 ".join(words)
         if words and len(self.mark) == 1 and text.count("\x01") == len(words) - 1:
             ids = self._ids(text)
