@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from marketfold.operators.filters import is_missing
 from marketfold.operators.selection import select_ranks
 from marketfold.profiles import CV_FOLDS, IQR_THRESHOLD, SPLIT_SEED, TEST_FRACTION
+from marketfold.session import fixed
 
 BOUNDS_SCHEMA = "feature string, q1 double, q3 double, lower double, upper double"
 
@@ -43,9 +44,13 @@ def _all_features(spark: SparkSession, inputs, q: DataFrame) -> DataFrame:
 
 
 def iqr_bounds(df: DataFrame, inputs, threshold: float = IQR_THRESHOLD) -> DataFrame:
-    """Exact interpolated quartiles (position p(n-1)) and 1.5 IQR fences per input."""
+    """Exact interpolated quartiles (position p(n-1)) and 1.5 IQR fences per input.
+
+    The inputs are checkpointed first: several passes read them, and what ``df``
+    is made from is evaluated once.
+    """
     spark = df.sparkSession
-    long = _long_values(df, inputs)
+    long = _long_values(fixed(df.select(*inputs)), inputs)
     counts = long.groupBy("feature").count()
     targets = []
     for p in (0.25, 0.75):

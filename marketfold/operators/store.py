@@ -97,10 +97,15 @@ class ParquetTable:
     def _conform(self, batch: DataFrame) -> DataFrame:
         return batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Rows side by side by partition value, so that not every task writes a file for each.
+
+        Adaptive execution deals a value with very many rows out to several tasks.
+        """
+        return df.hint("rebalance", F.col(self.partition))
+
     def _write_partitions(self, df: DataFrame, mode: str) -> None:
-        # Cluster rows by partition value first: each partition folder then gets
-        # its files from one task instead of a small file from every task.
-        writer = df.repartition(self.partition).write.mode(mode).partitionBy(self.partition)
+        writer = self._clustered(df).write.mode(mode).partitionBy(self.partition)
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
@@ -166,7 +171,7 @@ class ParquetTable:
     # -- operations -------------------------------------------------------
     def create(self, df: DataFrame) -> "ParquetTable":
         """Write a new table from ``df`` (the folder must not exist yet)."""
-        (self._conform(df).repartition(self.partition).write.mode("errorifexists")
+        (self._clustered(self._conform(df)).write.mode("errorifexists")
          .partitionBy(self.partition).parquet(self.path))
         return self
 

@@ -19,8 +19,15 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a landed table with its declared schema (the ``table_scan`` operator)."""
-    return spark.read.schema(schemas.LANDED[name]).parquet(table_path(base, name))
+    """Read a landed table with its declared schema (the ``table_scan`` operator).
+
+    A declared column that the files lack raises an error; it would read as nulls.
+    """
+    declared, path = schemas.LANDED[name], table_path(base, name)
+    landed = {c.lower() for c in spark.read.parquet(path).columns}
+    if missing := [f.name for f in declared.fields if f.name.lower() not in landed]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def parse_yyyymmdd(col: str | Column) -> Column:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from marketfold import schemas
 from marketfold.operators.filters import penny_universe
 from marketfold.sources.catalog import catalog_pairs_from
 from marketfold.sources.equity import equity_bars_from_quotes, equity_rejects, latest_per_symbol
 from marketfold.sources.klines import kline_bars_from_payloads, payload_rejects
+from marketfold.sources.tables import read_labels
 
 UTC = dt.timezone.utc
 
@@ -109,3 +112,10 @@ def test_catalog_and_penny_screen(spark):
     assert kept == {"A", "H"}
     assert all(r["type"] == "3" and r["status"] == 1
                for r in penny_universe(catalog_pairs_from(cat)).collect())
+
+
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    spark.createDataFrame([("A", "20240102", "1")], "symbol string, date string, type string").write.parquet(
+        f"{tmp_path}/trade_labels.parquet")
+    with pytest.raises(ValueError, match="label"):
+        read_labels(spark, str(tmp_path))

@@ -199,8 +199,26 @@ def test_tree_laws(spark):
     assert len({round(r["p1"], 12) for r in out}) <= 32
     imp = training.tree_importance(model, ["x1", "x2"])
     assert sum(v for _, v in imp) == pytest.approx(1.0) and all(v >= 0 for _, v in imp)
-    perm = {r["feature"]: r for r in training.permutation_importance(model, df, ["x1", "x2"]).collect()}
-    assert all(abs(r["mean_drop"]) <= 1 for r in perm.values())
+
+
+def test_permuting_a_needed_input_costs_accuracy(spark):
+    rows = [(int(i % 3 == 0), float(i % 3 == 0), float(i % 7)) for i in range(900)]
+    df = spark.createDataFrame(rows, "label int, needed double, idle double")
+    model = training.fit_tree(df, ["needed", "idle"], max_depth=3, min_leaf=1, impurity="gini")
+    whole, parted = ({r["feature"]: r["mean_drop"] for r in training.permutation_importance(
+        model, df, ["needed", "idle"], task_rows=n).collect()} for n in (10_000, 50))
+    # A third of the labels are 1, so a permuted copy is wrong for 2 * 1/3 * 2/3 of the rows.
+    assert whole["needed"] == pytest.approx(4 / 9, abs=0.05)
+    assert whole["idle"] == 0
+    # Both count every label once per repeat, however many tasks order the rows.
+    assert parted == pytest.approx(whole, abs=0.05)
+
+
+def test_ranks_by_hash_are_a_permutation(spark):
+    df = spark.range(1000).select((F.col("id") % 2).alias("g"), F.xxhash64("id").alias("h"))
+    for parts in (1, 37):
+        got = training._with_rank(df, ["g"], "h", "rank", parts).orderBy("g", "h").collect()
+        assert [r["rank"] for r in got] == [*range(1, 501)] * 2
 
 
 def test_exact_quantiles_with_heavy_ties(spark):
