@@ -3,8 +3,9 @@
 A :class:`Warehouse` is a root folder holding the keyed stores the jobs
 maintain: the three feature tables and the prediction table (partitioned by
 date), the watch list (partitioned by market type), the label table and the
-model registry.  ``seed`` copies an exported snapshot (dates as ``YYYYMMDD``
-text) into the internal form (dates as DATE) with one Spark write per table.
+model registry.  ``seed`` copies the tables of an exported snapshot that a job
+will change (dates as ``YYYYMMDD`` text) into the internal form (dates as DATE)
+with one Spark write per table; the others are read from the snapshot.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.landed = None
 
     def table(self, name: str) -> ParquetTable:
         schema, key, part = LAYOUT[name]
@@ -45,14 +47,18 @@ class Warehouse:
         return ParquetTable(self.spark, f"{self.root}/{name}", schema, key, part, required)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """The table as it stands; one that was not seeded comes from the snapshot."""
+        table = self.table(name)
+        if self.landed and not table.exists():
+            return landed_internal(self.spark, self.landed, name)
+        return table.read()
 
     def seed(self, landed: str, names) -> "Warehouse":
         """Create the named stores from an exported snapshot under ``landed``.
 
         The tables are independent, so their writes run as concurrent jobs.
         """
-        names = list(names)
+        names, self.landed = list(names), landed
 
         def one(name: str) -> None:
             self.table(name).create(landed_internal(self.spark, landed, name))

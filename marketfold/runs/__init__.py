@@ -33,5 +33,5 @@ def resolve_run_date(run_date=None) -> _dt.date:
 
 
 def seeded_warehouse(spark: SparkSession, base: str, job: str, names) -> Warehouse:
-    """A fresh warehouse for one run of ``job``, seeded from the snapshot."""
+    """A fresh warehouse for one run of ``job``; ``names`` are the tables that it changes."""
     return Warehouse(spark, workspace(spark, job)).seed(base, names)

@@ -22,8 +22,7 @@ from marketfold.sources.tables import read_registry, read_targets
 
 def _backfill(spark: SparkSession, base: str, market: str) -> DataFrame:
     prof = profile(market)
-    wh = seeded_warehouse(spark, base, f"{prof.feature_table}_backfill",
-                          ["trade_labels", prof.feature_table])
+    wh = seeded_warehouse(spark, base, f"{prof.feature_table}_backfill", [prof.feature_table])
     return feature_jobs.feature_backfill(spark, base, wh, market)
 
 
@@ -42,8 +41,7 @@ def penny_coin_feature_backfill(spark: SparkSession, base: str) -> DataFrame:
 def _daily_features(spark: SparkSession, base: str, market: str, run_date=None) -> DataFrame:
     d = resolve_run_date(run_date)
     prof = profile(market)
-    wh = seeded_warehouse(spark, base, f"{prof.feature_table}_daily",
-                          ["watch_targets", prof.feature_table])
+    wh = seeded_warehouse(spark, base, f"{prof.feature_table}_daily", [prof.feature_table])
     return feature_jobs.daily_features(spark, base, wh, market, d)
 
 
@@ -62,9 +60,7 @@ def penny_coin_daily_features(spark: SparkSession, base: str) -> DataFrame:
 def _daily_scoring(spark: SparkSession, base: str, market: str, run_date=None) -> DataFrame:
     d = resolve_run_date(run_date)
     prof = profile(market)
-    wh = seeded_warehouse(spark, base, f"{prof.feature_table}_scoring",
-                          ["watch_targets", prof.feature_table, "model_registry",
-                           "prediction_results"])
+    wh = seeded_warehouse(spark, base, f"{prof.feature_table}_scoring", ["prediction_results"])
     return daily.daily_scoring(wh, market, d)
 
 
@@ -83,15 +79,14 @@ def penny_coin_daily_scoring(spark: SparkSession, base: str) -> DataFrame:
 def stock_daily_signals(spark: SparkSession, base: str, run_date=None) -> DataFrame:
     d = resolve_run_date(run_date)
     wh = seeded_warehouse(spark, base, "stock_daily_signals",
-                          ["watch_targets", "stock_feature", "model_registry", "prediction_results"])
+                          ["stock_feature", "prediction_results"])
     return daily.daily_signals(spark, base, wh, d)
 
 
 def daily_run_all_markets(spark: SparkSession, base: str, run_date=None) -> DataFrame:
     d = resolve_run_date(run_date)
     wh = seeded_warehouse(spark, base, "daily_run_all_markets",
-                          ["watch_targets", "stock_feature", "top_coin_feature",
-                           "penny_coin_feature", "model_registry", "prediction_results"])
+                          ["stock_feature", "top_coin_feature", "penny_coin_feature", "prediction_results"])
     return daily.daily_run_all_markets(spark, base, wh, d)
 
 

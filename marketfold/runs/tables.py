@@ -62,8 +62,7 @@ def signal_digest(spark: SparkSession, base: str) -> DataFrame:
 def _scored_batch(spark: SparkSession, base: str, job: str, run_date=None):
     """A warehouse for ``job`` and the stock scoring batch of the run date (not stored)."""
     d = resolve_run_date(run_date)
-    wh = seeded_warehouse(spark, base, job, ["prediction_results", "stock_feature",
-                                              "watch_targets", "model_registry"])
+    wh = seeded_warehouse(spark, base, job, ["prediction_results"])
     return wh, daily_scoring(wh, STOCK, d, store=False)
 
 
@@ -87,7 +86,7 @@ def prediction_upsert(spark: SparkSession, base: str, run_date=None) -> DataFram
 
 def feature_date_replace(spark: SparkSession, base: str, run_date=None) -> DataFrame:
     d = resolve_run_date(run_date)
-    wh = seeded_warehouse(spark, base, "feature_date_replace", ["stock_feature", "watch_targets"])
+    wh = seeded_warehouse(spark, base, "feature_date_replace", ["stock_feature"])
     daily_features(spark, base, wh, STOCK, d)
     return wh.read("stock_feature")
 
