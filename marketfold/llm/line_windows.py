@@ -1,10 +1,13 @@
 """Remove passages of three lines or more that earlier documents already hold.
 
-Every three consecutive lines of a document are one window.  A window that the
-corpus holds more than once stays where it comes first, in order of doc_id and
-line, and is removed everywhere else.  Windows overlap, so a repeated passage of
-any length is removed whole, as the union of its windows.  Single lines and
-pairs that recur (headings, signatures) are left alone.
+A line that holds several sentences is cut into them, and each counts as a line:
+in prose a line is a whole paragraph.  Every three consecutive lines of a
+document are one window; a document of fewer lines is one window as a whole.  A
+window that the corpus holds more than once stays where it comes first, in order
+of doc_id and line, and is removed everywhere else.  Windows overlap, so a
+repeated passage of any length is removed whole, as the union of its windows.
+Single lines and pairs that recur within longer documents (headings, signatures)
+are left alone, and so are parts of sentences at the edges of a passage.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from marketfold.llm import text_arrays as ta
 
 LINES = 3
+SENTENCE_BYTES = 20
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -24,19 +28,35 @@ def _windows(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, last, data, offsets in ta.text_blocks(batch.column(1)):
-                lines, _, bounds = ta.line_hashes(data, offsets)
-                runs = ta.ngram_hashes(lines, LINES)
-                line = np.arange(len(runs))
+                lines, _, bounds = ta.line_hashes(data, offsets, SENTENCE_BYTES)
                 counts = np.diff(bounds)
-                inside = line + LINES <= np.repeat(bounds[1:], counts)[:len(runs)]
-                owner = np.repeat(np.arange(last - first), counts)[:len(runs)]
+                owner = np.repeat(np.arange(last - first), counts)
+                line = np.arange(len(lines)) - bounds[owner]
+                begins = [np.flatnonzero((line == 0) & (counts[owner] == n)) for n in range(1, LINES)]
+                begins.append(np.flatnonzero(line + LINES <= counts[owner]))
+                passages = np.concatenate([ta.ngram_hashes(lines, n)[at] for n, at in enumerate(begins, 1)])
+                at = np.concatenate(begins)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs[inside].view(np.int64)), pa.array(ids[first:last][owner[inside]]), pa.array((line - bounds[owner])[inside].astype(np.int32))],
+                    [pa.array(passages.view(np.int64)), pa.array(ids[first:last][owner[at]]), pa.array(line[at].astype(np.int32))],
                     ["passage", "doc_id", "line"])
 
     return docs.mapInArrow(run, "passage bigint, doc_id bigint, line int")
 
 
+def _join_kept(pieces: list[bytes], drop: np.ndarray) -> bytes:
+    """The pieces that stay; a line break stays too where the end of a line goes and its start does not."""
+    kept, broken = [], False
+    for piece, gone in zip(pieces, drop):
+        if gone:
+            broken |= b"\n" in piece
+            continue
+        if broken and kept and not kept[-1].endswith(b"\n"):
+            kept.append(b"\n")
+        kept.append(piece)
+        broken = False
+    return b"".join(kept)
+
+
 def _without(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Drop the lines that the windows in ``gone`` cover."""
     def run(batches):
@@ -44,7 +64,7 @@ def _without(docs: DataFrame, columns: list[str]) -> DataFrame:
             texts, counts, removed = [], [], []
             gone = batch.column(1).to_pylist()
             for first, last, data, offsets in ta.text_blocks(batch.column(0)):
-                _, starts, bounds = ta.line_hashes(data, offsets)
+                _, starts, bounds = ta.line_hashes(data, offsets, SENTENCE_BYTES)
                 for k in range(last - first):
                     begin, end = offsets[k], offsets[k + 1]
                     n, windows = bounds[k + 1] - bounds[k], gone[first + k]
@@ -58,7 +78,7 @@ def _without(docs: DataFrame, columns: list[str]) -> DataFrame:
                         drop[line:line + LINES] = True
                     cuts = np.append(starts[bounds[k]:bounds[k + 1]], end)
                     cuts[0] = begin
-                    texts.append(b"".join(data[cuts[i]:cuts[i + 1]].tobytes() for i in np.flatnonzero(~drop)))
+                    texts.append(_join_kept([data[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], drop))
                     removed.append(int(drop.sum()))
             text = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), text],
@@ -72,8 +92,9 @@ def _without(docs: DataFrame, columns: list[str]) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_lines, n_removed and the text that is left.
 
-    Lines end at a line feed and are compared byte by byte; lines without a word
-    do not count, and go with the line before them.  Null and empty texts have
+    Lines end at a line feed or with a sentence of 20 bytes or more, and are
+    compared byte by byte; lines without a word do not count, and go with the
+    line before them.  A later copy of a whole document comes back empty.  Null and empty texts have
     no lines and come back empty.  Rows with one doc_id are one document, so its
     copies do not remove each other.  Rows with a null doc_id stay as they are.
     """

@@ -30,6 +30,7 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _codes = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, dtype=np.uint64)
 # Between runs of letters and digits: the other ASCII characters.
 NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 
 _folded = _codes.copy()
 _folded[ord("A"):ord("Z") + 1] = _codes[ord("a"):ord("z") + 1]
@@ -149,22 +150,36 @@ def per_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def line_hashes(data: np.ndarray, offsets: np.ndarray, sentence_bytes: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lines that hold a word: hash of the exact bytes, start, and first line of each text.
 
-    Lines end at a line feed, which is no part of them.
+    Lines end at a line feed, which is no part of them.  With ``sentence_bytes``
+    they also end at a full stop, exclamation or question mark before a space,
+    if it lies at least so many bytes after the one before, or after the line's
+    start; initials and abbreviations in a row therefore stay together.
     """
     starts = np.zeros(len(data), bool)
     starts[offsets[:-1][offsets[:-1] < len(data)]] = True
     feeds = np.flatnonzero(data == 0x0A)
     after = feeds + 1
     starts[after[after < len(data)]] = True
+    between = feeds
+    if sentence_bytes:
+        ends = np.zeros(len(data), bool)
+        ends[2:] = SENTENCE_END[data[:-2]] & (data[1:-1] == 0x20)
+        # a sign that ends one text says nothing about a space that begins the next
+        second = offsets[:-1] + 1
+        ends[second[second < len(data)]] = False
+        places = np.flatnonzero(starts | ends)
+        cuts = places[(np.diff(places, prepend=0) >= sentence_bytes) & ~starts[places]]
+        starts[cuts] = True
+        between = np.concatenate((feeds, cuts - 1))
     starts = np.flatnonzero(starts)
     if not len(starts):
         return np.zeros(0, np.uint64), starts, np.zeros(len(offsets), np.int64)
     full = np.logical_or.reduceat(~SPACE[data], starts)
     values = _codes[data]
-    values[feeds] = 0
+    values[between] = 0
     hashes, starts = _hashes(values, starts)[full], starts[full]
     return hashes, starts, np.searchsorted(starts, offsets)
 

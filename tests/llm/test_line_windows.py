@@ -22,10 +22,10 @@ def expected(rows):
             result.append((doc_id, 0, 0, text or ""))
             continue
         drop = set()
-        for i in range(len(keys) - 2):
+        for i in range(max(len(keys) - 2, 1)):
             window = tuple(keys[i:i + 3])
             if window in seen:
-                drop |= {i, i + 1, i + 2}
+                drop |= set(range(i, i + len(window)))
             seen.add(window)
         result.append((doc_id, len(keys), len(drop), "".join(x for i, x in enumerate(lines) if i not in drop)))
     return result
@@ -45,3 +45,30 @@ def test_copies_of_a_row_and_null_ids_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, remove_repeated_passages(docs).collect()), key=str) == [(1, 3, 0, "a\nb\nc")] * 2 + [(None, 3, 0, "a\nb\nc")]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def left(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    return [r.text for r in sorted(remove_repeated_passages(docs).collect())]
+
+
+def test_repeated_sentences_within_lines_go(spark):
+    passage = "The mill stands by the river. Its wheel has not turned for years! Who would repair it now?"
+    first = f"A walk through the valley. {passage} Nobody knows."
+    assert left(spark, first, f"Notes of a traveller. {passage}\nThe next day it rained.", f"{passage} And so on it went.", passage) == [
+        first, "Notes of a traveller. \nThe next day it rained.", "And so on it went.", ""]
+
+
+def test_copies_of_short_texts_go(spark):
+    assert left(spark, "one line", "one line", "two\nlines", "two\nlines", "lines", "one line\nlines") == [
+        "one line", "", "two\nlines", "", "lines", "one line\nlines"]
+
+
+def test_initials_are_no_passage(spark):
+    texts = ["Written by J. R. R. Miller in spring.", "Seen by J. R. R. Baker in autumn. It was a good year. All were glad of it."]
+    assert left(spark, *texts) == texts
+
+
+def test_the_text_before_does_not_move_cuts(spark):
+    text = " Seen in early May. It was a good year. All were glad of it."
+    assert left(spark, text, "A stop.", f"{text} The end came late.") == [text, "A stop.", "The end came late."]
