@@ -22,9 +22,26 @@ from marketfold.session import workspace
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
 
-def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """``docs`` without those in ``doc_ids``, a written table of one column; null ids stay."""
-    return docs.join(small_side(doc_ids.distinct(), 8), "doc_id", "left_anti")
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is in ``keys``, a written table of one column; null keys stay."""
+    return docs.join(small_side(keys.distinct(), 8), keys.columns, "left_anti")
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` and ``_row``, a number of its own for every row.
+
+    It is the doc_id where no two rows share one and none is null.  Otherwise
+    rows are numbered, and written so that the numbers stay the same.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("bigint"))
+    return kept_table(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def by_row(keyed: DataFrame) -> DataFrame:
+    """Documents whose doc_id is the row's key."""
+    return keyed.select(F.col("_row").alias("doc_id"), "source", "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +54,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep one document of each group that shares at least 80% of its five-word sequences.
 
     It is the one with the smallest doc_id; texts without words have no group.
+    Every row is a document, also if its doc_id is null or not its own.
     """
-    groups = near_duplicates(docs, JaccardJoin(words=5, percent=80))
-    return without(docs, kept_table(groups.where("doc_id <> component_id").select("doc_id"), "copies"))
+    keyed = with_row_keys(docs)
+    groups = near_duplicates(by_row(keyed), JaccardJoin(words=5, percent=80)).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = kept_table(groups.join(keyed.select("_row", "doc_id"), "_row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = groups.join(small_side(kept, 16), "component_id").where("_row <> kept").select("_row")
+    return without(keyed, kept_table(copies, "copies")).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,11 +74,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def repeat_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target weights: each document as often as the mixture takes it.
 
-    Texts without words weigh nothing and go.
+    Texts without words weigh nothing and go.  Every row is a document, also if
+    its doc_id is null or not its own.
     """
-    copies = kept_table(mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct(), "copies")
+    keyed = with_row_keys(docs)
+    copies = kept_table(mix_sources(by_row(keyed)).where("copies > 0").select(F.col("doc_id").alias("_row"), "copies"), "copies")
     times = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(small_side(copies, 16), "doc_id").select(*docs.columns, times.alias("_copy")).drop("_copy")
+    return keyed.join(small_side(copies, 16), "_row").select(*docs.columns, times.alias("_copy")).drop("_copy")
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
