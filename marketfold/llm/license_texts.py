@@ -1,6 +1,7 @@
-"""License notices to look for: short statements, and the standard texts of common licenses."""
+"""License notices to look for: short statements, reserved rights among them, and the standard texts of common licenses."""
 
 LICENSES = {
+    "All rights reserved": "All rights reserved.",
     "Apache-2.0 statement": "Licensed under the Apache License, Version 2.0.",
     "MIT statement": "Released under the MIT License.",
     "GPL-3.0 statement": "This work is licensed under the GNU General Public License, version 3.",

@@ -28,3 +28,9 @@ def test_alignment_is_in_order_and_equal():
         assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
     assert align([1, 2, 3, 4], [9, 1, 2, 8, 3, 4, 7]) == [(0, 1), (1, 2), (2, 4), (3, 5)]
     assert [[3, 1, 2, 5, 4][i] for i in increasing_run([3, 1, 2, 5, 4])] == [1, 2, 4]
+
+
+def test_reserved_rights(spark):
+    rows = [(1, "A tale of two mills.\nAll rights reserved."), (2, "All seats are reserved by rights.")]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, "All rights reserved", 1.0, 5, 7)]
