@@ -57,8 +57,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 64) -> DataFrame:
-    """The shard of every document."""
-    return place_documents(read_table(spark, folder, "documents").select("doc_id"), [f"shard-{k:03d}" for k in range(shards)])
+    """Every document with its columns and its shard."""
+    return place_documents(read_table(spark, folder, "documents"), [f"shard-{k:03d}" for k in range(shards)])
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

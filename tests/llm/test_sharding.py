@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from marketfold.llm.jobs import document_shards
 from marketfold.llm.sharding import fill_table, place_documents
 
 
@@ -31,3 +32,11 @@ def test_placement(spark):
 def test_names_must_be_distinct():
     with pytest.raises(ValueError):
         fill_table(["a", "a"])
+
+
+def test_whole_documents_are_placed(spark, tmp_path):
+    rows = [(1, "one", "a"), (2, None, "b"), (None, "three", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_shards(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "text", "source", "shard"]
+    assert {tuple(r)[:3] for r in found.collect()} == set(rows)
