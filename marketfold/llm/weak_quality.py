@@ -40,7 +40,7 @@ BUCKETS = 1 << 10
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``train_rows`` bounds the documents that the linear scorer is fitted on."""
+    """``train_rows`` bounds the distinct texts that the linear scorer is fitted on."""
 
     train_rows: int = 8_000
     rounds: int = 60
@@ -138,8 +138,8 @@ def score_quality(docs: DataFrame, model: QualityModel = QualityModel()) -> Data
 
     ``weak_label`` is the labellers' joint probability that the text is good,
     ``score`` that of the linear model, and ``kept`` says whether the score
-    reaches the limit.  The votes of all documents are counted; a bounded sample,
-    chosen by hash of the text, trains the linear model.  Null and empty texts
+    reaches the limit.  The votes of all documents are counted; a bounded sample
+    of distinct texts, chosen by their hash, trains the linear model.  Null and empty texts
     score 0.  Where all texts have one weak label, the score is that label.
     """
     scratch, columns = Scratch(docs.sparkSession, "quality"), docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -168,7 +168,9 @@ def score_quality(docs: DataFrame, model: QualityModel = QualityModel()) -> Data
                 rows += [np.bincount(buckets[a:b], minlength=BUCKETS) / (b - a) for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([ta.list_column(rows, pa.float64()), pa.array(labels, pa.float64())], ["x", "good"])
 
-    sample = texts.select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(model.train_rows).select("text").repartition(8)
+    hashed = texts.select("text", F.xxhash64("text").alias("h"))
+    chosen = hashed.select("h").distinct().orderBy("h").limit(model.train_rows)
+    sample = hashed.join(F.broadcast(chosen), "h").dropDuplicates(["h"]).select("text").repartition(8)
     known = scratch.write(sample.mapInArrow(features, "x array<double>, good double"), "sample")
     both = known.select(array_to_vector("x").alias("features"), F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketfold.llm.jobs import document_quality
-from marketfold.llm.weak_quality import estimate_labellers, score_quality
+from marketfold.llm.weak_quality import QualityModel, estimate_labellers, score_quality
 
 
 def test_labellers_are_weighed_by_agreement():
@@ -31,3 +31,16 @@ def test_odd_rows(spark):
     found = score_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(found) == 4 and {r.kept for r in found if r.doc_id != 2} == {False}
     assert score_quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_do_not_fill_the_sample(spark):
+    # all texts are made up for this test, the garbled ones too
+    good = [f"The {a} mill by the {b} has stood for years, and people still like to visit it in spring."
+            for a in ("old", "red", "small", "tall", "quiet", "broken") for b in ("river", "lake", "road", "wood", "hill")]
+    bad = [f"### $$$ {k} *** BUY BUY BUY ||| &&& !!!! <<<>>> $$$ ### {k} %%% !!!!" for k in range(30)]
+    order = spark.createDataFrame([(t,) for t in good + bad], "text string").orderBy(F.xxhash64("text"))
+    texts = [r.text for r in order.collect()]
+    first = next(k for k, t in enumerate(texts) if t in good)
+    rows = list(enumerate(texts[first:] + [texts[first]] * 100))
+    found = score_quality(spark.createDataFrame(rows, "doc_id long, text string"), QualityModel(train_rows=50)).collect()
+    assert all(r.kept == (rows[r.doc_id][1] in good) for r in found)
