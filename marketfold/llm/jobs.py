@@ -11,11 +11,13 @@ from marketfold.llm.decontamination import find_contaminated
 from marketfold.llm.host_rules import apply_host_rules
 from marketfold.llm.license_scan import scan_licenses
 from marketfold.llm.line_windows import remove_repeated_passages
+from marketfold.llm.middle_filling import fill_in_middle, restore_texts
 from marketfold.llm.mixing import mix_sources
 from marketfold.llm.ngram_join import JaccardJoin, near_duplicates
 from marketfold.llm.sharding import place_documents
 from marketfold.llm.tables import read_table
 from marketfold.llm.toxicity import score_toxicity
+from marketfold.llm.warc import archive_pages, page_of, read_records
 from marketfold.llm.wavelet import TokenShards, read_documents, write_shards
 from marketfold.llm.weak_quality import score_quality
 from marketfold.session import workspace
@@ -75,3 +77,17 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mixture of the sources takes."""
     return mix_sources(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def page_archives(spark: SparkSession, folder: str, date: str = "2024-12-31T00:00:00Z") -> DataFrame:
+    """Archive all pages, record by record, and list what the archives hold."""
+    files = archive_pages(spark, read_table(spark, folder, "pages"), workspace(spark, "archives"), date)
+    return read_records(files).select(page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                                      "record_type", page_of("refers_to").alias("refers_to"))
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the output and of the text rebuilt from it."""
+    examples = restore_texts(fill_in_middle(read_table(spark, folder, "documents")))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2("restored", 256).alias("restored_sha256"))

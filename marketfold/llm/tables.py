@@ -21,6 +21,16 @@ def small_side(table: DataFrame, row_bytes: int, limit: int = 64 << 20) -> DataF
     return F.broadcast(table) if table.count() * row_bytes <= limit else table
 
 
+def open_folder(uri: str, create: bool = True):
+    """File system and path of a folder or file on shared storage, for use inside tasks."""
+    from pyarrow import fs
+
+    store, path = fs.FileSystem.from_uri(uri)
+    if create:
+        store.create_dir(path, recursive=True)
+    return store, path.rstrip("/")
+
+
 class Scratch:
     """Intermediate tables of one run, written under the shared checkpoint folder.
 
