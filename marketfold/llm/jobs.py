@@ -16,6 +16,7 @@ from marketfold.llm.mixing import mix_sources
 from marketfold.llm.ngram_join import JaccardJoin, near_duplicates
 from marketfold.llm.sharding import place_documents
 from marketfold.llm.tables import read_table
+from marketfold.llm.token_alignment import TokenizerPair, align_documents
 from marketfold.llm.toxicity import score_toxicity
 from marketfold.llm.warc import archive_pages, page_of, read_records
 from marketfold.llm.wavelet import TokenShards, read_documents, write_shards
@@ -91,3 +92,12 @@ def middle_last(spark: SparkSession, folder: str) -> DataFrame:
     examples = restore_texts(fill_in_middle(read_table(spark, folder, "documents")))
     return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                            F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how common the links are in the corpus."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    how = TokenizerPair(os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model"))
+    found = align_documents(read_table(spark, folder, "documents"), how)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -42,12 +42,18 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.root, self.made = spark, workspace(spark, name), {}
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, **options: str) -> DataFrame:
         path = f"{self.root}/{name}-{len(self.made)}"
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         self.made[path] = table = self.spark.read.schema(df.schema).parquet(path)
         return table
 
+    def write_by(self, df: DataFrame, name: str, column: str) -> str:
+        """Write ``df`` with a folder for each value of ``column``, and return the table's path."""
+        path = f"{self.root}/{name}-by-{column}"
+        df.write.partitionBy(column).parquet(path)
+        return path
+
     def drop(self, *tables: DataFrame) -> None:
         jvm = self.spark._jvm
         for path in [p for p, t in self.made.items() if any(t is x for x in tables)]:
