@@ -1,26 +1,22 @@
 """Keyed tables on Parquet: append, delete by key, upsert and slice replace.
 
-A table is a folder of Parquet files partitioned by one column (the date for
-feature and prediction tables, the market type for the watch list).  Every
-change touches only the partitions that hold affected keys:
-
-* the new content of those partitions is computed and **staged** to a folder
-  under the shared checkpoint root, so a failure while computing leaves the
-  table as it was and the write never reads what it overwrites;
-* a list of the touched partitions, written beside the staged content, commits
-  the change: from then on it counts as made;
-* staged partitions then replace the live ones with a dynamic partition
-  overwrite; a partition that must end up empty is cleared with a static
-  ``INSERT OVERWRITE ... PARTITION`` (a dynamic overwrite would keep it).
-
-If a run stops while live partitions are being replaced, the next read or change
-of the table first repeats the replacement from the staged content, so it shows
-the table either before or after the change.  One writer per table is assumed.
+A table is partitioned by one column (the date for feature and prediction tables,
+the market type for the watch list).  A change reads only the partitions that hold
+affected keys, and writes their new content to a folder of its own::
+
+    table/change=00000007-5f0c/date=2024-12-31/part-....parquet
+    table/_versions/00000007
+
+The version file names the partition folders that make up the table.  It appears
+under its name in one step, after all data is written, so a change that fails at
+any point leaves the table as it was.  Reading writes nothing, and a DataFrame that
+was read before a change still shows the table of that time.  Folders that no later
+version names stay until someone deletes them; ``unused_folders`` lists them.  One
+writer per table at a time is assumed; of two, the second fails.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,20 +28,6 @@ class KeyViolation(ValueError):
     """A batch breaks the key or required-value rules of a table."""
 
 
-def _sql_literal(value, dtype: T.DataType) -> str:
-    if value is None:
-        raise KeyViolation("partition value must not be null")
-    if isinstance(dtype, T.DateType):
-        return f"DATE'{value}'"
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return str(int(value))
-    return "'" + str(value).replace("'", "''") + "'"
-
-
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
 class ParquetTable:
     """A keyed table stored as Parquet partitioned by ``partition``."""
 
@@ -59,39 +41,74 @@ class ParquetTable:
         self.required = list(required or key)
         self.columns = [f.name for f in schema.fields]
 
-    # -- reading ----------------------------------------------------------
-    def exists(self) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
-    def _path(self, path: str):
-        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+    # -- versions ---------------------------------------------------------
+    def _at(self, path: str):
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{path}")
         return where, where.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _finish_changes(self) -> None:
-        """Repeat replacements that were committed and then cut short, oldest first."""
-        where, fs = self._path(self.changes)
-        if not fs.exists(where):
-            return
-        for change in sorted((s.getPath() for s in fs.listStatus(where)), key=lambda p: p.getName()):
-            path = change.toString()
-            if self._has(f"{path}/touched/_SUCCESS") and not self._has(f"{path}/done"):
-                self._apply(path)
-                done, fs = self._path(f"{path}/done")
-                fs.mkdirs(done)
+    def _names(self, path: str) -> list:
+        where, fs = self._at(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(where)) if fs.exists(where) else []
+
+    def _current(self) -> tuple[int, list]:
+        """The latest version, 0 if there is none, and its partition folders."""
+        versions = [n for n in self._names("_versions") if n.isdigit()]
+        if not versions:
+            return 0, []
+        where, fs = self._at(f"_versions/{versions[-1]}")
+        stream = fs.open(where)
+        try:
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(versions[-1]), text.split("\n") if text else []
+
+    def _commit(self, version: int, folders: list) -> None:
+        temporary, fs = self._at(f"_versions/.{uuid.uuid4().hex}")
+        stream = fs.create(temporary)
+        stream.write("\n".join(folders).encode())
+        stream.close()
+        final, _ = self._at(f"_versions/{version:08d}")
+        if fs.exists(final) or not fs.rename(temporary, final):
+            raise RuntimeError(f"{self.path} was changed by another writer")
+
+    def _folder(self, value) -> str:
+        """Folder name of a partition value."""
+        escaped = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        return escaped(self.partition, None if value is None else str(value))
+
+    def _change(self, rows: DataFrame, replaced: list) -> None:
+        """Add ``rows`` and leave out what the partitions of the ``replaced`` values held."""
+        version, folders = self._current()
+        name = f"change={version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self._clustered(rows).write.partitionBy(self.partition).parquet(f"{self.path}/{name}")
+        gone = {self._folder(v) for v in replaced}
+        added = [f"{name}/{n}" for n in self._names(name) if n.startswith(f"{self.partition}=")]
+        self._commit(version + 1, [f for f in folders if f.split("/")[1] not in gone] + added)
+
+    def unused_folders(self) -> list:
+        """Folders of data that the current version doesn't name: replaced, or left by changes that failed."""
+        used = set(self._current()[1])
+        every = [f"{c}/{p}" for c in self._names("") if c.startswith("change=") for p in self._names(c) if p.startswith(f"{self.partition}=")]
+        return [f"{self.path}/{f}" for f in every if f not in used]
+
+    # -- reading ----------------------------------------------------------
+    def exists(self) -> bool:
+        return bool(self._names("_versions"))
 
-    def _has(self, path: str) -> bool:
-        where, fs = self._path(path)
-        return fs.exists(where)
+    def _read(self, folders: list) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{f}" for f in folders]).select(*self.columns)
 
     def read(self) -> DataFrame:
-        self._finish_changes()
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.path)
-        return df.select(*self.columns)
+        return self._read(self._current()[1])
+
+    def read_partitions(self, values: list) -> DataFrame:
+        """The rows of some partition values; only their folders are listed and read."""
+        wanted = {self._folder(v) for v in values}
+        return self._read([f for f in self._current()[1] if f.split("/")[1] in wanted])
 
     # -- helpers ----------------------------------------------------------
     def _conform(self, batch: DataFrame) -> DataFrame:
@@ -104,55 +121,6 @@ class ParquetTable:
         """
         return df.hint("rebalance", F.col(self.partition))
 
-    def _write_partitions(self, df: DataFrame, mode: str) -> None:
-        writer = self._clustered(df).write.mode(mode).partitionBy(self.partition)
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-
-    @property
-    def changes(self) -> str:
-        """Folder of staged changes, beside the table."""
-        return f"{self.path}__changes"
-
-    def _clear_partitions(self, values: list) -> None:
-        """Empty the named partitions with a static partition overwrite."""
-        if not values:
-            return
-        name = f"marketfold_clear_{uuid.uuid4().hex[:12]}"
-        ptype = self.schema[self.partition].dataType
-        data_fields = [f for f in self.schema.fields if f.name != self.partition]
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                          for f in data_fields)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({_ddl(self.schema)}) USING parquet "
-            f"PARTITIONED BY (`{self.partition}`) LOCATION '{self.path}'")
-        try:
-            for v in values:
-                self.spark.sql(
-                    f"INSERT OVERWRITE {name} PARTITION (`{self.partition}` = "
-                    f"{_sql_literal(v, ptype)}) SELECT {nulls} WHERE false")
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-    def _replace_partitions(self, new_rows: DataFrame, touched: list) -> None:
-        """Make the touched partitions hold exactly ``new_rows``."""
-        path = f"{self.changes}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        new_rows.write.mode("errorifexists").parquet(f"{path}/rows")
-        kind = T.StructType([self.schema[self.partition]])
-        self.spark.createDataFrame([(v,) for v in touched], kind).coalesce(1).write.parquet(f"{path}/touched")
-        self._apply(path)
-        where, fs = self._path(path)
-        fs.delete(where, True)
-
-    def _apply(self, path: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{path}/rows").select(*self.columns)
-        touched = [r[0] for r in self.spark.read.parquet(f"{path}/touched").collect()]
-        present = {r[0] for r in staged.select(self.partition).distinct().collect()}
-        if present:
-            self._write_partitions(staged, "overwrite")
-        self._clear_partitions([v for v in touched if v not in present])
-
     def _touched(self, batch: DataFrame) -> list:
         return [r[0] for r in batch.select(self.partition).distinct().collect()]
 
@@ -170,35 +138,29 @@ class ParquetTable:
 
     # -- operations -------------------------------------------------------
     def create(self, df: DataFrame) -> "ParquetTable":
-        """Write a new table from ``df`` (the folder must not exist yet)."""
-        (self._clustered(self._conform(df)).write.mode("errorifexists")
-         .partitionBy(self.partition).parquet(self.path))
+        """Write a new table from ``df``."""
+        if self.exists():
+            raise ValueError(f"{self.path} exists")
+        self._change(self._conform(df), [])
         return self
 
     def append(self, batch: DataFrame) -> None:
         """Append rows; a null required value or a key already present fails the whole batch."""
-        self._finish_changes()
         batch = self._conform(batch)
         self.check_batch(batch)
-        if self.exists():
-            clash = batch.join(self.read().select(*self.key), self.key, "left_semi")
-            if not clash.limit(1).isEmpty():
-                raise KeyViolation("batch key already stored")
-        self._write_partitions(batch, "append")
+        clash = batch.join(self.read().select(*self.key), self.key, "left_semi")
+        if not clash.limit(1).isEmpty():
+            raise KeyViolation("batch key already stored")
+        self._change(batch, [])
 
     def upsert(self, batch: DataFrame) -> None:
         """Incoming rows replace stored rows with the same key; idempotent."""
         batch = self._conform(batch)
         self.check_batch(batch)
         touched = self._touched(batch)
-        if not touched:
-            return
-        if not self.exists():
-            self._write_partitions(batch, "append")
-            return
-        old = self.read().where(F.col(self.partition).isin(touched))
-        kept = old.join(batch.select(*self.key), self.key, "left_anti")
-        self._replace_partitions(kept.unionByName(batch), touched)
+        if touched:
+            kept = self.read_partitions(touched).join(batch.select(*self.key), self.key, "left_anti")
+            self._change(kept.unionByName(batch), touched)
 
     def merge_latest(self, batch: DataFrame, version_cols: list) -> None:
         """Per key keep the row with the greatest ``version_cols`` among stored and incoming.
@@ -211,36 +173,24 @@ class ParquetTable:
         if not touched:
             return
         rest = [c for c in self.columns if c not in self.key and c not in version_cols]
-        if self.exists():
-            combined = self.read().where(F.col(self.partition).isin(touched)).unionByName(batch)
-        else:
-            combined = batch
-        latest = combined.groupBy(*self.key).agg(
+        latest = self.read_partitions(touched).unionByName(batch).groupBy(*self.key).agg(
             F.max(F.struct(*version_cols, *rest)).alias("_v"))
         rows = latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in version_cols + rest])
-        self._replace_partitions(rows.select(*self.columns), touched)
+        self._change(rows.select(*self.columns), touched)
 
     def delete_keys(self, keys: DataFrame) -> None:
         """Remove the rows whose full key is listed; unknown keys are ignored."""
-        if not self.exists():
-            return
         keys = keys.select(*self.key).distinct()
-        hit = self.read().join(keys, self.key, "left_semi")
-        touched = self._touched(hit)
-        if not touched:
-            return
-        old = self.read().where(F.col(self.partition).isin(touched))
-        self._replace_partitions(old.join(keys, self.key, "left_anti"), touched)
+        stored = self.read_partitions(self._touched(keys)) if self.partition in self.key else self.read()
+        touched = self._touched(stored.join(keys, self.key, "left_semi"))
+        if touched:
+            self._change(self.read_partitions(touched).join(keys, self.key, "left_anti"), touched)
 
     def replace_partition(self, value, batch: DataFrame) -> None:
         """All rows with ``partition == value`` become ``batch`` (which may be empty)."""
-        self._finish_changes()
         batch = self._conform(batch)
-        stray = batch.where(~(F.col(self.partition) == F.lit(value)))
+        stray = batch.where(~F.col(self.partition).eqNullSafe(F.lit(value)))
         if not stray.limit(1).isEmpty():
             raise KeyViolation(f"batch rows outside {self.partition} = {value}")
         self.check_batch(batch)
-        if not self.exists():
-            self._write_partitions(batch, "append")
-            return
-        self._replace_partitions(batch, [value])
+        self._change(batch, [value])

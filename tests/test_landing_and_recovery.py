@@ -52,30 +52,53 @@ def test_white_space_around_symbols(spark):
     assert [r[0] for r in df.select(normalise_symbol("s")).collect()] == ["ABC", "ABC", "A BC"]
 
 
-def test_an_interrupted_replacement_is_finished_by_the_next_read(spark, tmp_path, monkeypatch):
+def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
     schema = spark.createDataFrame([], "date date, symbol string, x double").schema
     table = ParquetTable(spark, str(tmp_path / "t"), schema, ["date", "symbol"], "date")
     table.create(spark.createDataFrame([(d, s, 1.0) for d in days for s in "ab"], schema))
-    before, write = rows_of(table.read()), ParquetTable._write_partitions
-
-    def stop_before(self, df, mode):
-        raise OSError("executor lost")
+    opened, before = table.read(), rows_of(table.read())
+    batch = spark.createDataFrame([(days[0], "a", 2.0), (days[1], "c", 2.0)], schema)
 
-    def stop_after(self, df, mode):
-        write(self, df.where(F.col("date") == days[0]), mode)
+    def lost(*_):
         raise OSError("executor lost")
 
-    batch = spark.createDataFrame([(days[0], "a", 2.0), (days[1], "c", 2.0)], schema)
+    # half of the rows can't be computed
+    broken = batch.withColumn("x", F.when(F.col("symbol") == "c", F.raise_error(F.lit("lost")).cast("double")).otherwise(F.col("x")))
+    changes = [lambda: table.upsert(broken), lambda: table.replace_partition(days[1], broken.where("symbol = 'c'")), lambda: table.append(broken.where("symbol = 'c'"))]
+    for change in changes:
+        with pytest.raises(Exception, match="lost"):
+            change()
+        assert rows_of(table.read()) == before
+    # all is written, but doesn't count yet
+    with monkeypatch.context() as patched:
+        patched.setattr(ParquetTable, "_commit", lost)
+        for change in (lambda: table.upsert(batch), lambda: table.delete_keys(batch), lambda: table.replace_partition(days[0], batch.limit(0))):
+            with pytest.raises(OSError):
+                change()
+            assert rows_of(table.read()) == before
+    table.upsert(batch)
     after = sorted([r for r in before if r[:2] != (days[0], "a")] + [(days[0], "a", 2.0), (days[1], "c", 2.0)], key=str)
-    for stop in (stop_before, stop_after):
-        monkeypatch.setattr(ParquetTable, "_write_partitions", stop)
-        with pytest.raises(OSError):
-            table.upsert(batch)
-        monkeypatch.setattr(ParquetTable, "_write_partitions", write)
-        assert rows_of(table.read()) == after
+    assert rows_of(table.read()) == after and rows_of(opened) == before
     table.delete_keys(spark.createDataFrame([(days[1], s) for s in "abc"], "date date, symbol string"))
     assert rows_of(table.read()) == [r for r in after if r[0] != days[1]]
+    used = {f.rsplit("/", 1)[0] for f in table.read().inputFiles()}
+    unused = {f"file://{f}" for f in table.unused_folders()}
+    assert unused and not used & unused
+
+
+def test_two_writers_do_not_overwrite_each_other(spark, tmp_path, monkeypatch):
+    schema = spark.createDataFrame([], "date date, symbol string").schema
+    table = ParquetTable(spark, str(tmp_path / "t"), schema, ["date", "symbol"], "date")
+    row = lambda s: spark.createDataFrame([(dt.date(2024, 1, 1), s)], schema)
+    table.create(row("a"))
+    seen = table._current()
+    table.upsert(row("b"))
+    monkeypatch.setattr(ParquetTable, "_current", lambda self: seen)
+    with pytest.raises(RuntimeError):
+        table.upsert(row("c"))
+    monkeypatch.undo()
+    assert [r[1] for r in rows_of(table.read())] == ["a", "b"]
 
 
 def test_registered_models_keep_their_record(spark, data_dir):
