@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketfold.operators.filters import is_missing
-from marketfold.operators.selection import select_ranks
+from marketfold.operators.selection import exact_quantiles, select_ranks
 from marketfold.profiles import CV_FOLDS, IQR_THRESHOLD, SPLIT_SEED, TEST_FRACTION
 from marketfold.session import fixed
 
@@ -49,29 +49,17 @@ def iqr_bounds(df: DataFrame, inputs, threshold: float = IQR_THRESHOLD) -> DataF
     The inputs are checkpointed first: several passes read them, and what ``df``
     is made from is evaluated once.
     """
-    spark = df.sparkSession
-    long = _long_values(fixed(df.select(*inputs)), inputs)
-    counts = long.groupBy("feature").count()
-    targets = []
-    for p in (0.25, 0.75):
-        h = F.lit(p) * (F.col("count") - 1)
-        k0 = F.floor(h).cast("long")
-        targets += [
-            F.struct(F.lit(f"{p}_lo").alias("target"), F.lit(p).alias("p"), k0.alias("k")),
-            F.struct(F.lit(f"{p}_hi").alias("target"), F.lit(p).alias("p"),
-                     F.least(k0 + 1, F.col("count") - 1).alias("k"))]
-    t = counts.select("feature", "count", F.explode(F.array(*targets)).alias("t")).select(
-        "feature", "count", "t.target", "t.p", "t.k")
-    picked = select_ranks(long, ["feature"], "value", t.drop("count"), [0.25, 0.75])
-    pv = picked.groupBy("feature").pivot("target", ["0.25_lo", "0.25_hi", "0.75_lo", "0.75_hi"]).agg(
-        F.first("value"))
-    frac = {p: F.lit(p) * (F.col("count") - 1) - F.floor(F.lit(p) * (F.col("count") - 1))
-            for p in (0.25, 0.75)}
-    q = pv.join(counts, "feature").select(
-        "feature",
-        (F.col("`0.25_lo`") + frac[0.25] * (F.col("`0.25_hi`") - F.col("`0.25_lo`"))).alias("q1"),
-        (F.col("`0.75_lo`") + frac[0.75] * (F.col("`0.75_hi`") - F.col("`0.75_lo`"))).alias("q3"))
-    return _all_features(spark, inputs, _with_fences(q, threshold))
+    quartiles = exact_quantiles(fixed(df.select(*inputs)), list(inputs), [0.25, 0.75])
+    rows = [(c, *quartiles[c]) for c in inputs]
+    return _with_fences(df.sparkSession.createDataFrame(rows, "feature string, q1 double, q3 double"), threshold)
+
+
+def iqr_fences(df: DataFrame, inputs, threshold: float = IQR_THRESHOLD) -> dict:
+    """{input: (lower, upper)} of ``iqr_bounds``, for a ``df`` that is cheap to read several times."""
+    found = {}
+    for c, (q1, q3) in exact_quantiles(df, list(inputs), [0.25, 0.75]).items():
+        found[c] = (None, None) if q1 is None else (q1 - threshold * (q3 - q1), q3 + threshold * (q3 - q1))
+    return found
 
 
 def approx_iqr_bounds(df: DataFrame, inputs, threshold: float = IQR_THRESHOLD,

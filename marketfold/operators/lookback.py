@@ -24,8 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketfold.functions.dates import utc_date_of_timestamp
 from marketfold.profiles import COIN_LOOKBACK_BARS, STOCK_LOOKBACK_DAYS, STOCK_MIN_BARS
-from marketfold.sources.equity import PRICE_FIELDS
+from marketfold.sources.equity import PRICE_FIELDS, complete_quote, normalise_symbol
 
 ORD = "_ord"
 
@@ -136,3 +137,29 @@ def coin_lookback(bars: DataFrame, requests: DataFrame, lookback: int = COIN_LOO
         "symbol", "type", F.col("date").alias("request_date"), "bar_date",
         (F.col("seq") - F.col("first_seq")).cast("int").alias("bar_index"), "anchor_date",
         *PRICE_FIELDS)
+
+
+def bars_as_known(quotes: DataFrame, requests: DataFrame, hour: int = 12) -> DataFrame:
+    """Each request's lookback as it could be seen on its date at ``hour`` UTC.
+
+    A bar's versions follow each other in time, each from its fetch to the next
+    one with other values, so exactly one of them was current at a request's
+    moment.  ``quotes`` are landed rows and ``requests`` have symbol and date.
+    Returns the request's date as ``request_date``, and symbol, date and the five
+    values of the bars of the ``STOCK_LOOKBACK_DAYS`` up to it.
+    """
+    bar = Window.partitionBy("symbol", "date").orderBy("fetched_at", "fetch_id", *PRICE_FIELDS)
+    values = F.struct(*PRICE_FIELDS)
+    fetched = quotes.where(complete_quote()).select(
+        normalise_symbol("symbol").alias("symbol"), utc_date_of_timestamp("time").alias("date"), "fetched_at", "fetch_id", *PRICE_FIELDS)
+    versions = (fetched.withColumn("_new", ~values.eqNullSafe(F.lag(values).over(bar))).where("_new")
+                .withColumn("_until", F.lead("fetched_at").over(bar)))
+    width = STOCK_LOOKBACK_DAYS + 1
+    versions = versions.withColumn("_bucket", F.floor(_day() / width))
+    asked = requests.select("symbol", F.col("date").alias("request_date")).distinct()
+    day = _day("request_date")
+    asked = asked.select("*", F.timestamp_seconds(day.cast("long") * 86400 + hour * 3600).alias("_seen"),
+                         F.explode(F.array_distinct(F.array(F.floor((day - STOCK_LOOKBACK_DAYS) / width), F.floor(day / width)))).alias("_bucket"))
+    known = (F.col("fetched_at") <= F.col("_seen")) & (F.col("_until").isNull() | (F.col("_until") > F.col("_seen")))
+    recent = F.col("date").between(F.date_sub("request_date", STOCK_LOOKBACK_DAYS), F.col("request_date"))
+    return versions.join(asked, ["symbol", "_bucket"]).where(known & recent).select("symbol", "request_date", "date", *PRICE_FIELDS)

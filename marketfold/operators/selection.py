@@ -80,3 +80,41 @@ def select_ranks(values: DataFrame, group_cols: list, value_col: str, targets: D
     out = ranked.where(F.col("_r") == F.col("k")).select(
         *group_cols, "target", "k", value_col, *tie_cols)
     return out if direct is None else out.unionByName(direct)
+
+
+def exact_quantiles(df: DataFrame, columns: list, fractions: list, task_values: int = 10000,
+                    accuracy: int = DEFAULT_ACCURACY) -> dict:
+    """{column: [interpolated quantile of each fraction]} over values that are neither null nor NaN.
+
+    Every pass is one aggregate over all columns.  The values around a rank are
+    narrowed by sketches, each inside the last, until at most ``task_values`` are
+    left or all are equal; only these are sorted.  A column without values gives
+    None.
+    """
+    value = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns}
+    sizes = df.agg(*[F.count(value[c]) for c in columns]).first()
+    spots = [{"c": c, "at": p * (n - 1), "k": int(p * (n - 1)), "next": min(int(p * (n - 1)) + 1, n - 1), "below": 0, "inside": n, "lo": None, "hi": None}
+             for c, n in zip(columns, sizes) if n for p in fractions]
+
+    def held(s):
+        v = value[s["c"]]
+        return F.when((v >= s["lo"]) & (v <= s["hi"]), v) if s["lo"] is not None else v
+
+    while wide := [s for s in spots if s["inside"] > task_values and (s["lo"] is None or s["lo"] < s["hi"])]:
+        share = lambda s, k, side: min(max((k - s["below"]) / s["inside"] + side * 2 / accuracy, 0.0), 1.0)
+        ends = df.agg(*[F.percentile_approx(held(s), [share(s, s["k"], -1), share(s, s["next"], 1)], accuracy) for s in wide]).first()
+        counts = df.agg(*[F.struct(F.count_if(value[s["c"]] < lo), F.count_if(value[s["c"]] <= hi)) for s, (lo, hi) in zip(wide, ends)]).first()
+        before = [s["inside"] for s in wide]
+        for s, (lo, hi), (below, upto) in zip(wide, ends, counts):
+            if below <= s["k"] and s["next"] < upto:
+                s.update(lo=lo, hi=hi, below=below, inside=upto - below)
+        if before == [s["inside"] for s in wide]:
+            break
+    sort = [s for s in spots if s["lo"] is None or s["lo"] < s["hi"]]
+    picked = df.agg(*[F.slice(F.array_sort(F.collect_list(held(s))), s["k"] - s["below"] + 1, s["next"] - s["k"] + 1) for s in sort]).first() if sort else []
+    for s, values in zip(sort, picked):
+        s["lo"], s["hi"] = values[0], values[-1]
+    found = {c: [] for c in columns}
+    for s in spots:
+        found[s["c"]].append(s["lo"] + (s["at"] - s["k"]) * (s["hi"] - s["lo"]))
+    return {c: q or [None] * len(fractions) for c, q in found.items()}

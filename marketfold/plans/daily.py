@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from marketfold.operators.filters import NoRows
 from marketfold.operators.joins import scoring_set
-from marketfold.plans.feature_jobs import daily_features
+from marketfold.plans.feature_jobs import build_features, daily_features
 from marketfold.plans.scoring import market_scores, signal_digest
 from marketfold.plans.warehouse import Warehouse
-from marketfold.profiles import MARKET_TYPES, STOCK, profile
+from marketfold.profiles import MARKET_TYPES, PREDICTION_VERSION, STOCK, STOCK_LOOKBACK_DAYS, profile
 from marketfold.session import fixed
+from marketfold.sources.equity import equity_bars_between
+from marketfold.sources.klines import kline_bars
 
 log = logging.getLogger(__name__)
 
@@ -80,3 +82,33 @@ def daily_run_all_markets(spark: SparkSession, landed: str, wh: Warehouse, run_d
     if not out.limit(1).isEmpty():
         wh.table("prediction_results").upsert(out)
     return out
+
+
+def prediction_backfill(spark: SparkSession, landed: str, wh: Warehouse, run_date: _dt.date,
+                        version: str = PREDICTION_VERSION, stage: str = "Production", markets=MARKET_TYPES) -> DataFrame:
+    """Score the days that daily runs missed, and add the new predictions.
+
+    From a market's earliest stored prediction to ``run_date``, every active
+    target with a bar but no prediction of ``version`` is scored as on that day.
+    Features come from landed bars, so stored feature rows have no influence.
+    """
+    stored = wh.read("prediction_results")
+    targets = wh.read("watch_targets").where(F.col("status") == 1)
+    first = {r["type"]: r["first"] for r in stored.groupBy("type").agg(F.min("date").alias("first")).collect()}
+    coins = fixed(kline_bars(spark, landed)) if any(m in first for m in markets if m != STOCK) else None
+    parts = []
+    for market in (m for m in markets if first.get(m)):
+        bars = equity_bars_between(spark, landed, first[market] - _dt.timedelta(days=STOCK_LOOKBACK_DAYS), run_date) if market == STOCK else coins
+        had = stored.where((F.col("type") == market) & (F.col("version") == version)).select("symbol", "date")
+        active = targets.where(F.col("type") == market).select("symbol").distinct()
+        missed = (bars.where(F.col("date").between(F.lit(first[market]), F.lit(run_date))).select("symbol", "date")
+                  .join(active, "symbol", "left_semi").join(had, ["symbol", "date"], "left_anti"))
+        features = build_features(spark, landed, market, missed, bars=bars)
+        parts.append(market_scores(features, wh.read("model_registry"), market, stage, version))
+    if not parts:
+        return spark.createDataFrame([], "date date, symbol string, version string, type string, prediction double")
+    for more in parts[1:]:
+        parts[0] = parts[0].unionByName(more)
+    batch = fixed(parts[0])
+    wh.table("prediction_results").append(batch)
+    return batch

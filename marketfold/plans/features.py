@@ -41,7 +41,7 @@ from pyspark.sql import types as T
 from marketfold.functions import recursive
 from marketfold.functions.indicators import (FOLD_FIELDS, RECURSIVE_COLUMNS, fold_inputs,
                                              recursive_fold, with_bar_index, with_bounded_indicators)
-from marketfold.operators.lookback import ORD, mark_requests, union_requests
+from marketfold.operators.lookback import ORD, bars_as_known, mark_requests, union_requests
 from marketfold.profiles import (COIN_LOOKBACK_BARS, PENNY_FEATURE_COLUMNS, STOCK_FEATURE_COLUMNS,
                                  STOCK_LOOKBACK_DAYS, STOCK_MIN_BARS)
 from marketfold.sources.equity import PRICE_FIELDS
@@ -119,6 +119,19 @@ def stock_features(bars: DataFrame, requests: DataFrame, min_bars: int = STOCK_M
     return _assemble(b, keep, F.col("_n"), STOCK_FEATURE_COLUMNS, engine, days)
 
 
+def features_as_known(quotes: DataFrame, requests: DataFrame, min_bars: int = STOCK_MIN_BARS) -> DataFrame:
+    """Stock feature rows computed from what had been fetched when each request's run started.
+
+    Two requests of a symbol may see other values of the same bar, so each gets a
+    series of its own, named after symbol and date.
+    """
+    series = F.concat_ws("\n", "symbol", F.col("request_date").cast("string"))
+    bars = bars_as_known(quotes, requests).withColumn("symbol", series)
+    asked = requests.select(F.concat_ws("\n", "symbol", F.col("date").cast("string")).alias("symbol"), "date")
+    found = stock_features(bars, asked, min_bars)
+    return found.withColumn("symbol", F.substring_index("symbol", "\n", 1))
+
+
 def coin_features(bars: DataFrame, requests: DataFrame, close_to_sma: bool = False,
                   lookback: int = COIN_LOOKBACK_BARS, engine: str | None = None) -> DataFrame:
     """Coin feature rows for requests, one per distinct anchor bar.
