@@ -67,7 +67,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], how: Decontamination):
         self.how, half = how, how.passage_words // 2
         parts = []
-        self.ids, self.grams, self.sizes = [], [], []
+        self.ids, self.grams, self.sizes, self.answers = [], [], [], []
         for item_id, text in items:
             words = _words(text)
             if len(words):
@@ -75,7 +75,8 @@ class ItemIndex:
                 if len(question) < how.gram_words:
                     question = words
                 self.sizes.append(min(how.gram_words, len(question)))
-                self.grams.append([np.unique(ta.ngram_hashes(w, n)) for w, n in ((question, self.sizes[-1]), (answer, how.gram_words))])
+                self.grams.append([np.unique(ta.ngram_hashes(w, n)) for w, n in ((question, self.sizes[-1]), (answer, self.answer_words(answer)))])
+                self.answers.append(self.answer_words(answer))
                 self.ids.append(item_id)
                 parts += [(len(self.ids) - 1, words[i:i + half]) for i in range(0, len(words), half)]
         parts.sort(key=lambda p: len(p[1]))
@@ -153,12 +154,28 @@ class ItemIndex:
                 best[found] = max(best.get(found, 0.0), float(score[row, part]))
         return best
 
+    def answer_words(self, answer: np.ndarray) -> int:
+        """Words per sequence of an answer; one shorter than the usual sequence is looked for as a whole."""
+        return min(self.how.gram_words, max(len(answer), 1))
+
     def verify(self, item: int, words: np.ndarray) -> tuple[float, float | None]:
-        """Shares of the question's and the answer's word sequences that a text holds."""
-        shares = []
-        for grams, size in zip(self.grams[item], (self.sizes[item], self.how.gram_words)):
-            shares.append(float(np.isin(grams, ta.ngram_hashes(words, size)).mean()) if len(grams) else None)
-        return tuple(shares)
+        """Shares of the question's and the answer's word sequences that a text holds.
+
+        An answer of one sequence may be a common word: it counts within a passage's
+        length of the question only.
+        """
+        question, answer = self.grams[item]
+        asked = ta.ngram_hashes(words, self.sizes[item])
+        share = float(np.isin(question, asked).mean())
+        if not len(answer):
+            return share, None
+        given = ta.ngram_hashes(words, self.answers[item])
+        if len(answer) == 1:
+            where = np.flatnonzero(np.isin(asked, question))
+            at = np.flatnonzero(given == answer[0])
+            low, high = (np.searchsorted(where, at + side * self.how.passage_words) for side in (-1, 1))
+            return share, float((high > low).any())
+        return share, float(np.isin(answer, given).mean())
 
 
 def find_contaminated(docs: DataFrame, items: DataFrame, how: Decontamination = Decontamination()) -> DataFrame:
@@ -166,7 +183,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame, how: Decontamination =
 
     Columns: doc_id, item_id, score (the best passage's share of the item's own
     BM25 score), question_overlap and answer_overlap (null if the item has no
-    answer of its own or one of too few words to tell).  ``items`` has item_id
+    answer of its own).  ``items`` has item_id
     and text.  Null and empty texts, on either side, match nothing.  Repeated
     documents and items each give their rows.  Extra columns are ignored.
 

@@ -26,7 +26,7 @@ SENTENCE_BYTES = 20
 def _windows(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, texts = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for first, last, data, offsets in ta.text_blocks(batch.column(1)):
                 lines, _, bounds = ta.line_hashes(data, offsets, SENTENCE_BYTES)
                 counts = np.diff(bounds)
@@ -37,10 +37,10 @@ def _windows(docs: DataFrame) -> DataFrame:
                 passages = np.concatenate([ta.ngram_hashes(lines, n)[at] for n, at in enumerate(begins, 1)])
                 at = np.concatenate(begins)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(passages.view(np.int64)), pa.array(ids[first:last][owner[at]]), pa.array(line[at].astype(np.int32))],
-                    ["passage", "doc_id", "line"])
+                    [pa.array(passages.view(np.int64)), pa.array(ids[first:last][owner[at]]),
+                     pa.array(texts[first:last][owner[at]]), pa.array(line[at].astype(np.int32))], ["passage", "doc_id", "of", "line"])
 
-    return docs.mapInArrow(run, "passage bigint, doc_id bigint, line int")
+    return docs.mapInArrow(run, "passage bigint, doc_id bigint, of bigint, line int")
 
 
 def _join_kept(pieces: list[bytes], drop: np.ndarray) -> bytes:
@@ -95,14 +95,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Lines end at a line feed or with a sentence of 20 bytes or more, and are
     compared byte by byte; lines without a word do not count, and go with the
     line before them.  A later copy of a whole document comes back empty.  Null and empty texts have
-    no lines and come back empty.  Rows with one doc_id are one document, so its
-    copies do not remove each other.  Rows with a null doc_id stay as they are.
+    no lines and come back empty.  Rows with equal doc_id and text are one document,
+    so its copies do not remove each other; other texts with that doc_id are documents
+    of their own.  Rows with a null doc_id stay as they are.  Further columns are not
+    read.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("of"))
     windows = _windows(docs.where("doc_id is not null"))
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "of", "line")
     repeated = (windows.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .where("first <> last").select("passage", "first"))
     later = (windows.join(repeated, "passage").where(place != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
-    return _without(docs.join(later, "doc_id", "left"), ["doc_id"])
+             .groupBy("doc_id", "of").agg(F.collect_set("line").alias("gone")))
+    return _without(docs.join(later, ["doc_id", "of"], "left"), ["doc_id"])

@@ -124,13 +124,21 @@ def mix_sources(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
     Columns: doc_id, source, size (words of the text), source_size, target (of
     the source, in words), copies and taken (copies times size).  ``docs`` needs
     doc_id, source and text.  Null and empty texts have size 0 and no copies.
-    A null source is a source of its own.  Repeated rows are documents of their
-    own.  What separates a source from its target is less than a document; only
+    A null source is a source of its own.  Every row is a document of its own, also
+    if its doc_id is null or repeated.  What separates a source from its target is less than a document; only
     a source of very few documents can be off by much.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sized = scratch.write(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sized = scratch.write(docs.select("doc_id", "source", size.alias("size"), F.monotonically_increasing_id().alias("row")), "sizes")
+    if sized.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _mix(sized.drop("row"), how, scratch)
+    mixed = _mix(sized.select(F.col("row").alias("doc_id"), "source", "size"), how, scratch)
+    return mixed.withColumnRenamed("doc_id", "row").join(sized.select("row", "doc_id"), "row").select(mixed.columns)
+
+
+def _mix(sized: DataFrame, how: Mixture, scratch: Scratch) -> DataFrame:
+    """``mix_sources`` for documents of known size, each with an id of its own."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("n"))
     sources = scratch.write(sources, "sources")
     targets = source_targets(sources.drop("n"), how).withColumnsRenamed({"source": "of"})

@@ -33,7 +33,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfold.llm import text_arrays as ta
@@ -242,7 +242,7 @@ def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> t
 def _possible_links(join: JaccardJoin):
     """Links that the sketches of a pair of blocks do not rule out."""
     def run(table: pa.Table) -> pa.Table:
-        side, ids, sizes = (table[c].to_numpy() for c in ("side", "doc_id", "n_shingles"))
+        side, ids, sizes = (table[c].to_numpy() for c in ("side", "member", "n_shingles"))
         sketches = np.stack([np.frombuffer(x.as_py(), np.uint64) for x in table["sketch"]])
         a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         within = table["low"][0] == table["high"][0]
@@ -259,16 +259,16 @@ def _possible_links(join: JaccardJoin):
 
 
 def _in_blocks(members: DataFrame, most: int, ngrams: int) -> DataFrame:
-    """Add ``block`` and ``blocks`` to the members (doc_id, n_shingles, family) of families of two or more."""
+    """Add ``block`` and ``blocks`` to the members (member, n_shingles, family) of families of two or more."""
     blocks = F.greatest(F.ceil(F.count("*") / most), F.ceil(F.sum("n_shingles") / ngrams))
     sizes = members.groupBy("family").agg(blocks.cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    return members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
 
 
 def _count_links(join: JaccardJoin):
     def run(table: pa.Table) -> pa.Table:
         side = table["side"].to_numpy()
-        ids = table["doc_id"].to_numpy()
+        ids = table["member"].to_numpy()
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]]
         a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         left, right = [sets[i] for i in a], [sets[i] for i in b]
@@ -284,12 +284,17 @@ def _count_links(join: JaccardJoin):
 
 
 def _with_grams(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Add the n-gram sets of (text, doc_id, family, block, blocks), one row for each block pair."""
+    """Add the n-gram sets of (text, member, family, block, blocks), one row for each block pair.
+
+    A text whose set is another one, under the same doc_id, is left out.
+    """
     def run(batches):
         for batch in batches:
             ids, family, block, blocks = (batch.column(k).to_numpy() for k in range(1, 5))
             rows, kept = [], 0
             for i, grams in enumerate(_sets(batch.column(0), join.words)):
+                if not len(grams) or node_of(_identity(grams)[0], 0) != ids[i]:
+                    continue
                 for other in range(blocks[i]):
                     low, high = sorted((int(block[i]), other))
                     rows.append((int(family[i]), low, high, int(low != high and block[i] == high), int(ids[i]), grams.tobytes()))
@@ -300,11 +305,11 @@ def _with_grams(members: DataFrame, join: JaccardJoin) -> DataFrame:
             if rows:
                 yield _member_batch(rows)
 
-    return members.mapInArrow(run, "family bigint, low int, high int, side int, doc_id bigint, grams binary")
+    return members.mapInArrow(run, "family bigint, low int, high int, side int, member bigint, grams binary")
 
 
 def _member_batch(rows) -> pa.RecordBatch:
-    kinds = {"family": pa.int64(), "low": pa.int32(), "high": pa.int32(), "side": pa.int32(), "doc_id": pa.int64(), "grams": pa.binary()}
+    kinds = {"family": pa.int64(), "low": pa.int32(), "high": pa.int32(), "side": pa.int32(), "member": pa.int64(), "grams": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], list(kinds))
 
 
@@ -319,36 +324,42 @@ def near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     no part in links and has a null component_id.
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = scratch.write(describe(docs, join), "sets")
+    # a set is known by an id of its own; rep is the document whose text stands for it
+    own = F.col("set_a").bitwiseAND(F.lit(-2))
     groups = (sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
-              .agg(F.min("doc_id").alias("rep")))
+              .agg(F.min("doc_id").alias("rep")).withColumn("member", own))
     groups = scratch.write(groups, "groups")
 
-    by_mark = _marks(docs.where("doc_id is not null"), join)
-    first = F.min("node").over(Window.partitionBy("mark"))
-    alike = by_mark.select(F.col("node").alias("u"), first.alias("v")).where("u <> v").distinct()
+    by_mark = scratch.write(_marks(docs.where("doc_id is not null"), join), "marks")
+    # marks of one set alone bring nothing together
+    shared = by_mark.groupBy("mark").agg(F.min("node").alias("v"), F.max("node").alias("last")).where("v <> last").drop("last")
+    alike = by_mark.join(shared, "mark").where("node <> v").select(F.col("node").alias("u"), "v").distinct()
     families = scratch.write(connected_components(alike, scratch), "families")
+    scratch.drop(by_mark)
 
-    own = F.col("set_a").bitwiseAND(F.lit(-2))
-    nodes = groups.select(F.col("rep").alias("doc_id"), "n_shingles", F.posexplode(F.array(own, own.bitwiseOR(F.lit(1)))).alias("guest", "vertex"))
-    members = nodes.join(families, "vertex").select("doc_id", "n_shingles", "guest", F.col("component").alias("family"))
-    sketched = (_in_blocks(members, join.block_sketches, 64 * join.block_ngrams).join(sets.select("doc_id", "sketches"), "doc_id")
+    nodes = groups.select("member", "rep", "n_shingles", F.posexplode(F.array("member", F.col("member").bitwiseOR(F.lit(1)))).alias("guest", "vertex"))
+    members = nodes.join(families, "vertex").select("member", "rep", "n_shingles", "guest", F.col("component").alias("family"))
+    sketches = sets.select(own.alias("member"), F.col("doc_id").alias("rep"), "sketches")
+    sketched = (_in_blocks(members, join.block_sketches, 64 * join.block_ngrams).join(sketches, ["member", "rep"])
+                .dropDuplicates(["member", "rep", "guest"])
                 .withColumn("sketch", F.get("sketches", "guest")).where("sketch is not null")
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                        (F.col("block") > F.col("other")).cast("int").alias("side"), "doc_id", "n_shingles", "sketch"))
+                        (F.col("block") > F.col("other")).cast("int").alias("side"), "member", "n_shingles", "sketch"))
     possible = sketched.groupBy("family", "low", "high").applyInArrow(_possible_links(join), "u bigint, v bigint")
     alike = connected_components(possible, scratch)
-    members = (groups.select(F.col("rep").alias("vertex"), "n_shingles").join(alike, "vertex")
-               .select(F.col("vertex").alias("doc_id"), "n_shingles", F.col("component").alias("family")))
-    members = _in_blocks(members, join.block_members, join.block_ngrams).select("doc_id", "family", "block", "blocks")
+    members = groups.join(alike.withColumnRenamed("vertex", "member"), "member").select("member", "rep", "n_shingles", F.col("component").alias("family"))
+    members = _in_blocks(members, join.block_members, join.block_ngrams).select("member", F.col("rep").alias("doc_id"), "family", "block", "blocks")
     members = scratch.write(members, "members")
-    work = _with_grams(docs.select(F.col("doc_id").cast("bigint"), "text").join(small_side(members, 32), "doc_id")
-                       .select("text", "doc_id", "family", "block", "blocks"), join)
+    work = _with_grams(docs.join(small_side(members, 40), "doc_id").select("text", "member", "family", "block", "blocks"), join)
     links = work.groupBy("family", "low", "high").applyInArrow(_count_links(join), "u bigint, v bigint")
-    found = connected_components(links, scratch)
-
-    result = (sets.join(groups, ["set_a", "set_b", "n_shingles"], "left")
-              .join(found.withColumnRenamed("vertex", "rep"), "rep", "left")
-              .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep", "doc_id")).alias("component_id")))
-    return result
+    found = groups.join(connected_components(links, scratch).withColumnRenamed("vertex", "member"), "member")
+    found = scratch.write(found.select("member", "rep", "component"), "found")
+    least = found.groupBy("component").agg(F.min("rep").alias("component_id"))
+
+    named = groups.join(found.join(least, "component").select("member", "component_id"), "member", "left")
+    named = named.select("set_a", "set_b", "n_shingles", F.coalesce("component_id", "rep").alias("component_id"))
+    return (sets.join(named, ["set_a", "set_b", "n_shingles"], "left")
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))

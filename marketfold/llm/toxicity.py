@@ -80,8 +80,10 @@ def text_features(data: np.ndarray, offsets: np.ndarray, weak: np.ndarray, stron
     insulting = _is_in(words, insults)
     stems, _ = ta.stem_hashes(data, offsets, STEM_BYTES)
     is_weak, is_strong = (np.logical_or.reduce([_is_in(s, known) for s in stems.values()]) for known in (weak, strong))
-    # words within reach of a second-person word, in the whole block: a text's ends matter little
-    reach = np.convolve(_is_in(words, you), np.ones(2 * NEAR_WORDS + 1, np.int64))[NEAR_WORDS:NEAR_WORDS + len(words)] > 0 if len(words) else insulting
+    # words within reach of a second-person word of the same text
+    before = np.concatenate((np.zeros(1, np.int64), np.cumsum(_is_in(words, you))))
+    at, own = np.arange(len(words)), np.diff(bounds)
+    reach = before[np.minimum(at + NEAR_WORDS + 1, np.repeat(bounds[1:], own))] > before[np.maximum(at - NEAR_WORDS, np.repeat(bounds[:-1], own))]
     spaced, spaced_bounds = ta.word_hashes(data, offsets, alike=LOOKALIKES)
     plain, _ = ta.word_hashes(data, offsets)
     disguised = _is_in(spaced, insults) & (spaced != plain)
@@ -148,14 +150,15 @@ def learn_stems(labelled: DataFrame, least_ratio: float, strong_ratio: float) ->
     return np.sort(stems[ratios < strong_ratio]), np.sort(stems[ratios >= strong_ratio])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Per row of ``docs``: doc_id, score in 0 to 1, and predicted (1 from the threshold on).
+def score_toxicity(docs: DataFrame, labels: DataFrame, model: ToxicityModel = ToxicityModel(), key: str = "doc_id") -> DataFrame:
+    """Per row of ``docs``: its ``key``, score in 0 to 1, and predicted (1 from the threshold on).
 
     ``labels`` has doc_id and toxic; pass only rows that may be learned from.
     At most ``train_rows`` of them, chosen by hash, are used.  Null and empty
     texts get the score of a text without words.  If the labels hold fewer than
     two toxic or two clean texts in a part, there is nothing to learn from, and
-    every score is 0.  Null labels are left out; repeated rows score alike.
+    every score is 0.  Null labels are left out; equal texts score alike.  Further columns
+    are not read.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -167,7 +170,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, model: ToxicityModel = To
     parts = {"stems": F.col("part") < 4, "trees": F.col("part").between(4, 7), "calibration": F.col("part") > 7}
     sizes = sample.agg(*(F.count_if(p & (F.col("toxic") == y)) for p in parts.values() for y in (0, 1))).first()
     if min(sizes) < 2:
-        return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return docs.select(key, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
 
     weak, strong = learn_stems(sample.where(parts["stems"]), model.least_ratio, model.strong_ratio)
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
@@ -179,8 +182,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, model: ToxicityModel = To
         trees.transform(known.where(parts["calibration"])).select(raw.alias("raw"), F.col("toxic").cast("double").alias("toxic")))
     scratch.drop(sample)
 
-    scored = trees.transform(vector.transform(with_features(docs, ["doc_id"], weak, strong))).select("doc_id", raw.alias("raw"))
+    scored = trees.transform(vector.transform(with_features(docs, [key], weak, strong))).select(key, raw.alias("raw"))
     # the trees' own order decides within a level of the calibration
     score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.98 * F.col("calibrated") + 0.02 * F.col("raw")))
     return calibration.transform(scored).select(
-        "doc_id", score.alias("score"), (score >= model.threshold).cast("int").alias("predicted"))
+        key, score.alias("score"), (score >= model.threshold).cast("int").alias("predicted"))

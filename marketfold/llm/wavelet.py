@@ -15,6 +15,7 @@ writes to, and a lost task leaves nothing behind.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from dataclasses import dataclass
 
@@ -215,7 +216,9 @@ class WordIds:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block one after another, and where each text begins and ends in them."""
         text = data.tobytes()
-        fold = b"<|" not in text  # names of special tokens stay whole and are told apart by case
+        # Names of special tokens stay whole and are told apart by case.  A combining mark after a capital
+        # may have no composed form that it has after the small letter.
+        fold = b"<|" not in text and not ((b"\xcc" in text or b"\xcd" in text) and re.search(rb"[A-Z][\xcc\xcd]", text))
         starts = (piece_starts if fold else ta.word_starts)(data, offsets)
         words, bounds = ta.hashes_from(data, starts, fold_case=fold), np.searchsorted(starts, offsets)
         if not len(words):

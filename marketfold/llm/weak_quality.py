@@ -73,7 +73,9 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     again[1:] = words[1:] == words[:-1]
     inner = bounds[:-1][bounds[:-1] < len(words)]
     again[inner] = False
-    alone = signs[starts] & np.append(ta.SPACE[data], True)[starts + 1]
+    gap_after = np.append(ta.SPACE[data], True)
+    gap_after[offsets] = True
+    alone = signs[starts] & gap_after[starts + 1]
     distinct = lambda values, b: np.array([len(np.unique(values[x:y])) for x, y in zip(b[:-1], b[1:])])
     runs_of_three = [ta.ngram_hashes(words[a:b], 3) for a, b in zip(bounds[:-1], bounds[1:])]
     triples = np.array([1 - len(np.unique(x)) / len(x) if len(x) else 0.0 for x in runs_of_three])
@@ -82,6 +84,8 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     symbols = SYMBOLS[data]
     runs = np.zeros(len(data), bool)
     runs[2:] = signs[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
+    for k in range(2):  # a run lies within one text
+        runs[np.minimum(offsets[:-1] + k, offsets[1:])[np.diff(offsets) > k]] = False
     # a few characters more below the line, so that one sign does not condemn a short text
     return np.stack((
         ta.per_text(signs, offsets) / (size + 30), ta.per_text(symbols, offsets) / (size + 30), ta.per_text(runs, offsets) / n,
@@ -98,11 +102,13 @@ def votes(values: np.ndarray) -> np.ndarray:
     return np.where(values <= low, 1, np.where(values >= high, 2, 0))
 
 
-def hashed_features(data: np.ndarray) -> np.ndarray:
-    """A bucket for each three neighbouring characters, by their kinds."""
+def hashed_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bucket for each three neighbouring characters of a text, by their kinds."""
     kinds = KINDS[data].astype(np.uint64)
     codes = np.zeros(len(data), np.uint64)
     codes[:-2] = (kinds[:-2] * np.uint64(32) + kinds[1:-1]) * np.uint64(32) + kinds[2:]
+    ends = offsets[1:][offsets[1:] > 0]
+    codes[ends - 1] = codes[np.maximum(ends - 2, 0)] = 0
     return _bucket_of_code[codes]
 
 
@@ -139,8 +145,8 @@ def score_quality(docs: DataFrame, model: QualityModel = QualityModel()) -> Data
     ``weak_label`` is the labellers' joint probability that the text is good,
     ``score`` that of the linear model, and ``kept`` says whether the score
     reaches the limit.  The votes of all documents are counted; a bounded sample
-    of distinct texts, chosen by their hash, trains the linear model.  Null and empty texts
-    score 0.  Where all texts have one weak label, the score is that label.
+    of distinct texts, chosen by their hash, trains the linear model.  A score depends
+    on its own text alone.  Further columns are not read.  Null and empty texts score 0.  Where all texts have one weak label, the score is that label.
     """
     scratch, columns = Scratch(docs.sparkSession, "quality"), docs.select(F.col("doc_id").cast("bigint"), "text")
 
@@ -164,7 +170,7 @@ def score_quality(docs: DataFrame, model: QualityModel = QualityModel()) -> Data
             rows, labels = [], []
             for _, _, data, offsets in ta.text_blocks(batch.column(0)):
                 labels += good[_pattern(votes(measures(data, offsets)))].tolist()
-                buckets = hashed_features(data)
+                buckets = hashed_features(data, offsets)
                 rows += [np.bincount(buckets[a:b], minlength=BUCKETS) / (b - a) for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([ta.list_column(rows, pa.float64()), pa.array(labels, pa.float64())], ["x", "good"])
 
@@ -184,7 +190,10 @@ def score_quality(docs: DataFrame, model: QualityModel = QualityModel()) -> Data
             for _, _, data, offsets in ta.text_blocks(batch.column(1)):
                 size = np.diff(offsets)
                 weak.append(np.where(size > 0, good[_pattern(votes(measures(data, offsets)))], 0.0))
-                linear = ta.per_text(weights[hashed_features(data)], offsets) / np.maximum(size, 1) + constant
+                linear = np.zeros(len(size))
+                if len(data):  # each text is summed by itself, so that its neighbours don't change the rounding
+                    linear[size > 0] = np.add.reduceat(weights[hashed_features(data, offsets)], offsets[:-1][size > 0])
+                linear = linear / np.maximum(size, 1) + constant
                 scores.append(np.where(size > 0, 1 / (1 + np.exp(-np.clip(linear, -50, 50))), 0.0))
             weak, scores = (np.concatenate(x) if x else np.zeros(0) for x in (weak, scores))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weak), pa.array(scores), pa.array(scores >= model.least_score)],

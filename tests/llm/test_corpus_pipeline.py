@@ -36,3 +36,20 @@ def test_mixture_counts_every_row_for_itself(spark):
     assert any(r.doc_id is None for r in found)
     assert all(abs(taken[s] - target) <= 10 for s, target in targets.items())
     assert set(map(tuple, found)) <= set(rows)
+
+
+def test_leaks_go_by_their_own_text(spark, tmp_path):
+    item = "What is the old capital of the river country? It was never a large town."
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, item, "a"), (None, words(0), "a"), (3, f"{words(9)} {item}", "a"), (3, words(50), "a"), (4, None, "a")]
+    found = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
+def test_whole_run(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    found = corpus_pipeline.run(spark, folder)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert found.columns == [*docs.columns, "shard"] and found.select("shard").distinct().count() > 1
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert all(texts[r.doc_id] == r.text for r in found.collect())

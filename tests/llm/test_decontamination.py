@@ -54,3 +54,13 @@ def test_answers():
     assert split_answer("Who? Me.") == ("Who?", " Me.")
     assert split_answer("One thing. Another one. ") == ("One thing.", " Another one. ")
     assert split_answer("One sentence only") == ("One sentence only", "")
+
+
+def test_short_answers_stand_near_the_question(spark):
+    items = spark.createDataFrame([(1, "What is the old capital of the river country? Paris"), (2, "Which of the mills stands by the lake? The red")], "item_id long, text string")
+    filler = " ".join(f"w{k}" for k in range(400))
+    question = "What is the old capital of the river country?"
+    rows = [(1, f"{question} Paris."), (2, f"{question} Nobody knows."), (3, f"{question} {filler} Paris"), (4, f"{filler} {question} It is said to be paris"),
+            (5, "Which of the mills stands by the lake? The blue one, not a red one"), (6, "Which of the mills stands by the lake? the RED")]
+    found = find_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (4, 1), (6, 2)}

@@ -72,3 +72,10 @@ def test_initials_are_no_passage(spark):
 def test_the_text_before_does_not_move_cuts(spark):
     text = " Seen in early May. It was a good year. All were glad of it."
     assert left(spark, text, "A stop.", f"{text} The end came late.") == [text, "A stop.", "The end came late."]
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc"), (2, "x\ny\nz"), (2, "x\ny\nz"), (3, "x\ny\nz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in remove_repeated_passages(docs).collect()) == [
+        (1, "a\nb\nc"), (2, ""), (2, "x\ny\nz"), (2, "x\ny\nz"), (3, "")]

@@ -1,7 +1,7 @@
 """Targets by the rule as stated, and rounding that meets them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -62,3 +62,12 @@ def test_chances_hold_on_average(spark):
         for r in mix_sources(docs, Mixture(seed=seed)).collect():
             mean[r.source, r.size > 10] += r.copies / 120
     assert all(abs(mean["a", large] - 10 / 7) < 0.2 for large in (True, False))
+
+
+def test_rows_without_an_id_of_their_own(spark):
+    rows = [(None, "a b c " * 10, "x")] * 3000 + [(7, f"w{k} " * 20, "y") for k in range(2000)] + [(k, "a b c", "z") for k in range(500)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert Counter((r.doc_id, r.source) for r in found) == Counter((i, s) for i, _, s in rows)
+    for source, size in (("x", 30), ("y", 20), ("z", 3)):
+        mine = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= size

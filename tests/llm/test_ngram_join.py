@@ -79,3 +79,11 @@ def test_overlaps_of_rare_and_common_ngrams():
     truth = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
     assert (count_overlaps(sets, None, 64) == np.triu(truth, 1)).all()
     assert (count_overlaps(sets[:20], sets[20:], 1000) == truth[:20, 20:]).all()
+
+
+def test_texts_that_share_an_id_are_compared_each_by_its_own(spark):
+    long = [f"w{k}" for k in range(60)]
+    rows = [(5, " ".join(long)), (6, " ".join(long[:-1] + ["x"])), (5, "a short one"), (5, "a short one"), (9, "a short one"), (6, " ".join(long[::-1])),
+            (4, " ".join(long[::-1])), (None, " ".join(long))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), JaccardJoin(words=3, percent=90)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(5, 58, 5), (6, 58, 5), (5, 1, 5), (5, 1, 5), (9, 1, 5), (6, 58, 4), (4, 58, 4), (None, 58, None)], key=str)

@@ -1,9 +1,14 @@
 """Toxicity scores on held-out labels and on odd rows."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from marketfold.llm import text_arrays as ta
 from marketfold.llm.jobs import document_toxicity
-from marketfold.llm.toxicity import score_toxicity
+from marketfold.llm.toxicity import score_toxicity, text_features
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -38,3 +43,18 @@ def test_no_labels_and_no_documents(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [tuple(r) for r in score_toxicity(docs, labels).collect()] == [(1, 0.0, 0)]
     assert score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_features_depend_on_their_own_text(spark):
+    rnd = random.Random(3)
+    texts = ["stupid old mill", "you", "", "See you!", "it is you, idiot", "1d10t", "YOU and the long way to the stupid mill " * 3, "é you"]
+    known = np.zeros(0, np.uint64)
+
+    def features(some):
+        found = [text_features(data, offsets, known, known) for _, _, data, offsets in ta.text_blocks(pa.array(some))]
+        return np.concatenate(found, axis=1).T.tolist()
+
+    alone = {t: features([t])[0] for t in texts}
+    for _ in range(30):
+        some = rnd.choices(texts, k=12)
+        assert features(some) == [alone[t] for t in some]

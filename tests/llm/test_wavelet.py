@@ -1,12 +1,16 @@
 """Exact round trips of token shards, and queries on the wavelet matrix."""
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
-from marketfold.llm.wavelet import SHARD_SCHEMA, TokenShards, WaveletMatrix, matrix_of, read_documents, write_shards
+from marketfold.llm import text_arrays as ta
+from marketfold.llm.wavelet import SHARD_SCHEMA, TokenShards, WaveletMatrix, WordIds, matrix_of, read_documents, write_shards
 
 
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 3000])
@@ -44,3 +48,15 @@ def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_shards(docs, str(tmp_path / "none"), TokenShards(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     assert read_documents(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_combining_marks_and_capitals_of_any_script():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, rnd = Tokenizer.from_file(path), random.Random(5)
+    signs = ["J\u030c", "H\u0331", "T\u0308", "W\u030a", "Y\u030a", "j\u030c", "\u01f0", "ΟΔΟΣ", "İ", "É", "e\u0301", "E\u0301", "ß", "ẞ", "Mill", " ", "'s", "7", "."]
+    for _ in range(60):
+        texts = ["".join(rnd.choices(signs, k=rnd.randint(0, 12))) for _ in range(8)]
+        encoder = WordIds(path, 1000)
+        for _, _, data, offsets in ta.text_blocks(pa.array(texts)):
+            ids, cuts = encoder.encode(data, offsets)
+            assert [ids[a:b].tolist() for a, b in zip(cuts, cuts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]

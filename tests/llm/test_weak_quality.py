@@ -1,10 +1,14 @@
 """Labeller accuracies from simulated votes, held-out quality, and odd rows."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from marketfold.llm import text_arrays as ta
 from marketfold.llm.jobs import document_quality
-from marketfold.llm.weak_quality import QualityModel, estimate_labellers, score_quality
+from marketfold.llm.weak_quality import QualityModel, estimate_labellers, hashed_features, measures, score_quality
 
 
 def test_labellers_are_weighed_by_agreement():
@@ -44,3 +48,18 @@ def test_copies_do_not_fill_the_sample(spark):
     rows = list(enumerate(texts[first:] + [texts[first]] * 100))
     found = score_quality(spark.createDataFrame(rows, "doc_id long, text string"), QualityModel(train_rows=50)).collect()
     assert all(r.kept == (rows[r.doc_id][1] in good) for r in found)
+
+
+def test_measures_and_features_depend_on_their_own_text():
+    rnd = random.Random(3)
+    texts = ["Hi!", "!!!", "a", "", "mill -", "- mill", "##", "Who? Me. Me. Me.", "line\nline\n", "é..", "  x"]
+
+    def found(some):
+        ((_, _, data, offsets),) = ta.text_blocks(pa.array(some))
+        buckets = hashed_features(data, offsets)
+        return [(m.tolist(), buckets[a:b].tolist()) for m, a, b in zip(measures(data, offsets).T, offsets, offsets[1:])]
+
+    alone = {t: found([t])[0] for t in texts}
+    for _ in range(50):
+        some = rnd.choices(texts, k=10)
+        assert found(some) == [alone[t] for t in some]
