@@ -23,7 +23,7 @@ SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose key is in ``keys``, a written table of one column; null keys stay."""
+    """``docs`` without the rows whose key is in ``keys``, a written table of one column."""
     return docs.join(small_side(keys.distinct(), 8), keys.columns, "left_anti")
 
 
@@ -45,9 +45,10 @@ def by_row(keyed: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that are predicted to be toxic."""
-    scores = score_toxicity(docs, read_table(spark, folder, "labels"))
-    return without(docs, kept_table(scores.where("predicted = 1").select("doc_id"), "toxic"))
+    """Leave out documents that are predicted to be toxic; each row is judged by its own text."""
+    keyed = with_row_keys(docs)
+    scores = score_toxicity(keyed, read_table(spark, folder, "labels"), key="_row")
+    return without(keyed, kept_table(scores.where("predicted = 1").select("_row"), "toxic")).drop("_row")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,9 +67,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that contain benchmark items."""
-    leaks = find_contaminated(docs, read_table(spark, folder, "benchmark"))
-    return without(docs, kept_table(leaks.select("doc_id"), "leaks"))
+    """Leave out documents that contain benchmark items; each row is judged by its own text."""
+    keyed = with_row_keys(docs)
+    leaks = find_contaminated(by_row(keyed), read_table(spark, folder, "benchmark"))
+    return without(keyed, kept_table(leaks.select(F.col("doc_id").alias("_row")), "leaks")).drop("_row")
 
 
 def repeat_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
