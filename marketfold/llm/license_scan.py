@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfold.llm import text_arrays as ta
-from marketfold.llm.license_texts import LICENSES
+from marketfold.llm.license_texts import LICENSES, NAMES
 
 
 def increasing_run(values: list[int]) -> list[int]:
@@ -70,13 +70,10 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
 class LicenseIndex:
     """Word hashes of the known texts, and how many of a text's words each known word accounts for."""
 
-    def __init__(self, texts: dict[str, str]):
+    def __init__(self, texts: dict[str, str], required: dict[str, str]):
         self.names = list(texts)
-        column = pa.array(list(texts.values()))
-        self.words = []
-        for _, _, data, offsets in ta.text_blocks(column):
-            words, bounds = ta.word_hashes(data, offsets, gaps=ta.NOT_ALNUM)
-            self.words += [words[a:b] for a, b in zip(bounds, bounds[1:])]
+        self.words = _word_lists(list(texts.values()))
+        self.required = [x.tolist() for x in _word_lists([required.get(name, "") for name in self.names])]
         self.vocabulary = np.unique(np.concatenate(self.words))
         self.share = np.zeros((len(self.words), len(self.vocabulary)))
         for k, words in enumerate(self.words):
@@ -84,6 +81,11 @@ class LicenseIndex:
         self.known = np.zeros(1 << 16, bool)
         self.known[self.vocabulary & np.uint64(0xFFFF)] = True
 
+    def _named(self, k: int, matched: list) -> bool:
+        """Whether a match holds the words that text ``k`` requires."""
+        name = self.required[k]
+        return not name or any(matched[i:i + len(name)] == name for i in range(len(matched) - len(name) + 1))
+
     def find(self, words: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
         """Name, coverage, first and last word of the best match of each text that is covered enough."""
         at = np.flatnonzero(self.known[words & np.uint64(0xFFFF)])
@@ -99,23 +101,35 @@ class LicenseIndex:
             for begin in range(0, max(len(words) - size, 1), size):
                 inside = slice(*np.searchsorted(at, (begin, begin + 2 * size)))
                 if self.share[k][np.unique(terms[inside])].sum() >= max(least - 1e-9, best[0] + 1e-9):
-                    pairs = align(known, words[begin:begin + 2 * size].tolist())
-                    if len(pairs) / size > best[0]:
+                    near = words[begin:begin + 2 * size].tolist()
+                    pairs = align(known, near)
+                    if len(pairs) / size > best[0] and self._named(k, near[pairs[0][1]:pairs[-1][1] + 1]):
                         best = (len(pairs) / size, begin + pairs[0][1], begin + pairs[-1][1])
             if best[0] >= least:
                 found.append((self.names[k], best[0], int(best[1]), int(best[2])))
         return found
 
 
-def scan_licenses(docs: DataFrame, texts: dict[str, str] = LICENSES, least_coverage: float = 0.8) -> DataFrame:
+def _word_lists(texts: list[str]) -> list[np.ndarray]:
+    lists = []
+    for _, _, data, offsets in ta.text_blocks(pa.array(texts)):
+        words, bounds = ta.word_hashes(data, offsets, gaps=ta.NOT_ALNUM)
+        lists += [words[a:b] for a, b in zip(bounds, bounds[1:])]
+    return lists
+
+
+def scan_licenses(docs: DataFrame, texts: dict[str, str] = LICENSES, least_coverage: float = 0.8,
+                  required: dict[str, str] = NAMES) -> DataFrame:
     """One row per document and license text that it holds.
 
     Columns: doc_id, license, coverage (share of the known text's words that are
     matched in order), first_word and last_word (positions of the match among the
-    document's words).  Words are runs of letters and digits, without regard to
-    case.  Null and empty texts hold nothing; repeated rows repeat.
+    document's words).  ``required`` gives words that a match of a text must hold
+    without others between them: they tell licenses of one family apart.  Words are runs of letters and digits, without regard to
+    case.  Null and empty texts hold nothing; repeated rows repeat; further columns are
+    not read.
     """
-    index = LicenseIndex(texts)
+    index = LicenseIndex(texts, required)
 
     def run(batches):
         for batch in batches:

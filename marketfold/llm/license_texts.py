@@ -4,9 +4,19 @@ LICENSES = {
     "All rights reserved": "All rights reserved.",
     "Apache-2.0 statement": "Licensed under the Apache License, Version 2.0.",
     "MIT statement": "Released under the MIT License.",
+    "MPL-2.0 statement": "Licensed under the Mozilla Public License, Version 2.0.",
+    "GPL-2.0 statement": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0 statement": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1 statement": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0 statement": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0 statement": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "CC-BY-4.0 short statement": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0 short statement": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0 statement": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0 statement": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0 statement": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0 long statement": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC0-1.0 statement": "This work is dedicated to the public domain under CC0 1.0 Universal.",
     "Apache-2.0": """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
 the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
@@ -43,4 +53,28 @@ details.""",
     "MPL-2.0": """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "Unlicense": """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+commercial or non-commercial, and by any means.""",
+}
+
+# What a notice must say word for word: licenses of one family differ in these words alone.
+NAMES = {
+    "Apache-2.0 statement": "Apache License, Version 2.0",
+    "MIT statement": "MIT License",
+    "MPL-2.0 statement": "Mozilla Public License, Version 2.0",
+    "GPL-2.0 statement": "GNU General Public License, version 2",
+    "GPL-3.0 statement": "GNU General Public License, version 3",
+    "LGPL-2.1 statement": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0 statement": "GNU Lesser General Public License, version 3",
+    "AGPL-3.0 statement": "GNU Affero General Public License, version 3",
+    "CC-BY-4.0 short statement": "CC BY 4.0",
+    "CC-BY-SA-4.0 short statement": "CC BY-SA 4.0",
+    "CC-BY-NC-4.0 statement": "CC BY-NC 4.0",
+    "CC-BY-4.0 statement": "Attribution 4.0",
+    "CC-BY-SA-4.0 statement": "Attribution-ShareAlike 4.0",
+    "CC-BY-NC-4.0 long statement": "Attribution-NonCommercial 4.0",
+    "CC0-1.0 statement": "CC0 1.0",
+    "GPL": "GNU General Public License as published",
 }

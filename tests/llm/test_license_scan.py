@@ -34,3 +34,33 @@ def test_reserved_rights(spark):
     rows = [(1, "A tale of two mills.\nAll rights reserved."), (2, "All seats are reserved by rights.")]
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [tuple(r) for r in found] == [(1, "All rights reserved", 1.0, 5, 7)]
+
+
+def test_licenses_of_one_family_are_told_apart(spark):
+    notices = {
+        "Licensed under CC BY 4.0": {"CC-BY-4.0 short statement"},
+        "Licensed under CC BY-SA 4.0": {"CC-BY-SA-4.0 short statement"},
+        "Licensed under CC BY-NC 4.0": {"CC-BY-NC-4.0 statement"},
+        "Licensed under CC BY-ND 4.0": set(),
+        "Licensed under the Mozilla License, Version 2.0": set(),
+        "Licensed under the Mozilla Public License, Version 2.0": {"MPL-2.0 statement"},
+        "Licensed under the Apache License, Version 1.1": set(),
+        "This work is licensed under the GNU General Public License, version 2": {"GPL-2.0 statement"},
+        "This work is licensed under the GNU Lesser General Public License, version 3": {"LGPL-3.0 statement"},
+        "This work is licensed under the GNU Affero General Public License, version 3": {"AGPL-3.0 statement"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0 statement"},
+        "released under the Sony license": set(),
+        "released under the MIT license": {"MIT statement"},
+        LICENSES["GPL"].replace("GNU General", "GNU Affero General"): set(),
+    }
+    texts = list(notices)
+    rows = [(k, f"Notes on mills. {text}. Printed in spring.", "x") for k, text in enumerate(texts)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, license string")).collect()
+    assert {text: {r.license for r in found if r.doc_id == k} for k, text in enumerate(texts)} == notices
+
+
+def test_every_known_text_is_found_in_a_long_one(spark):
+    noise = " ".join(f"n{k}" for k in range(20_000))
+    rows = list(enumerate(f"{noise} {text} {noise}" for text in LICENSES.values()))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(k, name) for k, name in enumerate(LICENSES)} <= {(r.doc_id, r.license) for r in found if r.coverage == 1}
