@@ -32,7 +32,7 @@ from marketfold.llm import text_arrays as ta
 from marketfold.llm.tables import Scratch, open_folder
 
 FAN = 32  # rows that one task of a tree adds up, by bucket
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 COUNTS = "part bigint, bucket int, keys binary, counts binary"
 
 
@@ -147,7 +147,7 @@ def encode_documents(docs: DataFrame, how: TokenizerPair) -> DataFrame:
     def run(batches):
         both = vocabularies(how)
         for batch in batches:
-            for row, end, *_ in ta.text_blocks(batch.column(1)):
+            for row, end, *_ in ta.text_blocks(batch.column(1), 1 << 18):
                 texts = batch.column(1).slice(row, end - row).to_pylist()
                 a, b = both.encode([t or "" for t in texts])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), ta.list_column(a, pa.int32()),
