@@ -6,15 +6,20 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from marketfold.models.metrics import metric_intervals
 from marketfold.operators.gaps import bar_gaps
 from marketfold.operators.lookback import bars_as_known
 from marketfold.operators.selection import exact_quantiles
 from marketfold.plans import daily, rebuild
+from marketfold.plans.features import stock_features
 from marketfold.plans.walk_forward import walk_forward
-from marketfold.plans.warehouse import FEATURE_TABLES
-from marketfold.profiles import PENNY_COIN, STOCK
+from marketfold.plans.warehouse import FEATURE_TABLES, Warehouse
+from marketfold.profiles import PENNY_COIN, STOCK, STOCK_FEATURE_COLUMNS
 from marketfold.runs import seeded_warehouse
+from marketfold.sources.equity import PRICE_FIELDS, equity_bars_from_quotes
+from marketfold.streaming import ingest
 
 START = dt.date(2024, 1, 1)
 QUOTES = "fetch_id long, symbol string, fetched_at timestamp, time timestamp, open double, high double, low double, close double, volume double"
@@ -178,3 +183,68 @@ def test_missed_predictions_are_added_once(spark, data_dir):
     added = daily.prediction_backfill(spark, folder, wh, date).select("symbol", "date", "version", "type", "prediction").collect()
     assert added and set(map(repr, wh.read("prediction_results").collect())) == before | set(map(repr, added))
     assert daily.prediction_backfill(spark, folder, wh, date, markets=(STOCK,)).isEmpty()
+
+
+def test_intervals_are_those_of_resampling(spark):
+    rng = np.random.default_rng(8)
+    groups = {"small": 40, "large": 3000, "one class": 30}
+    rows = []
+    for name, n in groups.items():
+        label = np.zeros(n, int) if name == "one class" else (rng.random(n) < 0.4).astype(int)
+        score = np.round(np.clip(rng.normal(0.45 + 0.2 * label, 0.25), 0, 1), 2 if name == "small" else 6)
+        rows += [(name, int(y), float(p)) for y, p in zip(label, score)]
+    found = {(r.name, r.metric): r for r in metric_intervals(spark.createDataFrame(rows, "name string, label int, p1 double"), ["name"], 0.94, cells=100).collect()}
+    assert len(found) == 18
+
+    def plain(y, p):
+        told, signal = p >= 0.5, p >= 0.94
+        tp, share = (told & (y == 1)).sum(), lambda a, b: a / b if b else 0.0
+        precision, recall = share(tp, told.sum()), share(tp, (y == 1).sum())
+        pairs = p[y == 1][:, None] - p[y == 0][None, :]
+        return {"accuracy": (told == (y == 1)).mean(), "precision": precision, "recall": recall, "f1": share(2 * precision * recall, precision + recall),
+                "roc_auc": np.mean((pairs > 0) + (pairs == 0) / 2) if pairs.size else None, "signal_precision": share((signal & (y == 1)).sum(), signal.sum())}
+
+    for name, n in groups.items():
+        y, p = (np.array([r[k] for r in rows if r[0] == name]) for k in (1, 2))
+        drawn = [plain(y[at], p[at]) for at in rng.integers(0, n, (1500, n))]
+        for metric, value in plain(y, p).items():
+            r = found[name, metric]
+            assert r.n_rows == n and (r.value is None if value is None else r.value == pytest.approx(value, abs=1e-9))
+            some = [d[metric] for d in drawn if d[metric] is not None]
+            if value is None:
+                assert r.lower is None and r.upper is None
+            else:
+                slack = 1e-9 if name != "large" else 2e-4  # score ranges stand for their rows
+                assert np.quantile(some, 0.008) - slack <= r.lower <= np.quantile(some, 0.045) + slack
+                assert np.quantile(some, 0.955) - slack <= r.upper <= np.quantile(some, 0.992) + slack
+
+
+def test_streamed_features_equal_the_batch_after_a_restart(spark, data_dir, tmp_path, monkeypatch):
+    quotes = spark.read.parquet(f"{data_dir}/sf0.001/equity_quotes.parquet")
+    symbols = [r[0] for r in quotes.groupBy(F.upper(F.trim("symbol")).alias("s")).count().orderBy("count").limit(4).collect()]
+    quotes = quotes.where(F.upper(F.trim("symbol")).isin(symbols))
+    quotes.repartition(5, "fetch_id").write.parquet(str(tmp_path / "quotes"))
+    root = str(tmp_path / "store")
+    features = Warehouse(spark, root).table("stock_feature")
+    run = lambda: ingest.run_ingest(spark, str(tmp_path / "quotes"), "equity", root, f"{root}/_checkpoint", max_files_per_trigger=2, features=features)
+    with monkeypatch.context() as patched:
+        # the run stops after the second batch's bars are stored, before its features are
+        refresh, calls = ingest.refresh_features, []
+
+        def stops(*some):
+            calls.append(1)
+            if len(calls) == 2:
+                raise OSError("lost")
+            refresh(*some)
+
+        patched.setattr(ingest, "refresh_features", stops)
+        with pytest.raises(Exception, match="lost"):
+            run()
+    run()
+    bars = equity_bars_from_quotes(quotes).select("symbol", "date", *PRICE_FIELDS)
+    expected = stock_features(bars, bars.select("symbol", "date"))
+    as_text = lambda df: {(r.symbol, r.date): [None if v is None else float(f"{v:.9g}") for v in r[2:]] for r in df.select("date", "symbol", *STOCK_FEATURE_COLUMNS).collect()}
+    found, wanted = as_text(features.read()), as_text(expected)
+    assert wanted and found.keys() == wanted.keys()
+    for key, values in wanted.items():
+        assert found[key] == pytest.approx(values, rel=1e-8, abs=1e-9)
