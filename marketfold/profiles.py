@@ -71,6 +71,8 @@ LOGISTIC_C_GRID = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 TREE_DEPTH_GRID = [3, 5, 7, 9, None]
 TREE_MIN_LEAF_GRID = [1, 2, 4]
 TREE_IMPURITY_GRID = ["gini", "entropy"]
+# Fewest rows of a node that is split.
+TREE_MIN_SPLIT_GRID = [2, 5, 10]
 # Deepest tree Spark builds; stands for "unlimited".
 SPARK_MAX_TREE_DEPTH = 30
 
