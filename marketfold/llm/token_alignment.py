@@ -18,9 +18,11 @@ driver nor a task has to hold all pairs of a corpus.
 from __future__ import annotations
 
 import os
+import re
 from collections import OrderedDict
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ from marketfold.llm.tables import Scratch, open_folder
 
 FAN = 32  # rows that one task of a tree adds up, by bucket
 BLOCK_TOKENS = 1 << 18
+PIECE = re.compile(r"\s*\S+|\s+")
+KNOWN_PIECES = 200_000  # after so many, a worker forgets them
 COUNTS = "part bigint, bucket int, keys binary, counts binary"
 
 
@@ -101,6 +105,7 @@ class Vocabularies:
 
         self.a = Tokenizer.from_file(how.byte_level)
         self.a.encode_special_tokens = True
+        self.known: dict[str, list[int]] = {}
         self.b = SentencePieceProcessor(model_file=how.pieces)
         # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -109,6 +114,7 @@ class Vocabularies:
         for token, i in self.a.get_vocab().items():
             entries[i] = token
         self.a_bytes = pa.array([bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t in entries], pa.large_binary())
+        self.a_size = _lengths(self.a_bytes)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = pa.array([bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                                  for i, p in enumerate(pieces)], pa.large_binary())
@@ -117,13 +123,35 @@ class Vocabularies:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of each text by A and by B; none where the tokens don't spell the text."""
         spaced = [f" {t}" for t in texts]
-        a = [np.array(e.ids, np.int32) for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        a = self._byte_level_ids(spaced)
         b = [np.array(ids, np.int32) for ids in self.b.encode(texts, num_threads=1)]
         wanted = [s.encode() for s in spaced]
         whole = [bool(t) and x and y for t, x, y in zip(texts, _spell(a, self.a_bytes, wanted), _spell(b, self.b_bytes, wanted))]
         none = np.zeros(0, np.int32)
         return [x if w else none for x, w in zip(a, whole)], [x if w else none for x, w in zip(b, whole)]
 
+    def _byte_level_ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of A, tokenizing every distinct word with the white space before it once.
+
+        Byte-level tokenizers cut wherever white space follows another character
+        before they look for tokens, so a text's ids are those of these pieces in turn.
+        """
+        cut = [PIECE.findall(t) for t in texts]
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        new = {piece for pieces in cut for piece in pieces if piece not in self.known}
+        # pieces that begin with white space and end without can be tokenized as one text
+        joined = [piece for piece in new if piece[0] == " " and not piece[-1].isspace()]
+        alone = list(new.difference(joined))
+        self.known.update(zip(alone, (e.ids for e in self.a.encode_batch_fast(alone, add_special_tokens=False))))
+        if joined:
+            (found,) = self.a.encode_batch_fast(["".join(joined)], add_special_tokens=False)
+            ids = found.ids
+            ends = np.cumsum([len(piece.encode()) for piece in joined])
+            cuts = (np.searchsorted(np.cumsum(self.a_size[ids]), ends) + 1).tolist()
+            self.known.update(zip(joined, (ids[x:y] for x, y in zip([0, *cuts], cuts))))
+        return [np.array(list(chain.from_iterable(map(self.known.__getitem__, pieces))), np.int32) for pieces in cut]
+
 
 def _spell(ids: list[np.ndarray], table: pa.Array, texts: list[bytes]) -> list[bool]:
     """Whether the tokens of each text are its bytes."""

@@ -68,3 +68,10 @@ def test_every_pair_has_a_slot():
     for n in (0, 1, 2, 63, 1000, 200_000):
         keys = np.unique(rng.integers(0, 2**50, n, dtype=np.uint64))
         assert sorted(ta.PairSlots.build(keys)(keys)) == list(range(len(keys)))
+
+
+def test_pieces_have_the_ids_of_the_whole_text(how):
+    both, rnd = ta.Vocabularies(how), random.Random(9)
+    signs = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u200b", "a", "Mill", "'s", "'", "7", "é", "e\u0301", "漢", "😀", "...", "<|endoftext|>", "\x00"]
+    texts = ["".join(rnd.choices(signs, k=rnd.randint(0, 15))) for _ in range(4000)]
+    assert [x.tolist() for x in both._byte_level_ids(texts)] == [both.a.encode(t, add_special_tokens=False).ids for t in texts]
