@@ -5,8 +5,8 @@ Each landed row holds one request's JSON array of 12-element candle arrays
 not use).  Payloads overlap, a request made before a candle closed holds that
 candle provisional, and some payloads are truncated.
 
-A payload is parsed into its elements first and each element on its own, so an
-odd candle costs no other one.  Numbers keep their text until it is known to be
+An odd candle costs no other one: payloads that hold one are parsed element by
+element.  Numbers keep their text until it is known to be
 a plain number.  The reduction to one candle
 per (symbol, date) is a map-side combinable ``max`` of a struct led by the
 fetch time, as for equities.
@@ -33,26 +33,30 @@ def base_asset(pair: str | Column) -> Column:
 
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``candles`` (the text of each element) and ``bad_payload`` for invalid JSON.
+    """Payload rows with ``candles`` (each candle's elements as text) and ``bad_payload`` for invalid JSON.
 
-    The parser stops after the first value; inside an object, text that follows
-    the payload is an error too.  The validity check only parses again where
-    ``from_json`` already failed, because ``AND`` short-circuits.
+    One pass reads whole payloads.  It gives null where an element is no array; only
+    then are the elements read one by one.  The parser stops after the first value;
+    inside an object, text that follows the payload is an error too.
     """
     whole = F.concat(F.lit('{"v":['), "payload", F.lit("]}"))
-    values = F.from_json(whole, "v array<array<string>>")["v"]
-    candles = F.when(F.size(values) == 1, values[0])
-    return payloads.select(
+    p = payloads.select("fetch_id", "pair", "fetched_at", whole.alias("whole"),
+                        F.from_json(whole, "v array<array<array<string>>>")["v"].alias("regular"))
+    values = F.from_json("whole", "v array<array<string>>")["v"]
+    one_by_one = F.when(F.size(values) == 1, F.transform(values[0], lambda text: F.from_json(text, "array<string>")))
+    candles = F.when(F.size("regular") == 1, F.col("regular")[0]).otherwise(one_by_one)
+    return p.select(
         "fetch_id", "pair", "fetched_at", candles.alias("candles"),
-        (candles.isNull() & (F.try_parse_json(whole).isNull() | (F.size(values) != 1))).alias("bad_payload"))
+        (candles.isNull() & (F.try_parse_json("whole").isNull() | (F.size(values) != 1))).alias("bad_payload"))
 
 
 def versioned_kline_bars(payloads: DataFrame) -> DataFrame:
-    """One row per (symbol, date) with the candle of the latest fetch, version kept."""
-    p = parsed_payloads(payloads).where(F.col("candles").isNotNull())
-    c = p.select("fetch_id", "fetched_at", base_asset("pair").alias("symbol"),
-                 F.explode("candles").alias("text")).select(
-                     "fetch_id", "fetched_at", "symbol", F.from_json("text", "array<string>").alias("e"))
+    """One row per (symbol, date) with the candle of the latest fetch, version kept.
+
+    ``explode_outer`` keeps the optimiser from adding a filter that parses each payload again.
+    """
+    c = parsed_payloads(payloads).select("fetch_id", "fetched_at", base_asset("pair").alias("symbol"),
+                                         F.explode_outer("candles").alias("e"))
     texts = [F.get(F.col("e"), k) for k in range(6)]
     nums = [F.when(t.rlike(NUMBER), t.try_cast("double")) for t in texts]
     usable = F.size("e") >= 6

@@ -39,12 +39,13 @@ def test_an_odd_candle_costs_no_other(spark):
     payloads = {
         "AUSDT": f"[{good[0]}, null, {good[1]}, {{\"a\": 1}}, 7, [1, 2], {good[2]}]",
         "BUSDT": f"[{good[0]}]xyz", "CUSDT": f"[{good[0]}, [", "DUSDT": "[]", "EUSDT": f"[{good[0]}]]",
+        "GUSDT": f"[{good[0]}],[{good[1]}]", "HUSDT": "7", "IUSDT": None,
         "FUSDT": f'[{good[0]}, [{2 * DAY}, "NaN", "1", "1", "1", "1"], [{3 * DAY}, "1.5d", "1", "1", "1", "1"]]'}
     landed = spark.createDataFrame([(k, p, "1d", "20240101", 9, dt.datetime(2024, 1, 1), t) for k, (p, t) in enumerate(payloads.items())],
                                    "fetch_id long, pair string, interval string, end_date string, candle_limit int, fetched_at timestamp, payload string")
     bars = kline_bars_from_payloads(landed).groupBy("symbol").count()
     assert dict(map(tuple, bars.collect())) == {"A": 3, "F": 1}
-    assert {r.symbol for r in payload_rejects(landed).collect()} == {"BUSDT", "CUSDT", "EUSDT"}
+    assert {r.symbol for r in payload_rejects(landed).collect()} == {"BUSDT", "CUSDT", "EUSDT", "GUSDT"}
 
 
 def test_white_space_around_symbols(spark):
