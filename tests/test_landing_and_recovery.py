@@ -45,7 +45,7 @@ def test_an_odd_candle_costs_no_other(spark):
                                    "fetch_id long, pair string, interval string, end_date string, candle_limit int, fetched_at timestamp, payload string")
     bars = kline_bars_from_payloads(landed).groupBy("symbol").count()
     assert dict(map(tuple, bars.collect())) == {"A": 3, "F": 1}
-    assert {r.symbol for r in payload_rejects(landed).collect()} == {"BUSDT", "CUSDT", "EUSDT", "GUSDT"}
+    assert {r.symbol for r in payload_rejects(landed).collect()} == {"BUSDT", "CUSDT", "EUSDT", "GUSDT", "IUSDT"}
 
 
 def test_white_space_around_symbols(spark):
