@@ -9,8 +9,9 @@ from the rest, and the overlaps counted per fragment are summed per pair.
 1. Candidates.  Linked documents of similar size differ in at most D n-grams.
    With more than D fragments, at least one fragment is the same in both, so
    only documents that share a whole fragment need counting.  A fragment holds
-   several n-grams: a passage or line that very many documents contain does
-   not bring them together, as a shared single n-gram would.
+   several n-grams, and linked documents share more than one: each leaves out
+   its most frequent ones as far as the rest suffices, so a passage or line that
+   very many documents contain does not bring them together.
 2. Families.  Documents connected by equal fragments form a family; families
    are found from one edge per document and fragment, never from all pairs.
 3. Sketches.  Documents that share a long passage can form a large family
@@ -33,7 +34,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfold.llm import text_arrays as ta
@@ -62,6 +63,10 @@ class JaccardJoin:
         """The most n-grams in which linked sets of ``total`` n-grams together can differ."""
         return total * (100 - self.percent) // (100 + self.percent)
 
+    def own_differences(self, size: int, largest: int) -> int:
+        """The most n-grams in which a set of ``size`` differs from a linked one of up to ``largest``."""
+        return self.differences(size + min(largest, 100 * size // self.percent))
+
     def schemes(self, size: int) -> list[tuple[int, int]]:
         """Size classes in which a set can have partners, and the largest set of each."""
         bounds = self.classes(size)
@@ -97,20 +102,23 @@ def _identity(grams: np.ndarray) -> tuple[int, int]:
     return tuple(int(x.astype(np.int64)) for x in (mixed.sum(dtype=np.uint64), ta.mix(mixed).sum(dtype=np.uint64)))
 
 
-def fragment_marks(grams: np.ndarray, differences: int, scheme: int) -> np.ndarray:
-    """A hash of each fragment of a set; sets that differ in at most ``differences`` share one.
+def fragment_marks(grams: np.ndarray, differences: int, scheme: int, own_differences: int) -> tuple[np.ndarray, int]:
+    """A hash of each fragment of a set, and how many of them it shares at least with each linked set.
 
-    There are some more fragments than needed, so that those without n-grams
-    can usually be left out.
+    ``differences`` is the most n-grams in which linked sets of the size class
+    differ, ``own_differences`` the most for this set.  There are some more
+    fragments than needed, so that those without n-grams can usually be left out.
     """
     fragments = differences + 3 + differences // 7
     part = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
     first = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1))
     used, sums = part[first], np.add.reduceat(ta.mix(grams), first)
-    if len(used) <= differences:
+    least = len(used) - own_differences
+    if least < 1:
+        least = 1
         empty = np.setdiff1d(np.arange(fragments, dtype=np.uint64), used)
         used, sums = np.concatenate((used, empty)), np.concatenate((sums, np.zeros(len(empty), np.uint64)))
-    return ta.mix(sums ^ ta.mix(used * np.uint64(1024) + np.uint64(scheme + 1)))
+    return ta.mix(sums ^ ta.mix(used * np.uint64(1024) + np.uint64(scheme + 1))), least
 
 
 def odd_sketch(grams: np.ndarray, largest: int) -> bytes:
@@ -144,27 +152,44 @@ def describe(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _marks(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Fragment marks of every distinct set: mark, and the set within its size class."""
+    """Fragment marks of every distinct set: mark, the set within its size class, and how many it shares with each linked set."""
     def run(batches):
         done = set()
         for batch in batches:
-            marks, nodes, counted = [], [], 0
+            marks, nodes, least, counted = [], [], [], 0
             for grams in _sets(batch.column(0), join.words):
                 if not len(grams) or (a := _identity(grams)[0]) in done:
                     continue
                 done.add(a)
                 for guest, (scheme, largest) in enumerate(join.schemes(len(grams))):
                     if differences := join.differences(2 * largest):
-                        marks.append(fragment_marks(grams, differences, scheme))
-                        nodes.append(np.full(len(marks[-1]), node_of(a, guest), np.int64))
+                        found, shared = fragment_marks(grams, differences, scheme, join.own_differences(len(grams), largest))
+                        marks.append(found)
+                        nodes.append(np.full(len(found), node_of(a, guest), np.int64))
+                        least.append(np.full(len(found), shared, np.int32))
                         counted += len(marks[-1])
                 if counted > 1 << 18:
-                    yield _long_batch(marks, nodes)
-                    marks, nodes, counted = [], [], 0
+                    yield _long_batch(marks, nodes, least)
+                    marks, nodes, least, counted = [], [], [], 0
             if marks:
-                yield _long_batch(marks, nodes)
+                yield _long_batch(marks, nodes, least)
+
+    return docs.select("text").mapInArrow(run, "mark bigint, node bigint, least int")
+
 
-    return docs.select("text").mapInArrow(run, "mark bigint, node bigint")
+def _telling_marks(marks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Marks (mark, node) that suffice to bring every two linked sets together.
+
+    A set shares ``least`` marks or more with each linked one.  In one order of all
+    marks, from the most frequent, the last mark that two linked sets share is
+    therefore never among the first ``least - 1`` of either, and these can go: a
+    passage that very many texts contain brings nothing together by itself.
+    """
+    same = Window.partitionBy("mark")
+    shared = (marks.select("*", F.count("*").over(same).alias("n"), F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
+              .where("low <> high").drop("low", "high"))
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("n"), "mark"))
+    return scratch.write(shared.withColumn("place", place).where("place >= least").select("mark", "node"), "marks")
 
 
 def node_of(set_a: int, guest: int) -> int:
@@ -172,9 +197,9 @@ def node_of(set_a: int, guest: int) -> int:
     return (set_a & ~1) | guest
 
 
-def _long_batch(marks, nodes) -> pa.RecordBatch:
+def _long_batch(marks, nodes, least) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.concatenate(nodes))], ["mark", "node"])
+        [pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(least))], ["mark", "node", "least"])
 
 
 def count_overlaps(left: list[np.ndarray], right: list[np.ndarray] | None, fragment_ngrams: int = 1 << 20) -> np.ndarray:
@@ -332,7 +357,7 @@ def near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
               .agg(F.min("doc_id").alias("rep")).withColumn("member", own))
     groups = scratch.write(groups, "groups")
 
-    by_mark = scratch.write(_marks(docs.where("doc_id is not null"), join), "marks")
+    by_mark = _telling_marks(_marks(docs.where("doc_id is not null"), join), scratch)
     # marks of one set alone bring nothing together
     shared = by_mark.groupBy("mark").agg(F.min("node").alias("v"), F.max("node").alias("last")).where("v <> last").drop("last")
     alike = by_mark.join(shared, "mark").where("node <> v").select(F.col("node").alias("u"), "v").distinct()

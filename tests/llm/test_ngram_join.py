@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pytest
 
+from marketfold.llm import ngram_join
 from marketfold.llm.ngram_join import JaccardJoin, count_overlaps, near_duplicates
+from marketfold.llm.tables import Scratch
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id bigint, text string, component_id string, lang string"
@@ -87,3 +89,15 @@ def test_texts_that_share_an_id_are_compared_each_by_its_own(spark):
             (4, " ".join(long[::-1])), (None, " ".join(long))]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), JaccardJoin(words=3, percent=90)).collect()
     assert sorted(map(tuple, found), key=str) == sorted([(5, 58, 5), (6, 58, 5), (5, 1, 5), (5, 1, 5), (9, 1, 5), (6, 58, 4), (4, 58, 4), (None, 58, None)], key=str)
+
+
+def test_a_common_passage_brings_no_texts_together(spark):
+    """Made-up texts of their own words around one passage, and near copies of one of them."""
+    passage = " ".join(f"p{k}" for k in range(40))
+    texts = [" ".join(f"t{i}w{k}" for k in range(200)) + " " + passage for i in range(80)]
+    near = [texts[0].replace(f"t0w{k} ", "other ") for k in (50, 120)]
+    docs = spark.createDataFrame([(t,) for t in texts + near], "text string")
+    join = JaccardJoin(5, 80)
+    marks = ngram_join._telling_marks(ngram_join._marks(docs, join), Scratch(spark, "marks"))
+    assert marks.select("node").distinct().count() <= 2 * (1 + len(near))
+    assert marks.groupBy("mark").count().where(f"count >= {1 + len(near)}").count() > 0
