@@ -137,36 +137,46 @@ def series_batches(batches, record_all: bool = False, carry: tuple = ()):
     Output rows are ``symbol``, ``bar_index``, the ``carry`` fields of that
     bar (passed through from ``_bars``) and the five indicators: one row per
     lookback at its last bar, or with ``record_all`` one row per bar of each
-    lookback.  All lookbacks of a batch are gathered into one
-    left-aligned matrix, so the work is a few hundred vectorised steps per
-    batch, whatever the number of symbols.
+    lookback.  Lookbacks are gathered into left-aligned matrices of at most
+    about :data:`STEP_CELLS` values, so memory does not grow with the batch, and
+    the work is a few hundred vectorised steps per matrix.
     """
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        bars, anchors = batch.column("_bars"), batch.column("_anchors")
-        b_off, a_off = _offsets(bars), _offsets(anchors)
-        flat = bars.flatten()
-        values = {f: flat.field(f).to_numpy(zero_copy_only=False).astype(float)
-                  for f in INPUT_FIELDS}
-        a_flat = anchors.flatten()
-        end = a_flat.field("end").to_numpy(zero_copy_only=False).astype(np.int64)
-        length = a_flat.field("len").to_numpy(zero_copy_only=False).astype(np.int64)
-        if end.size == 0:
-            continue
-        owner_all = np.repeat(np.arange(batch.num_rows), np.diff(a_off))
-        symbols = batch.column("symbol")
-        for lo in range(0, end.size, CHUNK):
-            sl = slice(lo, lo + CHUNK)
-            yield _chunk(symbols, values, flat, carry, b_off, owner_all[sl], end[sl], length[sl],
-                         record_all)
+        for part in _parts(batch):
+            bars, anchors = part.column("_bars"), part.column("_anchors")
+            b_off, a_off = _offsets(bars), _offsets(anchors)
+            flat = bars.flatten()
+            values = {f: flat.field(f).to_numpy(zero_copy_only=False).astype(float)
+                      for f in INPUT_FIELDS}
+            a_flat = anchors.flatten()
+            end = a_flat.field("end").to_numpy(zero_copy_only=False).astype(np.int64)
+            length = a_flat.field("len").to_numpy(zero_copy_only=False).astype(np.int64)
+            if end.size == 0:
+                continue
+            owner_all = np.repeat(np.arange(part.num_rows), np.diff(a_off))
+            symbols = part.column("symbol")
+            step = max(1, STEP_CELLS // int(length.max()))
+            for lo in range(0, end.size, step):
+                sl = slice(lo, lo + step)
+                yield _chunk(symbols, values, flat, carry, b_off, owner_all[sl], end[sl], length[sl],
+                             record_all)
+
+
+def _parts(batch: pa.RecordBatch):
+    """Runs of whole rows with at most about :data:`STEP_CELLS` bars each."""
+    ends = _offsets(batch.column("_bars"))
+    row = 0
+    while row < batch.num_rows:
+        after = max(row + 1, int(np.searchsorted(ends, ends[row] + STEP_CELLS, side="right")) - 1)
+        yield batch.slice(row, after - row)
+        row = after
 
 
 # Prefix of passed-through fields inside ``_bars`` (keeps them apart from the inputs).
 CARRY_PREFIX = "_c_"
 
-# Lookbacks gathered per step; bounds the matrices to CHUNK x (longest lookback).
-CHUNK = 2048
+# Values per matrix and bars per part of a batch.
+STEP_CELLS = 1 << 17
 
 
 def _chunk(symbols, values, flat, carry, b_off, owner, end, length, record_all):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import brute
+from marketfold.functions import recursive
 from marketfold.functions.recursive import OUTPUT_FIELDS, recurrences
 
 
@@ -55,3 +57,22 @@ def test_lookbacks_restart_like_plain_loops(rows, lengths):
             got = res[f][r]
             got = None if np.isnan(got) else float(got)
             assert brute.close_enough(expected[f], got, 1e-9, 1e-9), (f, L, expected[f], got)
+
+
+def test_large_batches_are_folded_in_parts_of_bounded_size(monkeypatch):
+    rnd = np.random.default_rng(3)
+    series, bars = 700, 500
+    x = {f: rnd.random(series * bars) for f in recursive.INPUT_FIELDS}
+    flat = pa.StructArray.from_arrays([pa.array(v) for v in x.values()], list(x))
+    anchors = pa.StructArray.from_arrays([pa.array([bars - 1] * series), pa.array([bars] * series)], ["end", "len"])
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([f"S{k}" for k in range(series)]), pa.ListArray.from_arrays(pa.array(range(0, series * bars + 1, bars), pa.int32()), flat),
+         pa.ListArray.from_arrays(pa.array(range(series + 1), pa.int32()), anchors)], ["symbol", "_bars", "_anchors"])
+    whole = recursive.recurrences({f: v.reshape(series, bars) for f, v in x.items()}, np.full(series, bars), record_all=True)
+    fold, sizes = recursive.recurrences, []
+    monkeypatch.setattr(recursive, "recurrences", lambda m, *a, **k: sizes.append(m["close"].size) or fold(m, *a, **k))
+    found = pa.Table.from_batches(recursive.series_batches([batch], record_all=True))
+    assert max(sizes) <= 1 << 17 and sum(sizes) == series * bars
+    assert found["symbol"].to_pylist()[::bars] == batch["symbol"].to_pylist()
+    for f in recursive.OUTPUT_FIELDS:
+        np.testing.assert_array_equal(found[f].to_numpy(), whole[f].ravel())
