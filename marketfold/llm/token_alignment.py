@@ -22,7 +22,6 @@ import re
 from collections import OrderedDict
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +104,7 @@ class Vocabularies:
 
         self.a = Tokenizer.from_file(how.byte_level)
         self.a.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # 32-bit ids end to end, a fraction of the size of lists
         self.b = SentencePieceProcessor(model_file=how.pieces)
         # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -143,14 +142,14 @@ class Vocabularies:
         # pieces that begin with white space and end without can be tokenized as one text
         joined = [piece for piece in new if piece[0] == " " and not piece[-1].isspace()]
         alone = list(new.difference(joined))
-        self.known.update(zip(alone, (e.ids for e in self.a.encode_batch_fast(alone, add_special_tokens=False))))
+        self.known.update(zip(alone, (np.array(e.ids, np.int32).tobytes() for e in self.a.encode_batch_fast(alone, add_special_tokens=False))))
         if joined:
             (found,) = self.a.encode_batch_fast(["".join(joined)], add_special_tokens=False)
-            ids = found.ids
+            ids = np.array(found.ids, np.int32)
             ends = np.cumsum([len(piece.encode()) for piece in joined])
             cuts = (np.searchsorted(np.cumsum(self.a_size[ids]), ends) + 1).tolist()
-            self.known.update(zip(joined, (ids[x:y] for x, y in zip([0, *cuts], cuts))))
-        return [np.array(list(chain.from_iterable(map(self.known.__getitem__, pieces))), np.int32) for pieces in cut]
+            self.known.update(zip(joined, (ids[x:y].tobytes() for x, y in zip([0, *cuts], cuts))))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in cut]
 
 
 def _spell(ids: list[np.ndarray], table: pa.Array, texts: list[bytes]) -> list[bool]:

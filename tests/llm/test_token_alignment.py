@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -75,3 +76,10 @@ def test_pieces_have_the_ids_of_the_whole_text(how):
     signs = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u200b", "a", "Mill", "'s", "'", "7", "é", "e\u0301", "漢", "😀", "...", "<|endoftext|>", "\x00"]
     texts = ["".join(rnd.choices(signs, k=rnd.randint(0, 15))) for _ in range(4000)]
     assert [x.tolist() for x in both._byte_level_ids(texts)] == [both.a.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_remembered_words_take_little_memory(how):
+    both = ta.Vocabularies(how)
+    both.encode([" ".join(f"wörd{k}x{k * k}" for k in range(2000))])
+    assert len(both.known) == 2000
+    assert all(sys.getsizeof(ids) <= 40 + 4 * len(both.a.encode(piece).ids) for piece, ids in both.known.items())
