@@ -13,7 +13,7 @@ from marketfold.operators.gaps import bar_gaps
 from marketfold.operators.lookback import bars_as_known
 from marketfold.operators.selection import exact_quantiles
 from marketfold.plans import daily, rebuild
-from marketfold.plans.features import stock_features
+from marketfold.plans.features import features_as_known, stock_features
 from marketfold.plans.walk_forward import walk_forward
 from marketfold.plans.warehouse import FEATURE_TABLES, Warehouse
 from marketfold.profiles import PENNY_COIN, STOCK, STOCK_FEATURE_COLUMNS
@@ -248,3 +248,12 @@ def test_streamed_features_equal_the_batch_after_a_restart(spark, data_dir, tmp_
     assert wanted and found.keys() == wanted.keys()
     for key, values in wanted.items():
         assert found[key] == pytest.approx(values, rel=1e-8, abs=1e-9)
+
+
+def test_lookbacks_as_known_are_not_shuffled(spark):
+    """Only quotes and requests are dealt to tasks, not the many rows that they make together."""
+    day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    quotes = spark.createDataFrame([(1, "AAA", day, day, 1.0, 1.0, 1.0, 1.0, 1.0)],
+                                   "fetch_id long, symbol string, fetched_at timestamp, time timestamp, open double, high double, low double, close double, volume double")
+    found = features_as_known(quotes, spark.createDataFrame([("AAA", day.date())], "symbol string, date date"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
