@@ -15,11 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.models import training
 from marketfold.profiles import CV_FOLDS, TREE_DEPTH_GRID, TREE_IMPURITY_GRID, TREE_MIN_LEAF_GRID, TREE_MIN_SPLIT_GRID
+from marketfold.session import workspace
+
+TREES_AT_ONCE = 2
 
 # Ship the trees with the task instead of requiring this package on workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,16 +42,25 @@ class GrownTree:
 
     @classmethod
     def of(cls, model) -> GrownTree:
-        """The nodes of a fitted Spark tree with numeric inputs."""
-        nodes, open_nodes = [], [(model._java_obj.rootNode(), 0)]
-        for node, depth in open_nodes:  # grows while it is read
-            row = [0, 0.0, -1, -1, depth, node.impurityStats().rawCount(), int(node.prediction())]
-            if node.subtreeDepth():
-                split = node.split()
-                row[:4] = split.featureIndex(), split.threshold(), len(open_nodes), len(open_nodes) + 1
-                open_nodes += [(node.leftChild(), depth + 1), (node.rightChild(), depth + 1)]
-            nodes.append(row)
-        return cls(*map(np.array, zip(*nodes)))
+        """The nodes of a fitted Spark tree with numeric inputs.
+
+        They are read from the saved model: asking the model itself takes several calls a node.
+        """
+        spark = SparkSession.active()
+        path = workspace(spark, "tree")
+        model.save(path)
+        nodes = spark.read.parquet(f"{path}/data").select(
+            "id", "leftChild", "rightChild", "rawCount", "prediction", "split.featureIndex",
+            F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold")).toArrow().sort_by("id")
+        left, right, feature = (nodes[c].to_numpy().astype(np.int64) for c in ("leftChild", "rightChild", "featureIndex"))
+        depth = np.zeros(len(left), np.int64)
+        at, below = np.zeros(1, np.int64), 0
+        while len(at):
+            depth[at] = below
+            at, below = at[left[at] >= 0], below + 1
+            at = np.concatenate((left[at], right[at]))
+        return cls(np.maximum(feature, 0), nodes["threshold"].fill_null(0.0).to_numpy(), left, right, depth,
+                   nodes["rawCount"].to_numpy(), nodes["prediction"].to_numpy().astype(np.int64))
 
     def predict(self, x: np.ndarray, max_depth: int | None = None, min_split: int = 2) -> np.ndarray:
         """Classes of the rows of ``x``, had the tree been grown under these limits."""
@@ -68,39 +80,45 @@ def tree_settings() -> list:
             for c in TREE_IMPURITY_GRID for d in TREE_DEPTH_GRID for leaf in TREE_MIN_LEAF_GRID for split in TREE_MIN_SPLIT_GRID]
 
 
-def search_trees(df: DataFrame, inputs: list, folds: int = CV_FOLDS, parallelism: int = training.DEFAULT_PARALLELISM) -> list:
-    """``tree_settings`` with mean_accuracy, std_accuracy and is_best over the column ``fold``.
+def fold_accuracies(df: DataFrame, inputs: list, settings: list, folds: int = CV_FOLDS, parallelism: int = TREES_AT_ONCE) -> np.ndarray:
+    """Accuracy of each of the ``settings`` on the rows of each ``fold``, trained on the others; NaN for an empty fold.
 
-    Classes are balanced within each fold's training rows.  All settings are scored
-    in one pass over the rows.  Of equal means the first is best.
+    Classes are balanced within each fold's training rows.  A fully grown tree can
+    have about as many nodes as there are rows, so each is scored and dropped before
+    the next is grown; ``parallelism`` is how many exist at a time.
     """
-    grown = [(k, c, leaf) for k in range(folds) for c in TREE_IMPURITY_GRID for leaf in TREE_MIN_LEAF_GRID]
+    grown: dict = {}
+    for i, s in enumerate(settings):
+        grown.setdefault((s["criterion"], s["min_samples_leaf"]), []).append((i, s["max_depth"], s.get("min_samples_split", 2)))
+    filled = {r[0] for r in df.select("fold").distinct().collect()}
+    accuracy = np.full((len(settings), folds), np.nan)
+
+    def score(job):
+        fold, (criterion, leaf) = job
+        limits = grown[criterion, leaf]
+        depths = [depth for _, depth, _ in limits]
+        tree = GrownTree.of(training.fit_tree(df.where(F.col("fold") != fold), inputs, None if None in depths else max(depths), leaf, criterion))
+
+        def hits(batches):
+            for batch in batches:
+                label = batch.column(0).to_numpy()
+                x = np.column_stack([batch.column(k + 1).to_numpy() for k in range(len(inputs))])
+                found = [(i, int((tree.predict(x, depth, split) == label).sum()), len(label)) for i, depth, split in limits]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["setting", "hits", "n"])
 
-    def fit(job):
-        fold, criterion, leaf = job
-        return GrownTree.of(training.fit_tree(df.where(F.col("fold") != fold), inputs, None, leaf, criterion))
+        rows = df.where(F.col("fold") == fold).select("label", *inputs).mapInArrow(hits, "setting bigint, hits bigint, n bigint")
+        for r in rows.groupBy("setting").agg((F.sum("hits") / F.sum("n")).alias("accuracy")).collect():
+            accuracy[r.setting, fold] = r.accuracy
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        trees = dict(zip(grown, pool.map(fit, grown)))
-    settings = tree_settings()
+        list(pool.map(score, [(k, g) for k in range(folds) if k in filled for g in grown]))
+    return accuracy
 
-    def score(batches):
-        for batch in batches:
-            fold, label = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            x = np.column_stack([batch.column(k + 2).to_numpy() for k in range(len(inputs))])
-            found = []
-            for k in np.unique(fold).tolist():
-                mine = fold == k
-                for i, s in enumerate(settings):
-                    tree = trees[k, s["criterion"], s["min_samples_leaf"]]
-                    right = tree.predict(x[mine], s["max_depth"], s["min_samples_split"]) == label[mine]
-                    found.append((k, i, int(right.sum()), int(mine.sum())))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 4)], ["fold", "setting", "hits", "n"])
-
-    rows = df.select("fold", "label", *inputs).mapInArrow(score, "fold bigint, setting bigint, hits bigint, n bigint")
-    accuracy = np.full((len(settings), folds), np.nan)
-    for r in rows.groupBy("fold", "setting").agg((F.sum("hits") / F.sum("n")).alias("accuracy")).collect():
-        accuracy[r.setting, r.fold] = r.accuracy
+
+def search_trees(df: DataFrame, inputs: list, folds: int = CV_FOLDS, parallelism: int = TREES_AT_ONCE) -> list:
+    """``tree_settings`` with mean_accuracy, std_accuracy and is_best over the column ``fold``; of equal means the first is best."""
+    settings = tree_settings()
+    accuracy = fold_accuracies(df, inputs, settings, folds, parallelism)
     means, spread = np.nanmean(accuracy, axis=1), np.nanstd(accuracy, axis=1)
     best = int(np.argmax(np.round(means, 12)))
     return [s | {"mean_accuracy": float(m), "std_accuracy": float(d), "is_best": i == best}
