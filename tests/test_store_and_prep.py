@@ -68,6 +68,24 @@ def test_store_append_is_all_or_nothing(spark):
     assert len(_rows(t)) == 2
 
 
+def test_store_computes_a_batch_once(spark):
+    table, made = _table(spark), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    def batch(day):
+        rows = _preds(spark, [("A", day, "v1", "1", 0.1), ("B", day, "v1", "1", 0.2)])
+        return rows.mapInArrow(count, rows.schema)
+
+    table.upsert(batch(D1))
+    assert made.value == 2
+    table.append(batch(D2))
+    assert made.value == 4 and len(_rows(table)) == 4
+
+
 def test_iqr_example_and_exact_quantiles(spark):
     df = spark.createDataFrame([(x,) for x in (1.0, 2.0, 3.0, 4.0, 8.0, 100.0, None)], "x double")
     b = prep.iqr_bounds(df, ["x"]).first()
